@@ -61,13 +61,13 @@ def seconds_to_date(seconds: Column) -> Column:
 def seconds_to_text(seconds: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text of an epoch second, in UTC."""
     second_of_day = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
-    return F.format_string(
+    return F.when(seconds.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         seconds_to_date(seconds).cast("string"),
         F.floor(second_of_day / 3600),
         F.floor(F.pmod(second_of_day, F.lit(3600)) / 60),
         F.pmod(second_of_day, F.lit(60)),
-    )
+    ))
 
 
 def millis_to_timestamp(millis: Column) -> Column:

@@ -205,7 +205,7 @@ def rolling_7day_active_devices(df: DataFrame, days: int = 7) -> DataFrame:
 
     Each distinct (device, day) pair is expanded to the ``days`` windows it belongs
     to (a fixed factor), then devices are counted per window end. Window ends are
-    restricted to days that have rows.
+    reported for every day that has rows, 0 when only unknown devices are near.
     """
     pairs = _active_device_days(df)
     spread = pairs.select(
@@ -213,7 +213,9 @@ def rolling_7day_active_devices(df: DataFrame, days: int = 7) -> DataFrame:
     )
     counts = spread.groupBy("day").agg(F.count_distinct("device_id").alias("active_devices_7d"))
     present = df.select(up_day("timestamp").alias("day")).where(F.col("day").isNotNull()).distinct()
-    return counts.join(present, "day", "left_semi")
+    return present.join(counts, "day", "left").select(
+        "day", F.coalesce("active_devices_7d", F.lit(0)).alias("active_devices_7d")
+    )
 
 
 def day_rule_conflicts(df: DataFrame) -> DataFrame:

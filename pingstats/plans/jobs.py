@@ -316,17 +316,24 @@ def redelivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_days(batch: DataFrame) -> DataFrame:
-    return batch.select(up_day("timestamp").alias(PARTITION_COLUMN)).distinct()
+    return batch.select(up_day("timestamp").alias("__day")).distinct()
+
+
+def _stored_days_of(spark: SparkSession, store: str, batch: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored rows of the days the batch covers, the null day included (null-safe semi join)."""
+    stored = daily_store.read_daily(spark, store, columns=columns)
+    days = _batch_days(batch)
+    return stored.join(days, stored[PARTITION_COLUMN].eqNullSafe(days["__day"]), "left_semi")
 
 
 def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge ``batch`` into a store of deduplicated pings; the batch wins per identity.
 
-    Only the days the batch covers are read (partition pruning through the semi join
-    on date_partition) and rewritten (dynamic partition overwrite). The merged rows
+    Only the days the batch covers are read (a semi join on date_partition against
+    the batch's few distinct days) and rewritten (dynamic partition overwrite). The merged rows
     are checkpointed first, so the rewrite never reads the folders it replaces.
     """
-    stored = daily_store.read_daily(spark, store).join(_batch_days(batch), PARTITION_COLUMN, "left_semi")
+    stored = _stored_days_of(spark, store, batch, PING_COLUMNS)
     merged = redelivery.upsert_by_identity(stored.select(*PING_COLUMNS), batch).checkpoint(eager=True)
     daily_store.replace_days(merged, store, PING_COLUMNS + NORMALIZED_COLUMNS)
 
@@ -337,7 +344,7 @@ def insert_new_into_store(spark: SparkSession, store: str, batch: DataFrame) ->
     The new rows are checkpointed before the append, so the returned rows stay what was
     appended and a rerun with the same batch appends nothing.
     """
-    stored = daily_store.read_daily(spark, store).join(_batch_days(batch), PARTITION_COLUMN, "left_semi")
+    stored = _stored_days_of(spark, store, batch, PING_COLUMNS)
     fresh = redelivery.new_identities(stored.select(*PING_COLUMNS), batch).checkpoint(eager=True)
     daily_store.append_days(fresh, store)
     return fresh
