@@ -1,5 +1,80 @@
-def _todo(spark, data_dir):
-    raise NotImplementedError
-streaming_device_daily_events = streaming_daily_active_devices = streaming_duplicate_groups = _todo
-streaming_accuracy_histogram = streaming_column_completeness = streaming_dedupe_pings = _todo
-streaming_watermarked_active_devices = _todo
+"""Ready-to-run streaming jobs over a data folder: the ``pings`` table read as a stream.
+
+Each job starts its streaming query with an available-now trigger (process every
+file present, then stop), waits for it, and returns the report read from the sink.
+Sinks and checkpoints go under a fresh folder inside ``spark.checkpoint.dir``; a
+long-running deployment calls the ``start_*`` functions of
+:mod:`pingstats.streaming.reports` with a processing-time trigger instead.
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pingstats.session import new_work_dir
+from pingstats.sources.tables import read_table
+from pingstats.streaming import reports
+
+
+def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    work = new_work_dir(spark, name)
+    return posixpath.join(work, "out"), posixpath.join(work, "checkpoint")
+
+
+def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.read_ping_stream(spark, data_dir, file_glob="pings.parquet")
+
+
+def streaming_dedupe_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _folders(spark, "streaming_dedupe_pings")
+    reports.start_dedupe_pings(_pings(spark, data_dir), sink, checkpoint, available_now=True).awaitTermination()
+    return reports.read_dedupe_pings(spark, sink)
+
+
+def streaming_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _folders(spark, "streaming_duplicate_groups")
+    reports.start_duplicate_groups(_pings(spark, data_dir), sink, checkpoint, available_now=True).awaitTermination()
+    return reports.read_duplicate_groups(spark, sink)
+
+
+def streaming_device_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _folders(spark, "streaming_device_daily_events")
+    reports.start_device_daily_events(
+        _pings(spark, data_dir), sink, checkpoint, available_now=True
+    ).awaitTermination()
+    return reports.read_device_daily_events(spark, sink)
+
+
+def streaming_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _folders(spark, "streaming_daily_active_devices")
+    reports.start_daily_active_devices(
+        _pings(spark, data_dir), sink, checkpoint, available_now=True
+    ).awaitTermination()
+    return reports.read_daily_active_devices(spark, sink)
+
+
+def streaming_accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _folders(spark, "streaming_accuracy_histogram")
+    bands = read_table(spark, data_dir, "accuracy_bands")
+    reports.start_accuracy_histogram(
+        _pings(spark, data_dir), bands, sink, checkpoint, available_now=True
+    ).awaitTermination()
+    return reports.read_accuracy_histogram(spark, sink)
+
+
+def streaming_column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _folders(spark, "streaming_column_completeness")
+    reports.start_column_completeness(
+        _pings(spark, data_dir), sink, checkpoint, available_now=True
+    ).awaitTermination()
+    return reports.read_column_completeness(spark, sink)
+
+
+def streaming_watermarked_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _folders(spark, "streaming_watermarked_active_devices")
+    reports.start_watermarked_active_devices(
+        _pings(spark, data_dir), sink, checkpoint, available_now=True
+    ).awaitTermination()
+    return reports.read_watermarked_active_devices(spark, sink)
