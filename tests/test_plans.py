@@ -51,5 +51,6 @@ def test_accuracy_reports_scan_pings_once(spark, sf001):
     df = jobs.accuracy_distribution(spark, sf001)
     df.collect()
     formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert formatted.count("pings.parquet]") == 1
-    assert "ReusedExchange" in formatted
+    final_main = formatted.split("+- == Initial Plan ==")[0]
+    assert final_main.count("Scan parquet") == 2  # pings once, the band table once
+    assert "ReusedExchange [Reuses operator id" in formatted  # the row total reuses the value aggregate
