@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingstats.functions.time import up_day
+from pingstats.operators.ordered import double_bucket, running_total
 
 VALUE = "horizontal_accuracy"
 
@@ -106,19 +107,22 @@ def accuracy_share(df: DataFrame, bands: DataFrame) -> DataFrame:
 def accuracy_distribution(df: DataFrame, bands: DataFrame) -> DataFrame:
     """The share report plus a running share within each band, values ascending (NaN last).
 
-    The running sum adds integer counts and divides once. The window holds one row
-    per distinct value of a band, not one per ping.
+    The running sum adds integer counts and divides once. It works on one row per
+    distinct value of a band, not one per ping, and runs in parallel over buckets of
+    values (see :mod:`pingstats.operators.ordered`) rather than one task per band.
     """
     values = value_counts(df)
     n = _total_rows(values)
-    running = Window.partitionBy("ha_range_name").orderBy(VALUE).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    banded = _banded(values, bands).select("ha_range_name", VALUE, "total_events_ha")
+    running = running_total(
+        banded, ["ha_range_name"], VALUE, "total_events_ha", double_bucket(F.col(VALUE)), "__running"
     )
-    return (
-        _banded(values, bands)
-        .select("ha_range_name", VALUE, "total_events_ha")
-        .withColumn("percentage", F.col("total_events_ha") * F.lit(100.0) / n)
-        .withColumn("cumulative", F.sum("total_events_ha").over(running) * F.lit(100.0) / n)
+    return running.select(
+        "ha_range_name",
+        VALUE,
+        "total_events_ha",
+        (F.col("total_events_ha") * F.lit(100.0) / n).alias("percentage"),
+        (F.col("__running") * F.lit(100.0) / n).alias("cumulative"),
     )
 
 
@@ -174,12 +178,12 @@ def accuracy_percentiles_by_day(df: DataFrame, percents: tuple[int, ...] = (50,
 
     The p-th percentile is the smallest value v with at least p% of the day's n values
     <= v. Values are first counted per (day, value); a running count over each day's
-    distinct values then locates every percentile with integer arithmetic.
+    distinct values, computed in parallel over value buckets, then locates every
+    percentile with integer arithmetic.
     """
     counted = _day_values(df).groupBy("day", VALUE).agg(F.count(F.lit(1)).alias("c"))
-    day = Window.partitionBy("day")
-    upto = day.orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumns({"cum": F.sum("c").over(upto), "n": F.sum("c").over(day)})
+    totals = counted.groupBy("day").agg(F.sum("c").alias("n"))
+    ranked = running_total(counted, ["day"], VALUE, "c", double_bucket(F.col(VALUE)), "cum").join(totals, "day")
     return ranked.groupBy("day").agg(
         F.max("n").cast("bigint").alias("n"),
         *[
