@@ -25,6 +25,7 @@ from pingstats.functions.time import (
 )
 from pingstats.functions.values import country_code
 from pingstats.operators.normalize import with_identity_key
+from pingstats.operators.ordered import running_total
 from pingstats.schema import IDENTITY_KEY, PING_COLUMNS
 
 
@@ -203,18 +204,40 @@ def next_day_return(df: DataFrame) -> DataFrame:
 def rolling_7day_active_devices(df: DataFrame, days: int = 7) -> DataFrame:
     """Per up day present in the input, distinct devices active in the ``days`` days ending that day.
 
-    Each distinct (device, day) pair is expanded to the ``days`` windows it belongs
-    to (a fixed factor), then devices are counted per window end. Window ends are
-    reported for every day that has rows, 0 when only unknown devices are near.
+    Each active day d of a device covers the window ends d .. d + days - 1. Per device,
+    consecutive coverages are merged into islands (a gap of more than ``days`` days
+    starts a new one) with a window over the device's distinct active days, which is
+    bounded by the calendar, not by its pings. Every island adds one device from its
+    first covered day and removes it after its last, so a running sum of those
+    changes over days counts each device once per window end without expanding rows.
+    Days that have rows but no known device nearby report 0.
     """
     pairs = _active_device_days(df)
-    spread = pairs.select(
-        "device_id", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("day")
-    )
-    counts = spread.groupBy("day").agg(F.count_distinct("device_id").alias("active_devices_7d"))
+    by_device = Window.partitionBy("device_id").orderBy("day")
+    starts = pairs.withColumn(
+        "__new", F.coalesce((F.datediff("day", F.lag("day").over(by_device)) > days).cast("int"), F.lit(1))
+    ).withColumn("__island", F.sum("__new").over(by_device.rowsBetween(Window.unboundedPreceding, 0)))
+    islands = starts.groupBy("device_id", "__island").agg(F.min("day").alias("__first"), F.max("day").alias("__last"))
+    changes = islands.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("__first").alias("day"), F.lit(1).alias("delta")),
+                F.struct(F.date_add(F.col("__last"), days).alias("day"), F.lit(-1).alias("delta")),
+            )
+        ).alias("c")
+    ).select("c.day", "c.delta")
     present = df.select(up_day("timestamp").alias("day")).where(F.col("day").isNotNull()).distinct()
-    return present.join(counts, "day", "left").select(
-        "day", F.coalesce("active_devices_7d", F.lit(0)).alias("active_devices_7d")
+    points = (
+        changes.unionByName(present.withColumn("delta", F.lit(0)))
+        .groupBy("day")
+        .agg(F.sum("delta").cast("bigint").alias("delta"))
+        .withColumn("__all", F.lit(0))
+    )
+    counted = running_total(
+        points, ["__all"], "day", "delta", F.floor(F.unix_date(F.col("day")) / 32), "active_devices_7d"
+    )
+    return counted.join(present, "day", "left_semi").select(
+        "day", F.col("active_devices_7d").cast("bigint").alias("active_devices_7d")
     )
 
 
