@@ -1,6 +1,8 @@
 """Activity reports: devices and pings per day, per device and per device-day.
 
-Two day rules exist and both are kept on purpose. The *up day* (storage day) rounds
+Days are UTC dates by default; the reports that restate the original feed audit
+(daily counts and per-device events) also take a ``tz`` naming the zone whose
+calendar days to use. Two day rules exist and both are kept on purpose. The *up day* (storage day) rounds
 the timestamp up to a whole second; the *cut day* (reporting day of the per-device
 event counts) truncates it. A ping at 23:59:59.500 therefore has the next up day but
 this cut day.
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingstats.functions.time import (
+    UTC,
     cut_day,
     millis_to_timestamp,
     up_day,
@@ -40,23 +43,23 @@ def device_lookup(df: DataFrame, device_id: str | None) -> DataFrame:
     return pings.where(F.col("device_id") == F.lit(device_id))
 
 
-def daily_distinct_pings(df: DataFrame) -> DataFrame:
+def daily_distinct_pings(df: DataFrame, tz: str = UTC) -> DataFrame:
     """Per up day (null day included), distinct (device, exact latitude, exact longitude, second).
 
     Tuples holding a null are not counted, so the null day gives 0. The second is
     compared as an epoch number, which maps one-to-one to its datetime text.
     """
-    secs = up_seconds("timestamp")
-    return df.groupBy(up_day("timestamp").alias("day")).agg(
+    secs = up_seconds("timestamp", tz)
+    return df.groupBy(up_day("timestamp", tz).alias("day")).agg(
         F.count_distinct(F.col("device_id"), F.col("latitude"), F.col("longitude"), secs).alias(
             "num_deviceid_perday"
         )
     )
 
 
-def daily_active_devices(df: DataFrame) -> DataFrame:
+def daily_active_devices(df: DataFrame, tz: str = UTC) -> DataFrame:
     """Per up day (null day included), distinct non-null device ids, compared exactly."""
-    return df.groupBy(up_day("timestamp").alias("day")).agg(
+    return df.groupBy(up_day("timestamp", tz).alias("day")).agg(
         F.count_distinct("device_id").alias("num_deviceid_perday")
     )
 
@@ -68,32 +71,32 @@ def daily_active_devices_by_country(df: DataFrame) -> DataFrame:
     ).agg(F.count_distinct("device_id").alias("active_devices"))
 
 
-def _first_times(df: DataFrame) -> DataFrame:
+def _first_times(df: DataFrame, tz: str = UTC) -> DataFrame:
     """Per identity, the kept (earliest non-null) timestamp; null when all are null."""
-    return with_identity_key(df).groupBy(*IDENTITY_KEY).agg(F.min("timestamp").alias("timestamp"))
+    return with_identity_key(df, tz).groupBy(*IDENTITY_KEY).agg(F.min("timestamp").alias("timestamp"))
 
 
 def _newest_day_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("day").desc_nulls_last(), F.col("device_id").asc_nulls_last())
 
 
-def device_daily_events(df: DataFrame) -> DataFrame:
+def device_daily_events(df: DataFrame, tz: str = UTC) -> DataFrame:
     """Deduplicated pings per (device, cut day), newest day first.
 
     Deduplication keeps each identity's earliest row; only that row's timestamp
     matters here, so it is a ``min`` per identity (hash aggregate) rather than a
     whole-row choice. Null device ids and null days each form groups.
     """
-    kept = _first_times(df)
-    counts = kept.groupBy("device_id", cut_day("timestamp").alias("day")).agg(
+    kept = _first_times(df, tz)
+    counts = kept.groupBy("device_id", cut_day("timestamp", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("count_event")
     )
     return _newest_day_first(counts.select("device_id", "count_event", "day"))
 
 
-def device_daily_events_raw(df: DataFrame) -> DataFrame:
+def device_daily_events_raw(df: DataFrame, tz: str = UTC) -> DataFrame:
     """All pings per (device, cut day), repeats included, newest day first."""
-    counts = df.groupBy("device_id", cut_day("timestamp").alias("day")).agg(
+    counts = df.groupBy("device_id", cut_day("timestamp", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("count_event")
     )
     return _newest_day_first(counts.select("device_id", "count_event", "day"))

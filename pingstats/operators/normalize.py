@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingstats.functions.time import seconds_to_text, up_seconds
+from pingstats.functions.time import UTC, seconds_to_text, up_seconds
 from pingstats.functions.values import round4
 from pingstats.schema import IDENTITY_KEY, PING_COLUMNS
 
 
-def with_identity_key(df: DataFrame) -> DataFrame:
-    """Add the grouping form of the identity: rounded coordinates and the rounded-up epoch second.
+def with_identity_key(df: DataFrame, tz: str = UTC) -> DataFrame:
+    """Add the grouping form of the identity: rounded coordinates and the rounded-up second.
+
+    The second is counted on the wall clock of ``tz`` (UTC by default), so it maps
+    one-to-one to the identity's datetime text.
 
     NaN coordinates are written as the one canonical NaN so that byte-keyed state
     (streaming deduplication) treats every NaN as the same value.
@@ -23,7 +26,7 @@ def with_identity_key(df: DataFrame) -> DataFrame:
         {
             "round_latitude": canonical(F.col("latitude")),
             "round_longitude": canonical(F.col("longitude")),
-            "up_seconds": up_seconds("timestamp"),
+            "up_seconds": up_seconds("timestamp", tz),
         }
     )
 
@@ -33,14 +36,15 @@ def finish_identity(df: DataFrame) -> DataFrame:
     return df.withColumn("datetime", seconds_to_text(F.col("up_seconds"))).drop("up_seconds")
 
 
-def normalize_pings(df: DataFrame) -> DataFrame:
+def normalize_pings(df: DataFrame, tz: str = UTC) -> DataFrame:
     """The 16 ping columns plus datetime, round_latitude and round_longitude.
 
-    datetime is the instant rounded up to a whole second as 'yyyy-MM-dd HH:mm:ss' UTC
-    (null for a null timestamp or one outside years 1-9999); coordinates are rounded to
-    4 decimals, half away from zero. One row per input row.
+    datetime is the instant rounded up to a whole second as 'yyyy-MM-dd HH:mm:ss' on the
+    wall clock of ``tz``, UTC by default (null for a null timestamp or one outside years
+    1-9999); coordinates are rounded to 4 decimals, half away from zero. One row per
+    input row.
     """
-    keyed = with_identity_key(df.select(*PING_COLUMNS))
+    keyed = with_identity_key(df.select(*PING_COLUMNS), tz)
     return finish_identity(keyed).select(*PING_COLUMNS, "datetime", "round_latitude", "round_longitude")
 
 

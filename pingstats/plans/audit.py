@@ -17,33 +17,34 @@ from pingstats.operators.accuracy import accuracy_distribution
 from pingstats.operators.activity import daily_distinct_pings, device_daily_events
 from pingstats.operators.completeness import column_completeness
 from pingstats.operators.duplicates import duplicate_groups
+from pingstats.functions.time import UTC
 from pingstats.plans.ingest import ingest_lines
 from pingstats.schema import PING_COLUMNS
 from pingstats.sources.daily_store import read_daily
 
 
-def standard_reports(bands: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
+def standard_reports(bands: DataFrame, tz: str = UTC) -> dict[str, Callable[[DataFrame], DataFrame]]:
     """The five standard reports, by name, each a function of the stored pings."""
     return {
-        "duplicate_groups": duplicate_groups,
-        "daily_distinct_pings": daily_distinct_pings,
+        "duplicate_groups": lambda pings: duplicate_groups(pings, tz),
+        "daily_distinct_pings": lambda pings: daily_distinct_pings(pings, tz),
         "column_completeness": column_completeness,
-        "device_daily_events": device_daily_events,
+        "device_daily_events": lambda pings: device_daily_events(pings, tz),
         "accuracy_distribution": lambda pings: accuracy_distribution(pings, bands),
     }
 
 
-def feed_audit(spark: SparkSession, lines: DataFrame, bands: DataFrame, work_dir: str) -> DataFrame:
+def feed_audit(spark: SparkSession, lines: DataFrame, bands: DataFrame, work_dir: str, tz: str = UTC) -> DataFrame:
     """Run the audit over a line table; return (report, row_count), one row per report.
 
     Writes ``<work_dir>/store`` (the day-partitioned pings) and
-    ``<work_dir>/reports/<name>`` for each report.
+    ``<work_dir>/reports/<name>`` for each report. Days follow ``tz`` (UTC by default).
     """
     store = posixpath.join(work_dir, "store")
-    ingest_lines(lines, store)
+    ingest_lines(lines, store, tz)
     stored = read_daily(spark, store).select(*PING_COLUMNS)
     counts = []
-    for name, report in standard_reports(bands).items():
+    for name, report in standard_reports(bands, tz).items():
         path = posixpath.join(work_dir, "reports", name)
         report(stored).write.mode("overwrite").parquet(path)
         counts.append(

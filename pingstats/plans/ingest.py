@@ -13,22 +13,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingstats.functions.time import millis_to_timestamp, valid_millis
+from pingstats.functions.time import UTC, millis_to_timestamp, valid_millis
 from pingstats.sources.csv_feed import parse_feed_lines, parse_lines, read_csv_files
 from pingstats.sources.daily_store import write_daily
 
 
-def ingest_lines(lines: DataFrame, store_path: str) -> None:
+def ingest_lines(lines: DataFrame, store_path: str, tz: str = UTC) -> None:
     """Parse a line table once and replace the store at ``store_path`` with its rows.
 
-    Header lines are parsed as data; rows are stored without deduplication.
+    Header lines are parsed as data; rows are stored without deduplication, under
+    their up day in ``tz`` (UTC by default).
     """
-    write_daily(parse_feed_lines(lines), store_path)
+    write_daily(parse_feed_lines(lines), store_path, tz=tz)
 
 
-def ingest_files(spark: SparkSession, paths: str | list[str], store_path: str) -> None:
+def ingest_files(spark: SparkSession, paths: str | list[str], store_path: str, tz: str = UTC) -> None:
     """Parse headerless feed files once and replace the store at ``store_path`` with their rows."""
-    write_daily(read_csv_files(spark, paths), store_path)
+    write_daily(read_csv_files(spark, paths), store_path, tz=tz)
 
 
 def manifest_data_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,13 +17,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingstats.functions.time import up_day
+from pingstats.functions.time import UTC, up_day
 from pingstats.schema import PARTITION_COLUMN, PING_COLUMNS
 
 
-def with_partition_day(df: DataFrame) -> DataFrame:
-    """Add date_partition, the up day of each row."""
-    return df.withColumn(PARTITION_COLUMN, up_day("timestamp"))
+def with_partition_day(df: DataFrame, tz: str = UTC) -> DataFrame:
+    """Add date_partition, the up day of each row (in ``tz``, UTC by default)."""
+    return df.withColumn(PARTITION_COLUMN, up_day("timestamp", tz))
 
 
 def _by_day(df: DataFrame) -> DataFrame:
@@ -31,14 +31,14 @@ def _by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", PARTITION_COLUMN)
 
 
-def write_daily(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+def write_daily(df: DataFrame, path: str, columns: list[str] | None = None, tz: str = UTC) -> None:
     """Replace everything under ``path`` with ``df`` partitioned by up day.
 
     Static overwrite is set on the writer itself, so days absent from ``df`` are gone
     afterwards whatever the session's partition overwrite mode is.
     """
     cols = columns or PING_COLUMNS
-    out = _by_day(with_partition_day(df.select(*cols)))
+    out = _by_day(with_partition_day(df.select(*cols), tz))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -47,13 +47,13 @@ def write_daily(df: DataFrame, path: str, columns: list[str] | None = None) -> N
     )
 
 
-def replace_days(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+def replace_days(df: DataFrame, path: str, columns: list[str] | None = None, tz: str = UTC) -> None:
     """Replace only the days present in ``df`` (null day included); other days keep their files.
 
     Dynamic partition overwrite: rerunning with the same batch gives the same table.
     """
     cols = columns or PING_COLUMNS
-    out = _by_day(with_partition_day(df.select(*cols)))
+    out = _by_day(with_partition_day(df.select(*cols), tz))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -62,10 +62,10 @@ def replace_days(df: DataFrame, path: str, columns: list[str] | None = None) ->
     )
 
 
-def append_days(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+def append_days(df: DataFrame, path: str, columns: list[str] | None = None, tz: str = UTC) -> None:
     """Add ``df``'s rows under their days; existing files are left untouched."""
     cols = columns or PING_COLUMNS
-    out = _by_day(with_partition_day(df.select(*cols)))
+    out = _by_day(with_partition_day(df.select(*cols), tz))
     out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 

@@ -292,3 +292,40 @@ def test_rolling_and_return(pings_of):
     assert as_set(activity.next_day_return(df), "day", "active_devices", "returning_devices") == {
         (d(0), 2, 1), (d(1), 1, 0), (d(3), 1, 0)
     }
+
+
+def test_seven_pings_in_a_zone_east_of_utc(spark, tmp_path, seven):
+    from pingstats.sources import daily_store
+
+    tz = "Asia/Jakarta"
+    assert as_set(duplicates.duplicate_groups(seven, tz), "device_id", "datetime", "count") == {
+        ("dev-c", "2024-03-10 02:30:00", 2)
+    }
+    assert duplicates.duplicate_total(seven, tz).first().total_duplicate_records == 2
+    assert duplicates.dedupe_pings(seven, tz).count() == 6
+    assert as_set(activity.daily_distinct_pings(seven, tz), "day", "num_deviceid_perday") == {(D9, 2), (D10, 4)}
+    assert as_set(activity.daily_active_devices(seven, tz), "day", "num_deviceid_perday") == {(D9, 2), (D10, 3)}
+    assert as_set(activity.device_daily_events(seven, tz), "day", "device_id", "count_event") == {
+        (D10, "dev-b", 1), (D10, "dev-c", 1), (D10, "dev-d", 2), (D9, "dev-a", 1), (D9, "dev-d", 1)
+    }
+    assert as_set(activity.device_daily_events_raw(seven, tz), "day", "device_id", "count_event") == {
+        (D10, "dev-b", 1), (D10, "dev-c", 2), (D10, "dev-d", 2), (D9, "dev-a", 1), (D9, "dev-d", 1)
+    }
+    path = str(tmp_path / "store")
+    daily_store.write_daily(seven, path, tz=tz)
+    counts = {r.date_partition: r["count"] for r in daily_store.read_daily(spark, path).groupBy("date_partition").count().collect()}
+    assert counts == {D9: 2, D10: 5}
+
+
+def test_clocks_going_back_merge_two_instants(pings_of):
+    # 05:30 and 06:30 UTC on 2023-11-05 are both 01:30 in New York.
+    df = pings_of(
+        [
+            dict(device_id="x", latitude=1.0, longitude=1.0, timestamp=1699162200000),
+            dict(device_id="x", latitude=1.0, longitude=1.0, timestamp=1699165800000),
+        ]
+    )
+    assert as_set(duplicates.duplicate_groups(df, "America/New_York"), "datetime", "count") == {
+        ("2023-11-05 01:30:00", 2)
+    }
+    assert duplicates.duplicate_groups(df).count() == 0
