@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,15 +44,23 @@ def feed_audit(spark: SparkSession, lines: DataFrame, bands: DataFrame, work_dir
     store = posixpath.join(work_dir, "store")
     ingest_lines(lines, store, tz)
     stored = read_daily(spark, store).select(*PING_COLUMNS)
-    counts = []
-    for name, report in standard_reports(bands, tz).items():
-        path = posixpath.join(work_dir, "reports", name)
-        report(stored).write.mode("overwrite").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("report"), "row_count"
-            )
-        )
+    reports = standard_reports(bands, tz)
+    paths = {name: posixpath.join(work_dir, "reports", name) for name in reports}
+
+    def write(name: str) -> None:
+        reports[name](stored).write.mode("overwrite").parquet(paths[name])
+
+    # The reports are independent jobs over the same store; submitting them together
+    # lets the scheduler fill the cluster instead of running them one after another.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        for finished in [pool.submit(write, name) for name in reports]:
+            finished.result()
+    counts = [
+        spark.read.parquet(paths[name])
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("report"), "row_count")
+        for name in reports
+    ]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

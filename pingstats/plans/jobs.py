@@ -330,11 +330,13 @@ def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge ``batch`` into a store of deduplicated pings; the batch wins per identity.
 
     Only the days the batch covers are read (a semi join on date_partition against
-    the batch's few distinct days) and rewritten (dynamic partition overwrite). The merged rows
-    are checkpointed first, so the rewrite never reads the folders it replaces.
+    the batch's few distinct days) and rewritten. Dynamic partition overwrite writes
+    the new day folders to a staging area and swaps them in only when the job commits,
+    after every task has finished reading the old ones, so the days can be read and
+    replaced in one pass; a rerun with the same batch gives the same table.
     """
     stored = _stored_days_of(spark, store, batch, PING_COLUMNS)
-    merged = redelivery.upsert_by_identity(stored.select(*PING_COLUMNS), batch).checkpoint(eager=True)
+    merged = redelivery.upsert_by_identity(stored.select(*PING_COLUMNS), batch)
     daily_store.replace_days(merged, store, PING_COLUMNS + NORMALIZED_COLUMNS)
 
 
