@@ -81,12 +81,12 @@ def _start_append(
 
 def _updates(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All logged update rows (empty, with ``schema``, before the first batch)."""
-    try:
-        return spark.read.parquet(sink)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path) or len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(sink, f"{BATCH}=*"))) == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(sink)
 
 
 # Distinct identities ---------------------------------------------------------------------
