@@ -54,3 +54,27 @@ def test_accuracy_reports_scan_pings_once(spark, sf001):
     final_main = formatted.split("+- == Initial Plan ==")[0]
     assert final_main.count("Scan parquet") == 2  # pings once, the band table once
     assert "ReusedExchange [Reuses operator id" in formatted  # the row total reuses the value aggregate
+
+
+def test_dedupe_limits_each_identity_before_the_shuffle(spark, sf001):
+    plan = plan_of(jobs.dedupe_pings(spark, sf001))
+    partial = plan.index("row_number(), 1, Partial")
+    assert "Exchange hashpartitioning(device_id" in plan[:partial]
+
+
+def test_identity_minimum_aggregates_map_side(spark, sf001):
+    plan = plan_of(jobs.device_daily_events(spark, sf001))
+    assert "partial_min(timestamp" in plan
+
+
+def test_a_hot_copy_group_still_deduplicates(spark, pings_of):
+    from pingstats.operators import activity, duplicates
+
+    # A third of the rows are exact copies of one ping.
+    hot = dict(device_id="00000000-0000-0000-0000-000000000000", latitude=1.0, longitude=2.0, timestamp=1000)
+    rows = [hot] * 3000 + [dict(device_id=f"d{i % 700}", latitude=1.0, longitude=2.0, timestamp=1000 * i) for i in range(6000)]
+    df = pings_of(rows).repartition(16)
+    assert duplicates.dedupe_pings(df).count() == 1 + 6000
+    top = duplicates.duplicate_groups(df).orderBy("count", ascending=False).first()
+    assert (top.device_id, top["count"]) == (hot["device_id"], 3000)
+    assert activity.device_daily_events(df).where("device_id like '0000%'").first().count_event == 1
