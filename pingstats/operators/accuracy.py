@@ -8,9 +8,10 @@ no band. Grouping treats 0.0 and -0.0 as one value.
 
 Plan shape: the pings are first aggregated to one row per distinct accuracy value
 (hash aggregate, combined map-side), which is small next to the pings. Only those
-value rows meet the band table, through a broadcast nested-loop join whose band
-side is checked for size first. The total row count N comes from the same value
-aggregate through a scalar subquery, so the input is scanned once.
+value rows meet the band table: through a broadcast nested-loop join when the band
+table is checked to be small, otherwise through an equi-join on value bins
+(:func:`band_join`). The total row count N comes from the same value aggregate
+through a scalar subquery, so the input is scanned once.
 """
 
 from __future__ import annotations
@@ -27,37 +28,101 @@ VALUE = "horizontal_accuracy"
 MAX_BANDS = 10_000
 
 
-def checked_bands(bands: DataFrame) -> DataFrame:
-    """The band table, size-checked and marked for broadcast.
-
-    Raises ValueError if it has more than MAX_BANDS rows, or if two bands overlap.
-    Both checks are small actions on the band table alone.
-    """
-    b = bands.select(
+def _band_columns(bands: DataFrame) -> DataFrame:
+    return bands.select(
         F.col("ha_range").alias("ha_range_name"),
         F.col("low_bound").cast("double").alias("low"),
         F.col("high_bound").cast("double").alias("high"),
     )
-    n = b.limit(MAX_BANDS + 1).count()
-    if n > MAX_BANDS:
-        raise ValueError(f"band table has more than {MAX_BANDS} rows; aggregate or merge bands first")
-    x, y = b.alias("x"), b.alias("y")
-    x_high = F.coalesce(F.col("x.high"), F.lit(float("inf")))
-    y_high = F.coalesce(F.col("y.high"), F.lit(float("inf")))
-    overlaps = x.join(
-        F.broadcast(y),
+
+
+def in_band(value: Column, low: Column, high: Column) -> Column:
+    """Band membership: closed [low, high], or open (value > low) when high is null."""
+    return F.when(high.isNull(), value > low).otherwise((value >= low) & (value <= high))
+
+
+def _overlap(extra: Column | None = None) -> Column:
+    """Two bands aliased x and y, of different names, share at least one value."""
+    cond = (
         (F.col("x.ha_range_name") < F.col("y.ha_range_name"))
-        & (F.col("x.low") <= y_high)
-        & (F.col("y.low") <= x_high),
+        & (F.col("x.low") <= F.coalesce(F.col("y.high"), F.lit(float("inf"))))
+        & (F.col("y.low") <= F.coalesce(F.col("x.high"), F.lit(float("inf"))))
     )
-    if overlaps.limit(1).count() > 0:
+    return cond if extra is None else cond & extra
+
+
+def checked_bands(bands: DataFrame) -> DataFrame:
+    """The band table, checked to be small (at most MAX_BANDS rows) and free of overlaps,
+    marked for broadcast. Raises ValueError otherwise. Both checks are small actions on
+    the band table alone."""
+    b = _band_columns(bands)
+    if b.limit(MAX_BANDS + 1).count() > MAX_BANDS:
+        raise ValueError(f"band table has more than {MAX_BANDS} rows; use band_join")
+    if b.alias("x").join(F.broadcast(b.alias("y")), _overlap()).limit(1).count() > 0:
         raise ValueError("accuracy bands overlap")
     return F.broadcast(b)
 
 
-def in_band(value: Column, low: Column, high: Column) -> Column:
-    """Band membership: closed [low, high], or open (value > low) when high is null."""
-    return F.when(high.isNull(), value > low).otherwise((value >= low) & (value <= high))
+def _binned_bands(bands: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Closed bands exploded over fixed-width bins, the open band, and the bin width.
+
+    The width is the closed bands' span divided by four times their number, so the
+    exploded table has at most about six rows per band. Non-overlapping bands have at
+    most one open band; the check for overlaps joins bands that share a bin.
+    """
+    b = _band_columns(bands)
+    closed, opened = b.where(F.col("high").isNotNull()), b.where(F.col("high").isNull())
+    if opened.limit(2).count() > 1:
+        raise ValueError("accuracy bands overlap: more than one open band")
+    stats = closed.agg(F.min("low").alias("lo"), F.max("high").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    span = (stats.hi - stats.lo) if stats.n else 0.0
+    width = span / (4 * stats.n) if stats.n and span > 0 else 1.0
+    binned = closed.withColumn(
+        "__bin", F.explode(F.sequence(F.floor(F.col("low") / width), F.floor(F.col("high") / width)))
+    )
+    x, y = binned.alias("x"), binned.alias("y")
+    if x.join(y, _overlap(F.col("x.__bin") == F.col("y.__bin"))).limit(1).count() > 0:
+        raise ValueError("accuracy bands overlap")
+    wide = opened.alias("x").join(closed.alias("y"), _overlap())
+    if wide.limit(1).count() > 0:
+        raise ValueError("accuracy bands overlap")
+    return binned, opened, width
+
+
+def band_join(values: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows of ``values`` (distinct rows holding horizontal_accuracy) with their band.
+
+    ``how`` is "inner" (banded rows only), "left" (every row, ha_range_name null when
+    in no band) or "left_anti" (rows in no band). A band table of at most MAX_BANDS
+    rows is broadcast and tested against every row. A larger one is matched by an
+    equi-join on a value bin plus the exact range test, with the single open band
+    (one row) broadcast; adaptive execution then splits any oversized bin.
+    """
+    if _band_columns(bands).limit(MAX_BANDS + 1).count() <= MAX_BANDS:
+        b = checked_bands(bands)
+        return values.join(b, in_band(F.col(VALUE), F.col("low"), F.col("high")), how)
+    binned, opened, width = _binned_bands(bands)
+    keys = values.columns
+    v = F.col(VALUE)
+    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    with_bin = values.withColumn("__bin", F.when(finite, F.floor(v / width)))
+    in_closed = with_bin.join(binned, ["__bin"]).where(in_band(v, F.col("low"), F.col("high")))
+    in_open = values.join(F.broadcast(opened), v > F.col("low"))
+    matched = in_closed.select(*keys, "ha_range_name", "low", "high").unionByName(
+        in_open.select(*keys, "ha_range_name", "low", "high")
+    )
+    if how == "inner":
+        return matched
+    same = None
+    for k in keys:
+        term = values[k].eqNullSafe(matched[k])
+        same = term if same is None else same & term
+    unmatched = values.join(matched, same, "left_anti")
+    if how == "left_anti":
+        return unmatched
+    nulls = [F.lit(None).cast("string").alias("ha_range_name"), F.lit(None).cast("double").alias("low"),
+             F.lit(None).cast("double").alias("high")]
+    return matched.unionByName(unmatched.select(*keys, *nulls))
 
 
 def value_counts(df: DataFrame, value: str = VALUE) -> DataFrame:
@@ -65,11 +130,6 @@ def value_counts(df: DataFrame, value: str = VALUE) -> DataFrame:
     return df.groupBy(F.col(value).alias(VALUE)).agg(F.count(F.lit(1)).alias("total_events_ha"))
 
 
-def _banded(values: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
-    b = checked_bands(bands)
-    return values.join(b, in_band(F.col(VALUE), F.col("low"), F.col("high")), how)
-
-
 def accuracy_between_counts(df: DataFrame, low: float = 26, high: float = 50, label: str = "26 to 50") -> DataFrame:
     """Rows per distinct value within the closed range [low, high]; null and NaN never qualify."""
     v = F.col(VALUE)
@@ -85,7 +145,7 @@ def accuracy_above_counts(df: DataFrame, threshold: float = 501, label: str = "o
 
 def accuracy_histogram(df: DataFrame, bands: DataFrame) -> DataFrame:
     """Rows per (band, distinct value); empty bands give no row."""
-    return _banded(value_counts(df), bands).select("ha_range_name", VALUE, "total_events_ha")
+    return band_join(value_counts(df), bands).select("ha_range_name", VALUE, "total_events_ha")
 
 
 def _total_rows(values: DataFrame) -> Column:
@@ -98,7 +158,7 @@ def accuracy_share(df: DataFrame, bands: DataFrame) -> DataFrame:
     values = value_counts(df)
     n = _total_rows(values)
     return (
-        _banded(values, bands)
+        band_join(values, bands)
         .select("ha_range_name", VALUE, "total_events_ha")
         .withColumn("percentage", F.col("total_events_ha") * F.lit(100.0) / n)
     )
@@ -113,7 +173,7 @@ def accuracy_distribution(df: DataFrame, bands: DataFrame) -> DataFrame:
     """
     values = value_counts(df)
     n = _total_rows(values)
-    banded = _banded(values, bands).select("ha_range_name", VALUE, "total_events_ha")
+    banded = band_join(values, bands).select("ha_range_name", VALUE, "total_events_ha")
     running = running_total(
         banded, ["ha_range_name"], VALUE, "total_events_ha", double_bucket(F.col(VALUE)), "__running"
     )
@@ -131,15 +191,15 @@ def accuracy_band_totals(df: DataFrame, bands: DataFrame) -> DataFrame:
     values = value_counts(df)
     n = _total_rows(values)
     per_band = (
-        _banded(values, bands, "left")
+        band_join(values, bands, "left")
         .groupBy(F.col("ha_range_name").alias("band"))
         .agg(F.sum("total_events_ha").alias("events"))
     )
-    names = checked_bands(bands).select("ha_range_name").unionByName(
+    names = _band_columns(bands).select("ha_range_name").unionByName(
         values.sparkSession.range(1).select(F.lit(None).cast("string").alias("ha_range_name"))
     )
     events = F.coalesce(F.col("events"), F.lit(0)).cast("bigint")
-    return names.join(F.broadcast(per_band), F.col("ha_range_name").eqNullSafe(F.col("band")), "left").select(
+    return names.join(per_band, F.col("ha_range_name").eqNullSafe(F.col("band")), "left").select(
         "ha_range_name",
         events.alias("events"),
         (events * F.lit(100.0) / n).alias("percentage"),
@@ -148,19 +208,14 @@ def accuracy_band_totals(df: DataFrame, bands: DataFrame) -> DataFrame:
 
 def unbanded_accuracy_values(df: DataFrame, bands: DataFrame) -> DataFrame:
     """Distinct values (null included) that fall in no band, with their row counts."""
-    values = value_counts(df)
-    b = checked_bands(bands)
-    return values.join(b, in_band(F.col(VALUE), F.col("low"), F.col("high")), "left_anti").select(
-        VALUE, F.col("total_events_ha").alias("rows")
-    )
+    return band_join(value_counts(df), bands, "left_anti").select(VALUE, F.col("total_events_ha").alias("rows"))
 
 
 def accuracy_bands_by_source(df: DataFrame, bands: DataFrame) -> DataFrame:
     """Rows per (supplier, band); rows in no band are left out."""
     per_value = df.groupBy("source_id", VALUE).agg(F.count(F.lit(1)).alias("n"))
-    b = checked_bands(bands)
     return (
-        per_value.join(b, in_band(F.col(VALUE), F.col("low"), F.col("high")))
+        band_join(per_value, bands)
         .groupBy("source_id", "ha_range_name")
         .agg(F.sum("n").cast("bigint").alias("events"))
     )

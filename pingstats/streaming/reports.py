@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pingstats.functions.time import cut_day, seconds_to_date, up_day
 from pingstats.functions.values import percent_text
-from pingstats.operators.accuracy import VALUE, checked_bands, in_band
+from pingstats.operators.accuracy import VALUE, band_join
 from pingstats.operators.normalize import finish_identity, with_identity_key
 from pingstats.schema import IDENTITY_COLUMNS, IDENTITY_KEY, NORMALIZED_COLUMNS, PING_COLUMNS, PING_SCHEMA
 
@@ -181,16 +181,13 @@ def start_accuracy_histogram(
 ) -> StreamingQuery:
     """Keep rows per accuracy value; each batch logs its changed values with their bands.
 
-    The band table is static and small (checked); it is applied to each batch's
-    changed values inside ``foreachBatch``, where it joins as a broadcast.
+    The band table is static; it is applied to each batch's changed values inside
+    ``foreachBatch`` with :func:`pingstats.operators.accuracy.band_join`.
     """
     counts = pings.groupBy(VALUE).agg(F.count(F.lit(1)).alias("total_events_ha"))
-    b = checked_bands(bands)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        banded = batch.join(b, in_band(F.col(VALUE), F.col("low"), F.col("high"))).select(
-            "ha_range_name", VALUE, "total_events_ha"
-        )
+        banded = band_join(batch, bands).select("ha_range_name", VALUE, "total_events_ha")
         banded.write.mode("overwrite").parquet(posixpath.join(sink, f"{BATCH}={batch_id}"))
 
     writer = (

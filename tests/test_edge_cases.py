@@ -329,3 +329,33 @@ def test_clocks_going_back_merge_two_instants(pings_of):
         ("2023-11-05 01:30:00", 2)
     }
     assert duplicates.duplicate_groups(df).count() == 0
+
+
+@pytest.mark.parametrize(
+    "report",
+    ["accuracy_histogram", "accuracy_distribution", "accuracy_band_totals", "unbanded_accuracy_values", "accuracy_bands_by_source"],
+)
+def test_large_band_tables_take_the_binned_join(spark, monkeypatch, sf001, bands, boundary, report):
+    pings = spark.read.parquet(f"{sf001}/pings.parquet").unionByName(boundary)
+    fn = getattr(accuracy, report)
+    broadcast_rows = fn(pings, bands).collect()
+    monkeypatch.setattr(accuracy, "MAX_BANDS", 0)
+    binned_rows = fn(pings, bands).collect()
+    assert sorted(map(str, binned_rows)) == sorted(map(str, broadcast_rows))
+
+
+def test_binned_join_with_many_narrow_bands(spark, monkeypatch, pings_of):
+    # Bands [10k, 10k + 4] for k = 0..399 and an open band above 5000; values hit edges and gaps.
+    rows = [(f"b{k:03d}", 10 * k, 10 * k + 4) for k in range(400)] + [("open", 5000, None)]
+    many = spark.createDataFrame(rows, "ha_range string, low_bound int, high_bound int")
+    values = [0.0, 4.0, 4.5, 5.0, 9.99, 10.0, 3994.0, 3995.0, 5000.0, 5000.5, float("nan"), -1.0, None]
+    df = pings_of([dict(horizontal_accuracy=v) for v in values])
+    expected = accuracy.accuracy_histogram(df, many).collect()
+    monkeypatch.setattr(accuracy, "MAX_BANDS", 10)
+    got = accuracy.accuracy_histogram(df, many).collect()
+    assert sorted(map(str, got)) == sorted(map(str, expected))
+    labels = {("nan" if math.isnan(r.horizontal_accuracy) else r.horizontal_accuracy): r.ha_range_name for r in got}
+    assert labels == {0.0: "b000", 4.0: "b000", 10.0: "b001", 3994.0: "b399", 5000.5: "open", "nan": "open"}
+    overlapping = spark.createDataFrame(rows + [("clash", 3, 11)], "ha_range string, low_bound int, high_bound int")
+    with pytest.raises(ValueError):
+        accuracy.accuracy_histogram(df, overlapping)
