@@ -51,12 +51,14 @@ def _overlap(extra: Column | None = None) -> Column:
     return cond if extra is None else cond & extra
 
 
-def checked_bands(bands: DataFrame) -> DataFrame:
+def checked_bands(bands: DataFrame, rows: int | None = None) -> DataFrame:
     """The band table, checked to be small (at most MAX_BANDS rows) and free of overlaps,
     marked for broadcast. Raises ValueError otherwise. Both checks are small actions on
-    the band table alone."""
+    the band table alone; ``rows``, when the caller has counted already, skips one."""
     b = _band_columns(bands)
-    if b.limit(MAX_BANDS + 1).count() > MAX_BANDS:
+    if rows is None:
+        rows = b.limit(MAX_BANDS + 1).count()
+    if rows > MAX_BANDS:
         raise ValueError(f"band table has more than {MAX_BANDS} rows; use band_join")
     if b.alias("x").join(F.broadcast(b.alias("y")), _overlap()).limit(1).count() > 0:
         raise ValueError("accuracy bands overlap")
@@ -98,8 +100,9 @@ def band_join(values: DataFrame, bands: DataFrame, how: str = "inner") -> DataFr
     equi-join on a value bin plus the exact range test, with the single open band
     (one row) broadcast; adaptive execution then splits any oversized bin.
     """
-    if _band_columns(bands).limit(MAX_BANDS + 1).count() <= MAX_BANDS:
-        b = checked_bands(bands)
+    rows = _band_columns(bands).limit(MAX_BANDS + 1).count()
+    if rows <= MAX_BANDS:
+        b = checked_bands(bands, rows)
         return values.join(b, in_band(F.col(VALUE), F.col("low"), F.col("high")), how)
     binned, opened, width = _binned_bands(bands)
     keys = values.columns

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingstats.functions.time import is_invalid_time
+from pingstats.functions.time import is_invalid_time, seconds_to_date
 from pingstats.functions.values import trim_space
 from pingstats.operators.normalize import with_identity_key
 from pingstats.schema import IDENTITY_KEY, PING_COLUMNS
@@ -100,3 +100,48 @@ def cross_source_duplicates(df: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("pair.a").alias("source_a"), F.col("pair.b").alias("source_b")).agg(
         F.sum("identities").cast("bigint").alias("shared_identities")
     )
+
+
+def position_quality_by_source(df: DataFrame) -> DataFrame:
+    """Per supplier (null one group), rows by the quality of their position.
+
+    Each row is counted once, in the first class that applies: missing_position (a
+    coordinate null or NaN), null_island (both coordinates exactly 0, a common
+    placeholder), out_of_range (latitude outside [-90, 90] or longitude outside
+    [-180, 180]), otherwise valid_position. The classes sum to rows.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    missing = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
+    island = ~missing & (lat == 0) & (lon == 0)
+    outside = ~missing & ~island & (~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0))
+    return df.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(missing).alias("missing_position"),
+        F.count_if(island).alias("null_island"),
+        F.count_if(outside).alias("out_of_range"),
+        F.count_if(~missing & ~island & ~outside).alias("valid_position"),
+    )
+
+
+def source_daily_volume(df: DataFrame) -> DataFrame:
+    """Per supplier and up day (nulls one group each): rows, distinct devices, distinct
+    identities (nulls equal) and the rows that repeat an identity.
+
+    Rows are first counted per (supplier, identity); an identity fixes its up day and
+    its device, so the second aggregation yields all four figures.
+    """
+    per_identity = (
+        with_identity_key(df)
+        .groupBy("source_id", *IDENTITY_KEY)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("day", seconds_to_date(F.col("up_seconds")))
+    )
+    return (
+        per_identity.groupBy("source_id", "day")
+        .agg(
+            F.sum("n").cast("bigint").alias("rows"),
+            F.count_distinct("device_id").alias("devices"),
+            F.count(F.lit(1)).alias("distinct_identities"),
+        )
+        .withColumn("duplicate_rows", F.col("rows") - F.col("distinct_identities"))
+    )

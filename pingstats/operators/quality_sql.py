@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the quality reports, over ``pings``."""
 
-from pingstats.functions.sql_text import PING_COLUMN_LIST, keyed
+from pingstats.functions.sql_text import PING_COLUMN_LIST, day_of, keyed
 
 _K = keyed("pings")
 _INVALID = '"timestamp" IS NOT NULL AND "timestamp" NOT BETWEEN -62135596800000 AND 253402300799999'
@@ -43,3 +43,33 @@ SELECT {PING_COLUMN_LIST},
   END AS reason
 FROM pings
 """
+
+POSITION_QUALITY_BY_SOURCE_SQL = """
+WITH c AS (
+  SELECT source_id,
+    CASE
+      WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN 'missing'
+      WHEN latitude = 0 AND longitude = 0 THEN 'island'
+      WHEN NOT latitude BETWEEN -90 AND 90 OR NOT longitude BETWEEN -180 AND 180 THEN 'outside'
+      ELSE 'valid'
+    END AS k
+  FROM pings
+)
+SELECT source_id, count(*) AS rows,
+       count(*) FILTER (WHERE k = 'missing') AS missing_position,
+       count(*) FILTER (WHERE k = 'island') AS null_island,
+       count(*) FILTER (WHERE k = 'outside') AS out_of_range,
+       count(*) FILTER (WHERE k = 'valid') AS valid_position
+FROM c GROUP BY source_id
+"""
+
+SOURCE_DAILY_VOLUME_SQL = f"""
+WITH k AS ({_K}),
+i AS (
+  SELECT source_id, device_id, {day_of('up_s')} AS day, count(*) AS n
+  FROM k GROUP BY source_id, device_id, round_latitude, round_longitude, up_s
+)
+SELECT source_id, day, CAST(sum(n) AS BIGINT) AS rows, count(DISTINCT device_id) AS devices,
+       count(*) AS distinct_identities, CAST(sum(n) AS BIGINT) - count(*) AS duplicate_rows
+FROM i GROUP BY source_id, day
+"""

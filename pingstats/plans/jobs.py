@@ -222,6 +222,14 @@ def invalid_time_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.invalid_time_by_source(_pings(spark, data_dir))
 
 
+def position_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.position_quality_by_source(_pings(spark, data_dir))
+
+
+def source_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.source_daily_volume(_pings(spark, data_dir))
+
+
 def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every ping; store valid rows by day and failing rows with their reason; read both back."""
     work = new_work_dir(spark, "ping_quarantine")
