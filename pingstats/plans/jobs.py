@@ -51,38 +51,47 @@ def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_between_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings per exact accuracy value in the closed range 26 to 50."""
     return accuracy.accuracy_between_counts(_pings(spark, data_dir), 26, 50, "26 to 50")
 
 
 def accuracy_above_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings per exact accuracy value above 501, NaN included."""
     return accuracy.accuracy_above_counts(_pings(spark, data_dir), 501, "over 501")
 
 
 def accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings per (band, exact accuracy value) over the band table."""
     return accuracy.accuracy_histogram(_pings(spark, data_dir), _bands(spark, data_dir))
 
 
 def accuracy_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy histogram with each row's share of all pings."""
     return accuracy.accuracy_share(_pings(spark, data_dir), _bands(spark, data_dir))
 
 
 def accuracy_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy histogram with shares and a running share within each band."""
     return accuracy.accuracy_distribution(_pings(spark, data_dir), _bands(spark, data_dir))
 
 
 def accuracy_band_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings per band, empty bands included, plus the pings in no band."""
     return accuracy.accuracy_band_totals(_pings(spark, data_dir), _bands(spark, data_dir))
 
 
 def unbanded_accuracy_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy values that fall in no band, with their ping counts."""
     return accuracy.unbanded_accuracy_values(_pings(spark, data_dir), _bands(spark, data_dir))
 
 
 def accuracy_bands_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings per supplier and accuracy band."""
     return accuracy.accuracy_bands_by_source(_pings(spark, data_dir), _bands(spark, data_dir))
 
 
 def accuracy_percentiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th accuracy percentile per day."""
     return accuracy.accuracy_percentiles_by_day(_pings(spark, data_dir))
 
 
@@ -90,54 +99,67 @@ def accuracy_percentiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def daily_distinct_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (device, position, second) pings per day."""
     return activity.daily_distinct_pings(_pings(spark, data_dir))
 
 
 def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices per day."""
     return activity.daily_active_devices(_pings(spark, data_dir))
 
 
 def device_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated pings per device per day, newest day first."""
     return activity.device_daily_events(_pings(spark, data_dir))
 
 
 def device_daily_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pings per device per day, newest day first."""
     return activity.device_daily_events_raw(_pings(spark, data_dir))
 
 
 def daily_active_devices_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices per day and cleaned country code."""
     return activity.daily_active_devices_by_country(_pings(spark, data_dir))
 
 
 def device_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: pings, active days, first and last valid ping time."""
     return activity.device_activity_summary(_pings(spark, data_dir))
 
 
 def top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty devices with the most pings."""
     return activity.top_devices(_pings(spark, data_dir), 20)
 
 
 def busiest_device_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred busiest device-days by deduplicated pings."""
     return activity.busiest_device_days(_pings(spark, data_dir), 100)
 
 
 def device_events_per_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: devices, deduplicated pings, and the largest and median per-device count."""
     return activity.device_events_per_day_stats(_pings(spark, data_dir))
 
 
 def next_day_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of active devices active again the next day."""
     return activity.next_day_return(_pings(spark, data_dir))
 
 
 def rolling_7day_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, distinct devices active in the seven days ending that day."""
     return activity.rolling_7day_active_devices(_pings(spark, data_dir), 7)
 
 
 def day_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, pings whose rounded-up and truncated days differ."""
     return activity.day_rule_conflicts(_pings(spark, data_dir))
 
 
 def device_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ping of the opted-out (all-zero) device id."""
     return activity.device_lookup(_pings(spark, data_dir), OPTED_OUT_DEVICE)
 
 
@@ -145,22 +167,27 @@ def device_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct devices per day (HyperLogLog++)."""
     return approx.approx_daily_active_devices(_pings(spark, data_dir))
 
 
 def approx_daily_distinct_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct (device, position, second) pings per day."""
     return approx.approx_daily_distinct_pings(_pings(spark, data_dir))
 
 
 def approx_accuracy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th accuracy percentile per day."""
     return approx.approx_accuracy_quantiles(_pings(spark, data_dir))
 
 
 def approx_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices sending at least one percent of all pings, with their counts."""
     return approx.approx_top_devices(_pings(spark, data_dir), 0.01)
 
 
 def approx_source_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct devices per supplier."""
     return approx.approx_source_active_devices(_pings(spark, data_dir))
 
 
@@ -168,22 +195,27 @@ def approx_source_active_devices(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def normalize_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings with their datetime text and coordinates rounded to four decimals."""
     return _normalize(_pings(spark, data_dir))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ping identities held by two or more rows, with their row counts."""
     return duplicates.duplicate_groups(_pings(spark, data_dir))
 
 
 def duplicate_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows in repeated identities, first copies included; null when none repeat."""
     return duplicates.duplicate_total(_pings(spark, data_dir))
 
 
 def dedupe_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole row per identity, the earliest."""
     return duplicates.dedupe_pings(_pings(spark, data_dir))
 
 
 def midnight_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated identities whose rows fall on different truncated days."""
     return duplicates.midnight_duplicate_groups(_pings(spark, data_dir))
 
 
@@ -191,42 +223,52 @@ def midnight_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell replaced by 1 when it holds a value, 0 when null."""
     return completeness.presence_flags(_pings(spark, data_dir))
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of non-null cells per column, as text, in one row."""
     return completeness.column_completeness(_pings(spark, data_dir))
 
 
 def completeness_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null cells per supplier and column."""
     return completeness.completeness_by_source(_pings(spark, data_dir))
 
 
 def completeness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null cells per day and column."""
     return completeness.completeness_by_day(_pings(spark, data_dir))
 
 
 def column_blank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blank strings and NaN per column."""
     return completeness.column_blank_rates(_pings(spark, data_dir))
 
 
 def duplicate_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, rows repeating an identity it already sent."""
     return quality.duplicate_rate_by_source(_pings(spark, data_dir))
 
 
 def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of suppliers, the identities both delivered."""
     return quality.cross_source_duplicates(_pings(spark, data_dir))
 
 
 def invalid_time_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, pings with a missing or impossible timestamp."""
     return quality.invalid_time_by_source(_pings(spark, data_dir))
 
 
 def position_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, pings with missing, placeholder, out-of-range or valid positions."""
     return quality.position_quality_by_source(_pings(spark, data_dir))
 
 
 def source_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and day: rows, devices, identities and repeated rows."""
     return quality.source_daily_volume(_pings(spark, data_dir))
 
 
@@ -245,20 +287,24 @@ def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines parsed into typed pings; header lines read as data."""
     return csv_feed.parse_feed_lines(_lines(spark, data_dir))
 
 
 def csv_ingest_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines parsed into typed pings after each file's first line."""
     return csv_feed.parse_feed_lines_skip_header(_lines(spark, data_dir))
 
 
 def csv_to_daily_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the feed once and store it by day, replacing the destination; read it back."""
     store = posixpath.join(new_work_dir(spark, "csv_to_daily_parquet"), "store")
     ingest.ingest_lines(_lines(spark, data_dir), store)
     return daily_store.read_daily(spark, store)
 
 
 def manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the manifest's files: skip flagged headers, store good rows, quarantine bad lines, count per file."""
     work = new_work_dir(spark, "manifest_ingest")
     return ingest.manifest_ingest(
         _manifest(spark, data_dir),
@@ -269,16 +315,19 @@ def manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, pings that happened more than two days before it landed."""
     return ingest.late_arrival_report(_manifest(spark, data_dir), _lines(spark, data_dir), 48)
 
 
 def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed, store it by day, and build the five standard reports from the store."""
     return audit.feed_audit(
         spark, _lines(spark, data_dir), _bands(spark, data_dir), new_work_dir(spark, "feed_audit")
     )
 
 
 def pings_to_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write pings as feed CSV files and read them back."""
     out = posixpath.join(new_work_dir(spark, "pings_to_csv_feed"), "csv")
     csv_feed.write_csv_feed(_pings(spark, data_dir), out)
     return csv_feed.read_csv_export(spark, out)
@@ -288,24 +337,28 @@ def pings_to_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_daily_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pings by day, replacing the destination; read them back."""
     store = posixpath.join(new_work_dir(spark, "parquet_daily_sink"), "store")
     daily_store.write_daily(_pings(spark, data_dir), store)
     return daily_store.read_daily(spark, store)
 
 
 def stored_day_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pings by day, then read only 2026-03-10 to 2026-03-16."""
     store = posixpath.join(new_work_dir(spark, "stored_day_range_read"), "store")
     daily_store.write_daily(_pings(spark, data_dir), store)
     return daily_store.read_daily(spark, store, "2026-03-10", "2026-03-16")
 
 
 def dedupe_daily_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the deduplicated pings by day; read them back."""
     store = posixpath.join(new_work_dir(spark, "dedupe_daily_parquet"), "store")
     daily_store.write_daily(duplicates.dedupe_pings(_pings(spark, data_dir)), store)
     return daily_store.read_daily(spark, store)
 
 
 def redelivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pings by day, append the re-sent batch as it is; read back."""
     store = posixpath.join(new_work_dir(spark, "redelivery_append"), "store")
     daily_store.write_daily(_pings(spark, data_dir), store)
     daily_store.append_days(_redelivery(spark, data_dir), store)
@@ -313,6 +366,7 @@ def redelivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pings by day, replace the days the re-sent batch covers; read back."""
     store = posixpath.join(new_work_dir(spark, "daily_partition_replace"), "store")
     daily_store.write_daily(_pings(spark, data_dir), store)
     daily_store.replace_days(_redelivery(spark, data_dir), store)
@@ -320,6 +374,7 @@ def daily_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, re-sent pings that repeat a stored row, change a known identity, or are new."""
     return redelivery.redelivery_overlap(_pings(spark, data_dir), _redelivery(spark, data_dir))
 
 
@@ -361,6 +416,7 @@ def insert_new_into_store(spark: SparkSession, store: str, batch: DataFrame) ->
 
 
 def identity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store deduplicated pings, merge the re-sent batch by identity (the batch wins); read back."""
     store = posixpath.join(new_work_dir(spark, "identity_upsert"), "store")
     daily_store.write_daily(duplicates.dedupe_pings(_pings(spark, data_dir)), store, PING_COLUMNS + NORMALIZED_COLUMNS)
     upsert_store(spark, store, _redelivery(spark, data_dir))
@@ -368,6 +424,7 @@ def identity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pings, append re-sent pings whose identity is new; return the rows appended."""
     store = posixpath.join(new_work_dir(spark, "identity_insert_new"), "store")
     daily_store.write_daily(_pings(spark, data_dir), store)
     return insert_new_into_store(spark, store, _redelivery(spark, data_dir))

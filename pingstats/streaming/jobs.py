@@ -28,18 +28,21 @@ def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_dedupe_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pings, passing on each identity once."""
     sink, checkpoint = _folders(spark, "streaming_dedupe_pings")
     reports.start_dedupe_pings(_pings(spark, data_dir), sink, checkpoint, available_now=True).awaitTermination()
     return reports.read_dedupe_pings(spark, sink)
 
 
 def streaming_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pings, keeping rows per identity; report the repeated ones."""
     sink, checkpoint = _folders(spark, "streaming_duplicate_groups")
     reports.start_duplicate_groups(_pings(spark, data_dir), sink, checkpoint, available_now=True).awaitTermination()
     return reports.read_duplicate_groups(spark, sink)
 
 
 def streaming_device_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pings, keeping each identity's earliest time; report per device and day."""
     sink, checkpoint = _folders(spark, "streaming_device_daily_events")
     reports.start_device_daily_events(
         _pings(spark, data_dir), sink, checkpoint, available_now=True
@@ -48,6 +51,7 @@ def streaming_device_daily_events(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pings, keeping the distinct (day, device) pairs; report per day."""
     sink, checkpoint = _folders(spark, "streaming_daily_active_devices")
     reports.start_daily_active_devices(
         _pings(spark, data_dir), sink, checkpoint, available_now=True
@@ -56,6 +60,7 @@ def streaming_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def streaming_accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pings, keeping rows per accuracy value with its band."""
     sink, checkpoint = _folders(spark, "streaming_accuracy_histogram")
     bands = read_table(spark, data_dir, "accuracy_bands")
     reports.start_accuracy_histogram(
@@ -65,6 +70,7 @@ def streaming_accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def streaming_column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pings, keeping non-null counts per column."""
     sink, checkpoint = _folders(spark, "streaming_column_completeness")
     reports.start_column_completeness(
         _pings(spark, data_dir), sink, checkpoint, available_now=True
@@ -73,6 +79,7 @@ def streaming_column_completeness(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_watermarked_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pings; emit distinct devices per day once the day closes."""
     sink, checkpoint = _folders(spark, "streaming_watermarked_active_devices")
     reports.start_watermarked_active_devices(
         _pings(spark, data_dir), sink, checkpoint, available_now=True

@@ -359,3 +359,17 @@ def test_binned_join_with_many_narrow_bands(spark, monkeypatch, pings_of):
     overlapping = spark.createDataFrame(rows + [("clash", 3, 11)], "ha_range string, low_bound int, high_bound int")
     with pytest.raises(ValueError):
         accuracy.accuracy_histogram(df, overlapping)
+
+
+def test_midnight_duplicates_and_day_rule_conflicts(pings_of):
+    # 23:59:59.500 and 00:00:00.000 share the rounded-up second but not the truncated day.
+    df = pings_of(
+        [
+            dict(device_id="m", latitude=1.0, longitude=1.0, timestamp=M - 500),
+            dict(device_id="m", latitude=1.0, longitude=1.0, timestamp=M),
+            dict(device_id="n", latitude=1.0, longitude=1.0, timestamp=M + 5000),
+        ]
+    )
+    got = as_set(duplicates.midnight_duplicate_groups(df), "device_id", "datetime", "days", "rows")
+    assert got == {("m", "2024-03-10 00:00:00", 2, 2)}
+    assert as_set(activity.day_rule_conflicts(df), "day", "rows") == {(D9, 1)}
