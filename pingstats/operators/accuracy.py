@@ -1,6 +1,7 @@
 """Distribution of location accuracy (horizontal_accuracy) over labelled bands.
 
-Bands come from a band table (ha_range, low_bound, high_bound): a value is in a
+Bands come from a band table (ha_range, low_bound, high_bound), by default the
+standard bands (:data:`STANDARD_BANDS`): a value is in a
 closed band when low_bound <= value <= high_bound and in an open band (null
 high_bound) when value > low_bound. Spark orders NaN above every number, so NaN
 falls in the open band and in no closed band. Nulls, negatives and gaps fall in
@@ -27,6 +28,36 @@ VALUE = "horizontal_accuracy"
 # Largest band table that is broadcast to every task.
 MAX_BANDS = 10_000
 
+# The standard accuracy bands, in metres: (label, low bound, high bound); the last is
+# open above its low bound.
+STANDARD_BANDS = [
+    ("0 to 5", 0, 5),
+    ("6 to 10", 6, 10),
+    ("11 to 25", 11, 25),
+    ("26 to 50", 26, 50),
+    ("51 to 100", 51, 100),
+    ("101 to 500", 101, 500),
+    ("over 501", 501, None),
+]
+
+
+def standard_bands(spark) -> DataFrame:
+    """The standard bands as a band table (ha_range, low_bound, high_bound)."""
+    return spark.createDataFrame(STANDARD_BANDS, "ha_range string, low_bound int, high_bound int")
+
+
+_MISSING_BOUND = F.col("low_bound").isNull() | F.col("ha_range").isNull()
+
+
+def _inspect(bands: DataFrame) -> int:
+    """Rows of the band table, counted up to MAX_BANDS + 1, in one small job that also
+    rejects a band without a label or low bound among them."""
+    seen = bands.limit(MAX_BANDS + 1).agg(F.count(F.lit(1)).alias("n"), F.count_if(_MISSING_BOUND).alias("bad"))
+    row = seen.first()
+    if row.bad:
+        raise ValueError("every accuracy band needs a label and a low bound")
+    return row.n
+
 
 def _band_columns(bands: DataFrame) -> DataFrame:
     return bands.select(
@@ -57,7 +88,7 @@ def checked_bands(bands: DataFrame, rows: int | None = None) -> DataFrame:
     the band table alone; ``rows``, when the caller has counted already, skips one."""
     b = _band_columns(bands)
     if rows is None:
-        rows = b.limit(MAX_BANDS + 1).count()
+        rows = _inspect(bands)
     if rows > MAX_BANDS:
         raise ValueError(f"band table has more than {MAX_BANDS} rows; use band_join")
     if b.alias("x").join(F.broadcast(b.alias("y")), _overlap()).limit(1).count() > 0:
@@ -72,6 +103,8 @@ def _binned_bands(bands: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     exploded table has at most about six rows per band. Non-overlapping bands have at
     most one open band; the check for overlaps joins bands that share a bin.
     """
+    if bands.where(_MISSING_BOUND).limit(1).count() > 0:
+        raise ValueError("every accuracy band needs a label and a low bound")
     b = _band_columns(bands)
     closed, opened = b.where(F.col("high").isNotNull()), b.where(F.col("high").isNull())
     if opened.limit(2).count() > 1:
@@ -91,7 +124,7 @@ def _binned_bands(bands: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     return binned, opened, width
 
 
-def band_join(values: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
+def band_join(values: DataFrame, bands: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Rows of ``values`` (distinct rows holding horizontal_accuracy) with their band.
 
     ``how`` is "inner" (banded rows only), "left" (every row, ha_range_name null when
@@ -100,7 +133,9 @@ def band_join(values: DataFrame, bands: DataFrame, how: str = "inner") -> DataFr
     equi-join on a value bin plus the exact range test, with the single open band
     (one row) broadcast; adaptive execution then splits any oversized bin.
     """
-    rows = _band_columns(bands).limit(MAX_BANDS + 1).count()
+    if bands is None:
+        bands = standard_bands(values.sparkSession)
+    rows = _inspect(bands)
     if rows <= MAX_BANDS:
         b = checked_bands(bands, rows)
         return values.join(b, in_band(F.col(VALUE), F.col("low"), F.col("high")), how)
@@ -146,7 +181,7 @@ def accuracy_above_counts(df: DataFrame, threshold: float = 501, label: str = "o
     return value_counts(picked).select(F.lit(label).alias("ha_range"), VALUE, "total_events_ha")
 
 
-def accuracy_histogram(df: DataFrame, bands: DataFrame) -> DataFrame:
+def accuracy_histogram(df: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     """Rows per (band, distinct value); empty bands give no row."""
     return band_join(value_counts(df), bands).select("ha_range_name", VALUE, "total_events_ha")
 
@@ -156,7 +191,7 @@ def _total_rows(values: DataFrame) -> Column:
     return values.select(F.sum("total_events_ha")).scalar()
 
 
-def accuracy_share(df: DataFrame, bands: DataFrame) -> DataFrame:
+def accuracy_share(df: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     """The histogram plus each row's share of all input rows, total_events_ha * 100.0 / N."""
     values = value_counts(df)
     n = _total_rows(values)
@@ -167,7 +202,7 @@ def accuracy_share(df: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_distribution(df: DataFrame, bands: DataFrame) -> DataFrame:
+def accuracy_distribution(df: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     """The share report plus a running share within each band, values ascending (NaN last).
 
     The running sum adds integer counts and divides once. It works on one row per
@@ -189,7 +224,7 @@ def accuracy_distribution(df: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_band_totals(df: DataFrame, bands: DataFrame) -> DataFrame:
+def accuracy_band_totals(df: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     """Rows per band, empty bands included, plus a null-named row for rows in no band."""
     values = value_counts(df)
     n = _total_rows(values)
@@ -198,7 +233,7 @@ def accuracy_band_totals(df: DataFrame, bands: DataFrame) -> DataFrame:
         .groupBy(F.col("ha_range_name").alias("band"))
         .agg(F.sum("total_events_ha").alias("events"))
     )
-    names = _band_columns(bands).select("ha_range_name").unionByName(
+    names = _band_columns(bands if bands is not None else standard_bands(df.sparkSession)).select("ha_range_name").unionByName(
         values.sparkSession.range(1).select(F.lit(None).cast("string").alias("ha_range_name"))
     )
     events = F.coalesce(F.col("events"), F.lit(0)).cast("bigint")
@@ -209,12 +244,12 @@ def accuracy_band_totals(df: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def unbanded_accuracy_values(df: DataFrame, bands: DataFrame) -> DataFrame:
+def unbanded_accuracy_values(df: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     """Distinct values (null included) that fall in no band, with their row counts."""
     return band_join(value_counts(df), bands, "left_anti").select(VALUE, F.col("total_events_ha").alias("rows"))
 
 
-def accuracy_bands_by_source(df: DataFrame, bands: DataFrame) -> DataFrame:
+def accuracy_bands_by_source(df: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     """Rows per (supplier, band); rows in no band are left out."""
     per_value = df.groupBy("source_id", VALUE).agg(F.count(F.lit(1)).alias("n"))
     return (

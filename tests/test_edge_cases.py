@@ -373,3 +373,27 @@ def test_midnight_duplicates_and_day_rule_conflicts(pings_of):
     got = as_set(duplicates.midnight_duplicate_groups(df), "device_id", "datetime", "days", "rows")
     assert got == {("m", "2024-03-10 00:00:00", 2, 2)}
     assert as_set(activity.day_rule_conflicts(df), "day", "rows") == {(D9, 1)}
+
+
+def test_standard_bands_are_the_default(spark, seven, bands):
+    with_table = sorted(map(tuple, accuracy.accuracy_distribution(seven, bands).collect()))
+    default = sorted(map(tuple, accuracy.accuracy_distribution(seven).collect()))
+    assert default == with_table == [
+        ("11 to 25", 22.0, 1, 14.285714285714286, 14.285714285714286),
+        ("26 to 50", 31.0, 5, 71.42857142857143, 71.42857142857143),
+        ("26 to 50", 46.0, 1, 14.285714285714286, 85.71428571428571),
+    ]
+    missing = spark.createDataFrame([("x", None, 5)], "ha_range string, low_bound int, high_bound int")
+    with pytest.raises(ValueError):
+        accuracy.accuracy_histogram(seven, missing)
+
+
+def test_event_counts_sum_to_their_inputs_and_ignore_partitioning(spark, sf001):
+    pings = spark.read.parquet(f"{sf001}/pings.parquet")
+    kept = duplicates.dedupe_pings(pings).count()
+    assert activity.device_daily_events(pings).agg(F.sum("count_event")).first()[0] == kept
+    assert activity.device_daily_events_raw(pings).agg(F.sum("count_event")).first()[0] == pings.count()
+    shuffled = pings.repartition(7, "country")
+    for report in (activity.device_daily_events, duplicates.dedupe_pings, activity.daily_distinct_pings):
+        a, b = report(pings), report(shuffled)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
