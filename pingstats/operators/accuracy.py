@@ -46,13 +46,14 @@ def standard_bands(spark) -> DataFrame:
     return spark.createDataFrame(STANDARD_BANDS, "ha_range string, low_bound int, high_bound int")
 
 
-_MISSING_BOUND = F.col("low_bound").isNull() | F.col("ha_range").isNull()
+def _missing_bound() -> Column:
+    return F.col("low_bound").isNull() | F.col("ha_range").isNull()
 
 
 def _inspect(bands: DataFrame) -> int:
     """Rows of the band table, counted up to MAX_BANDS + 1, in one small job that also
     rejects a band without a label or low bound among them."""
-    seen = bands.limit(MAX_BANDS + 1).agg(F.count(F.lit(1)).alias("n"), F.count_if(_MISSING_BOUND).alias("bad"))
+    seen = bands.limit(MAX_BANDS + 1).agg(F.count(F.lit(1)).alias("n"), F.count_if(_missing_bound()).alias("bad"))
     row = seen.first()
     if row.bad:
         raise ValueError("every accuracy band needs a label and a low bound")
@@ -103,7 +104,7 @@ def _binned_bands(bands: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     exploded table has at most about six rows per band. Non-overlapping bands have at
     most one open band; the check for overlaps joins bands that share a bin.
     """
-    if bands.where(_MISSING_BOUND).limit(1).count() > 0:
+    if bands.where(_missing_bound()).limit(1).count() > 0:
         raise ValueError("every accuracy band needs a label and a low bound")
     b = _band_columns(bands)
     closed, opened = b.where(F.col("high").isNotNull()), b.where(F.col("high").isNull())
