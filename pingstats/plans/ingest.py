@@ -35,17 +35,18 @@ def ingest_files(spark: SparkSession, paths: str | list[str], store_path: str, t
 def manifest_data_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """The data lines of the manifest's files, parsed, with file_id, line_no, line and bad_line.
 
-    A file's first line is dropped when the manifest flags a header; empty lines are
-    dropped. The header lines to drop are found per file with an aggregate and removed
+    Only files the manifest lists are read. A file's first line is dropped when the
+    manifest flags a header; empty lines are dropped. The header lines to drop are found per file with an aggregate and removed
     with an anti join on the unique (file_id, line_no) key.
     """
+    listed = lines.join(manifest.select("file_id"), "file_id", "left_semi")
     flagged = manifest.where(F.col("has_header")).select("file_id")
     headers = (
-        lines.join(flagged, "file_id", "left_semi")
+        listed.join(flagged, "file_id", "left_semi")
         .groupBy("file_id")
         .agg(F.min("line_no").alias("line_no"))
     )
-    data = lines.join(headers, ["file_id", "line_no"], "left_anti")
+    data = listed.join(headers, ["file_id", "line_no"], "left_anti")
     return parse_lines(data, keep=["file_id", "line_no", "line"])
 
 

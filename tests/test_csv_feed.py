@@ -191,3 +191,23 @@ def test_export_round_trip_is_exact(spark, tmp_path, sf001):
         return sorted(out, key=key)
 
     assert exact(back) == exact(pings)
+
+
+def test_manifest_ingest_reads_only_listed_files(spark, tmp_path):
+    from pingstats.plans.ingest import manifest_ingest
+
+    # Made-up files: 1 has a header and a short line, 2 has no lines, 3 is not listed.
+    good = "d,aaid,1.0,2.0,5,1700000000000,,iOS,,,US,1,p,a,,g"
+    lines = spark.createDataFrame(
+        [(1, 1, "device_id,id_type"), (1, 2, good), (1, 3, "x,aaid"), (1, 4, ""), (3, 1, good)],
+        "file_id long, line_no long, line string",
+    )
+    manifest = spark.createDataFrame(
+        [(1, "a.csv", "1", True, 2), (2, "b.csv", "1", False, None)],
+        "file_id long, file_name string, source_id string, has_header boolean, declared_rows long",
+    )
+    report = manifest_ingest(manifest, lines, str(tmp_path / "store"), str(tmp_path / "bad"))
+    got = {r.file_id: (r.data_lines, r.good_rows, r.bad_rows, r.count_matches) for r in report.collect()}
+    assert got == {1: (2, 1, 1, True), 2: (0, 0, 0, None)}
+    assert spark.read.parquet(str(tmp_path / "store")).count() == 1
+    assert [(r.file_id, r.line_no) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [(1, 3)]
