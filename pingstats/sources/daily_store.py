@@ -5,9 +5,11 @@ second); rows without a valid time go to Spark's default null partition. Writers
 rebalance rows by day before writing, so each day gets a few well-sized files rather
 than one file per task per day.
 
-A write commits through Spark's output committer: files become visible only when the
-job commits and a ``_SUCCESS`` marker is written last. :func:`read_daily` refuses a
-folder without that marker, so readers never take a stopped write for a finished one.
+A write commits through Spark's output committer: new files become visible only when
+the job commits, and a ``_SUCCESS`` marker is written last. A run that dies before its
+write stage leaves the previous table as it was; one that dies while writing leaves the
+folder without a marker. :func:`read_daily` refuses a folder without the marker, so
+readers see the last finished table or none, never part of a stopped run.
 """
 
 from __future__ import annotations

@@ -112,3 +112,19 @@ def test_redelivery_classes_sum_to_rows(spark, sf001):
     out = jobs.redelivery_overlap(spark, sf001)
     total = out.agg(F.sum("rows"), F.sum(F.col("exact_seen") + F.col("identity_seen") + F.col("new_identity"))).first()
     assert total[0] == total[1] == spark.read.parquet(os.path.join(sf001, "ping_redelivery.parquet")).count()
+
+
+def test_a_failed_overwrite_never_shows_part_of_its_rows(spark, tmp_path, two_days, pings_of):
+    path = str(tmp_path / "store")
+    daily_store.write_daily(two_days, path)
+    # A replacement whose last row cannot be computed, as when an input is lost mid-run.
+    failing = pings_of([dict(device_id=f"n{i}", timestamp=M + i) for i in range(50)]).withColumn(
+        "device_id", F.when(F.col("timestamp") == M + 49, F.raise_error(F.lit("input lost"))).otherwise(F.col("device_id"))
+    )
+    with pytest.raises(Exception):
+        daily_store.write_daily(failing, path)
+    if daily_store.is_complete(spark, path):
+        assert sorted((r.device_id or "") for r in daily_store.read_daily(spark, path).collect()) == ["a", "a", "b", "c"]
+    else:
+        with pytest.raises(FileNotFoundError):
+            daily_store.read_daily(spark, path)
