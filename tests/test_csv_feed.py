@@ -211,3 +211,14 @@ def test_manifest_ingest_reads_only_listed_files(spark, tmp_path):
     assert got == {1: (2, 1, 1, True), 2: (0, 0, 0, None)}
     assert spark.read.parquet(str(tmp_path / "store")).count() == 1
     assert [(r.file_id, r.line_no) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [(1, 3)]
+
+
+def test_header_skipping_parse_matches_brute_force(spark, feed_dir):
+    lines = spark.read.parquet(os.path.join(feed_dir, "feed_lines.parquet"))
+    rows = lines.collect()
+    first = {}
+    for r in rows:
+        if r.line != "":
+            first[r.file_id] = min(first.get(r.file_id, r.line_no), r.line_no)
+    kept = [r for r in rows if r.line != "" and r.line_no != first[r.file_id]]
+    assert spark_rows(csv_feed.parse_feed_lines_skip_header(lines)) == brute_force_rows(kept)
