@@ -215,7 +215,11 @@ def rolling_7day_active_devices(df: DataFrame, days: int = 7) -> DataFrame:
     changes over days counts each device once per window end without expanding rows.
     Days that have rows but no known device nearby report 0.
     """
-    pairs = _active_device_days(df)
+    day_devices = (
+        df.select("device_id", up_day("timestamp").alias("day")).where(F.col("day").isNotNull()).distinct()
+    )
+    pairs = day_devices.where(F.col("device_id").isNotNull())
+    present = day_devices.select("day").distinct()
     by_device = Window.partitionBy("device_id").orderBy("day")
     starts = pairs.withColumn(
         "__new", F.coalesce((F.datediff("day", F.lag("day").over(by_device)) > days).cast("int"), F.lit(1))
@@ -229,7 +233,6 @@ def rolling_7day_active_devices(df: DataFrame, days: int = 7) -> DataFrame:
             )
         ).alias("c")
     ).select("c.day", "c.delta")
-    present = df.select(up_day("timestamp").alias("day")).where(F.col("day").isNotNull()).distinct()
     points = (
         changes.unionByName(present.withColumn("delta", F.lit(0)))
         .groupBy("day")
