@@ -4,10 +4,12 @@ Each report is a stateful streaming query whose state lives in its checkpoint
 folder, so a stopped query resumes where it left off without counting a row twice.
 Queries in append mode write to Spark's file sink, which commits each batch exactly
 once through its own log. Queries in update mode pass each batch's changed groups to
-``foreachBatch``, which writes them to a folder named by the batch id and overwrites
-it if the batch is replayed after a failure. Every logged value only grows
-(counts) or only shrinks (earliest timestamps), so the current result is the
-largest or smallest logged value per group; the ``read_*`` functions compute it.
+``foreachBatch``, which writes them to a log folder named by the batch id and
+overwrites it if the batch is replayed after a failure. Every logged value only
+grows (counts) or only shrinks (earliest timestamps), so the current result is the
+largest or smallest logged value per group. Every ``SNAPSHOT_EVERY`` batches the
+log is folded into a snapshot, also named by batch id; the ``read_*`` functions
+combine the latest committed snapshot with the batches logged after it.
 """
 
 from __future__ import annotations
@@ -44,22 +46,83 @@ def _trigger(writer: DataStreamWriter, available_now: bool, interval: str) -> Da
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _log_updates(sink: str) -> Callable[[DataFrame, int], None]:
+# Every this many batches the update log is folded into a snapshot, so that reading a
+# report touches the latest snapshot and the batches after it, not the whole history.
+SNAPSHOT_EVERY = 20
+
+
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), jvm
+
+
+def _committed(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Ids of the committed ``<name>=<id>`` sub-folders of ``folder``."""
+    fs, jvm = _hadoop(spark, folder)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, f"{name}=*/_SUCCESS"))
+    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in (found or []))
+
+
+def _current(
+    spark: SparkSession,
+    sink: str,
+    schema: str,
+    combine: Callable[[DataFrame], DataFrame],
+    upto: int | None = None,
+) -> DataFrame:
+    """The combined state: the latest snapshot (before ``upto``) plus the logged batches
+    after it (up to ``upto``), folded with ``combine``."""
+    snapshots = [i for i in _committed(spark, posixpath.join(sink, "snapshot"), "at") if upto is None or i < upto]
+    base = snapshots[-1] if snapshots else -1
+    logged = [i for i in _committed(spark, posixpath.join(sink, "log"), BATCH) if i > base and (upto is None or i <= upto)]
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(posixpath.join(sink, "snapshot", f"at={base}")))
+    if logged:
+        parts.append(spark.read.parquet(*[posixpath.join(sink, "log", f"{BATCH}={i}") for i in logged]))
+    if not parts:
+        return combine(spark.createDataFrame([], schema))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return combine(rows)
+
+
+def _log_updates(
+    sink: str,
+    schema: str,
+    combine: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] | None,
+    snapshot_every: int,
+) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = posixpath.join(sink, f"{BATCH}={batch_id}")
-        batch.write.mode("overwrite").parquet(target)
+        rows = prepare(batch) if prepare else batch
+        rows.write.mode("overwrite").parquet(posixpath.join(sink, "log", f"{BATCH}={batch_id}"))
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            state = _current(batch.sparkSession, sink, schema, combine, upto=batch_id)
+            state.write.mode("overwrite").parquet(posixpath.join(sink, "snapshot", f"at={batch_id}"))
 
     return write
 
 
 def _start_update_log(
-    updates: DataFrame, sink: str, checkpoint: str, name: str, available_now: bool, interval: str
+    updates: DataFrame,
+    sink: str,
+    checkpoint: str,
+    name: str,
+    available_now: bool,
+    interval: str,
+    schema: str,
+    combine: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
         .queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_log_updates(sink))
+        .foreachBatch(_log_updates(sink, schema, combine, prepare, snapshot_every))
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -79,16 +142,6 @@ def _start_append(
     return _trigger(writer.format("parquet"), available_now, interval).start(sink)
 
 
-def _updates(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """All logged update rows (empty, with ``schema``, before the first batch)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path) or len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(sink, f"{BATCH}=*"))) == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink)
-
-
 # Distinct identities ---------------------------------------------------------------------
 
 
@@ -112,37 +165,63 @@ def read_dedupe_pings(spark: SparkSession, sink: str) -> DataFrame:
 
 # Duplicate groups ------------------------------------------------------------------------
 
+_COUNTS_SCHEMA = "device_id string, round_latitude double, round_longitude double, up_seconds bigint, count bigint"
+
+
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*IDENTITY_KEY).agg(F.max("count").alias("count"))
+
 
 def start_duplicate_groups(
-    pings: DataFrame, sink: str, checkpoint: str, available_now: bool = False, interval: str = "1 minute"
+    pings: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str = "1 minute",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep rows per identity; each batch logs the identities whose count changed."""
     counts = with_identity_key(pings).groupBy(*IDENTITY_KEY).agg(F.count(F.lit(1)).alias("count"))
-    return _start_update_log(counts, sink, checkpoint, "duplicate_groups", available_now, interval)
+    return _start_update_log(
+        counts, sink, checkpoint, "duplicate_groups", available_now, interval,
+        _COUNTS_SCHEMA, _latest_counts, snapshot_every=snapshot_every,
+    )
 
 
 def read_duplicate_groups(spark: SparkSession, sink: str) -> DataFrame:
     """Identities currently held by two or more rows, with their row counts."""
-    schema = "device_id string, round_latitude double, round_longitude double, up_seconds bigint, count bigint"
-    latest = _updates(spark, sink, schema).groupBy(*IDENTITY_KEY).agg(F.max("count").alias("count"))
+    latest = _current(spark, sink, _COUNTS_SCHEMA, _latest_counts)
     return finish_identity(latest.where(F.col("count") > 1)).select(*IDENTITY_COLUMNS, "count")
 
 
 # Deduplicated events per device per day --------------------------------------------------
 
+_FIRSTS_SCHEMA = "device_id string, round_latitude double, round_longitude double, up_seconds bigint, timestamp bigint"
+
+
+def _earliest_times(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*IDENTITY_KEY).agg(F.min("timestamp").alias("timestamp"))
+
 
 def start_device_daily_events(
-    pings: DataFrame, sink: str, checkpoint: str, available_now: bool = False, interval: str = "1 minute"
+    pings: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str = "1 minute",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep each identity's earliest timestamp; each batch logs the identities whose earliest time moved."""
     firsts = with_identity_key(pings).groupBy(*IDENTITY_KEY).agg(F.min("timestamp").alias("timestamp"))
-    return _start_update_log(firsts, sink, checkpoint, "device_daily_events", available_now, interval)
+    return _start_update_log(
+        firsts, sink, checkpoint, "device_daily_events", available_now, interval,
+        _FIRSTS_SCHEMA, _earliest_times, snapshot_every=snapshot_every,
+    )
 
 
 def read_device_daily_events(spark: SparkSession, sink: str) -> DataFrame:
     """Deduplicated pings per (device, cut day) from the current earliest time of every identity."""
-    schema = "device_id string, round_latitude double, round_longitude double, up_seconds bigint, timestamp bigint"
-    kept = _updates(spark, sink, schema).groupBy(*IDENTITY_KEY).agg(F.min("timestamp").alias("timestamp"))
+    kept = _current(spark, sink, _FIRSTS_SCHEMA, _earliest_times)
     return kept.groupBy("device_id", cut_day("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("count_event")
     ).select("device_id", "count_event", "day")
@@ -170,6 +249,12 @@ def read_daily_active_devices(spark: SparkSession, sink: str) -> DataFrame:
 
 # Accuracy histogram ----------------------------------------------------------------------
 
+_HISTOGRAM_SCHEMA = "ha_range_name string, horizontal_accuracy double, total_events_ha bigint"
+
+
+def _latest_histogram(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ha_range_name", VALUE).agg(F.max("total_events_ha").alias("total_events_ha"))
+
 
 def start_accuracy_histogram(
     pings: DataFrame,
@@ -178,6 +263,7 @@ def start_accuracy_histogram(
     checkpoint: str,
     available_now: bool = False,
     interval: str = "1 minute",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep rows per accuracy value; each batch logs its changed values with their bands.
 
@@ -186,48 +272,54 @@ def start_accuracy_histogram(
     """
     counts = pings.groupBy(VALUE).agg(F.count(F.lit(1)).alias("total_events_ha"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        banded = band_join(batch, bands).select("ha_range_name", VALUE, "total_events_ha")
-        banded.write.mode("overwrite").parquet(posixpath.join(sink, f"{BATCH}={batch_id}"))
+    def banded(batch: DataFrame) -> DataFrame:
+        return band_join(batch, bands).select("ha_range_name", VALUE, "total_events_ha")
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .queryName("accuracy_histogram")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+    return _start_update_log(
+        counts, sink, checkpoint, "accuracy_histogram", available_now, interval,
+        _HISTOGRAM_SCHEMA, _latest_histogram, prepare=banded, snapshot_every=snapshot_every,
     )
-    return _trigger(writer, available_now, interval).start()
 
 
 def read_accuracy_histogram(spark: SparkSession, sink: str) -> DataFrame:
-    schema = "ha_range_name string, horizontal_accuracy double, total_events_ha bigint"
-    return (
-        _updates(spark, sink, schema)
-        .groupBy("ha_range_name", VALUE)
-        .agg(F.max("total_events_ha").alias("total_events_ha"))
-    )
+    return _current(spark, sink, _HISTOGRAM_SCHEMA, _latest_histogram)
 
 
 # Column completeness ---------------------------------------------------------------------
 
 
+def _totals_schema(columns: list[str]) -> str:
+    return "rows bigint, " + ", ".join(f"n_{c} bigint" for c in columns)
+
+
+def _latest_totals(columns: list[str]) -> Callable[[DataFrame], DataFrame]:
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.max("rows").alias("rows"), *[F.max(f"n_{c}").alias(f"n_{c}") for c in columns])
+
+    return combine
+
+
 def start_column_completeness(
-    pings: DataFrame, sink: str, checkpoint: str, available_now: bool = False, interval: str = "1 minute"
+    pings: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str = "1 minute",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep the row count and the non-null count of every column; each batch logs the new totals."""
-    totals = pings.agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count(F.col(c)).alias(f"n_{c}") for c in pings.columns]
+    columns = pings.columns
+    totals = pings.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(c)).alias(f"n_{c}") for c in columns])
+    return _start_update_log(
+        totals, sink, checkpoint, "column_completeness", available_now, interval,
+        _totals_schema(columns), _latest_totals(columns), snapshot_every=snapshot_every,
     )
-    return _start_update_log(totals, sink, checkpoint, "column_completeness", available_now, interval)
 
 
 def read_column_completeness(spark: SparkSession, sink: str, columns: list[str] | None = None) -> DataFrame:
     """One row of percentage_<column> texts from the latest totals."""
     cols = columns or PING_COLUMNS
-    schema = "rows bigint, " + ", ".join(f"n_{c} bigint" for c in cols)
-    latest = _updates(spark, sink, schema).agg(
-        F.max("rows").alias("rows"), *[F.max(f"n_{c}").alias(f"n_{c}") for c in cols]
-    )
+    latest = _current(spark, sink, _totals_schema(cols), _latest_totals(cols))
     return latest.select(
         *[
             percent_text(F.try_divide(F.col(f"n_{c}"), F.col("rows")) * F.lit(100.0)).alias(f"percentage_{c}")

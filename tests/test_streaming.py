@@ -52,14 +52,14 @@ def same(a, b):
 
 def test_duplicate_groups(spark, split_pings, tmp_path):
     pings, sink = run_in_two_waves(
-        spark, split_pings, tmp_path, lambda s, o, c: reports.start_duplicate_groups(s, o, c, available_now=True)
+        spark, split_pings, tmp_path, lambda s, o, c: reports.start_duplicate_groups(s, o, c, available_now=True, snapshot_every=2)
     )
     assert same(reports.read_duplicate_groups(spark, sink), duplicates.duplicate_groups(pings))
 
 
 def test_device_daily_events(spark, split_pings, tmp_path):
     pings, sink = run_in_two_waves(
-        spark, split_pings, tmp_path, lambda s, o, c: reports.start_device_daily_events(s, o, c, available_now=True)
+        spark, split_pings, tmp_path, lambda s, o, c: reports.start_device_daily_events(s, o, c, available_now=True, snapshot_every=2)
     )
     assert same(reports.read_device_daily_events(spark, sink), activity.device_daily_events(pings))
 
@@ -73,7 +73,7 @@ def test_daily_active_devices(spark, split_pings, tmp_path):
 
 def test_column_completeness(spark, split_pings, tmp_path):
     pings, sink = run_in_two_waves(
-        spark, split_pings, tmp_path, lambda s, o, c: reports.start_column_completeness(s, o, c, available_now=True)
+        spark, split_pings, tmp_path, lambda s, o, c: reports.start_column_completeness(s, o, c, available_now=True, snapshot_every=2)
     )
     assert same(reports.read_column_completeness(spark, sink), completeness.column_completeness(pings))
 
@@ -84,7 +84,7 @@ def test_accuracy_histogram(spark, split_pings, tmp_path, data_root):
         spark,
         split_pings,
         tmp_path,
-        lambda s, o, c: reports.start_accuracy_histogram(s, bands, o, c, available_now=True),
+        lambda s, o, c: reports.start_accuracy_histogram(s, bands, o, c, available_now=True, snapshot_every=2),
     )
     assert same(reports.read_accuracy_histogram(spark, sink), accuracy.accuracy_histogram(pings, bands))
 
@@ -130,3 +130,19 @@ def test_streaming_csv_ingest_survives_restarts(spark, tmp_path, data_root):
     batch_store = str(tmp_path / "batch")
     ingest_lines(lines, batch_store)
     assert same(read_ingested(spark, store), read_daily(spark, batch_store))
+
+
+def test_reports_read_before_any_batch_are_empty(spark, tmp_path):
+    sink = str(tmp_path / "nothing")
+    assert reports.read_duplicate_groups(spark, sink).count() == 0
+    assert reports.read_device_daily_events(spark, sink).count() == 0
+    row = reports.read_column_completeness(spark, sink).collect()
+    assert len(row) == 1 and all(v is None for v in row[0])
+
+
+def test_snapshots_are_written_and_used(spark, split_pings, tmp_path):
+    pings, sink = run_in_two_waves(
+        spark, split_pings, tmp_path, lambda s, o, c: reports.start_duplicate_groups(s, o, c, available_now=True, snapshot_every=2)
+    )
+    assert os.path.isdir(os.path.join(sink, "snapshot", "at=2"))
+    assert same(reports.read_duplicate_groups(spark, sink), duplicates.duplicate_groups(pings))
