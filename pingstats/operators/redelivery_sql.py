@@ -50,30 +50,3 @@ SELECT day, count(*) AS rows, count(*) FILTER (WHERE status = 'exact') AS exact_
        count(*) FILTER (WHERE status = 'new') AS new_identity
 FROM c GROUP BY day
 """
-
-PARQUET_DAILY_SINK_SQL = (
-    f"SELECT {PING_COLUMN_LIST}, {day_of('up_s')} AS date_partition FROM ({keyed('pings')})"
-)
-
-STORED_DAY_RANGE_READ_SQL = (
-    PARQUET_DAILY_SINK_SQL + f" WHERE {day_of('up_s')} BETWEEN DATE '2026-03-10' AND DATE '2026-03-16'"
-)
-
-DEDUPE_DAILY_PARQUET_SQL = f"""
-SELECT {PING_COLUMN_LIST}, {day_of('up_s')} AS date_partition FROM ({_earliest("pings")})
-"""
-
-REDELIVERY_APPEND_SQL = f"""
-SELECT {PING_COLUMN_LIST}, {day_of('up_s')} AS date_partition FROM ({keyed('pings')})
-UNION ALL
-SELECT {PING_COLUMN_LIST}, {day_of('up_s')} AS date_partition FROM ({keyed('ping_redelivery')})
-"""
-
-DAILY_PARTITION_REPLACE_SQL = f"""
-WITH s AS (SELECT *, {day_of('up_s')} AS date_partition FROM ({keyed('pings')})),
-r AS (SELECT *, {day_of('up_s')} AS date_partition FROM ({keyed('ping_redelivery')}))
-SELECT {PING_COLUMN_LIST}, date_partition FROM s
-WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.date_partition IS NOT DISTINCT FROM s.date_partition)
-UNION ALL
-SELECT {PING_COLUMN_LIST}, date_partition FROM r
-"""

@@ -13,6 +13,7 @@ from pingstats.operators import (
     redelivery_sql,
 )
 from pingstats.plans import jobs
+from pingstats.sources import daily_store_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -57,11 +58,11 @@ CASES = {
     "identity_upsert": redelivery_sql.IDENTITY_UPSERT_SQL,
     "identity_insert_new": redelivery_sql.IDENTITY_INSERT_NEW_SQL,
     "redelivery_overlap": redelivery_sql.REDELIVERY_OVERLAP_SQL,
-    "parquet_daily_sink": redelivery_sql.PARQUET_DAILY_SINK_SQL,
-    "stored_day_range_read": redelivery_sql.STORED_DAY_RANGE_READ_SQL,
-    "dedupe_daily_parquet": redelivery_sql.DEDUPE_DAILY_PARQUET_SQL,
-    "redelivery_append": redelivery_sql.REDELIVERY_APPEND_SQL,
-    "daily_partition_replace": redelivery_sql.DAILY_PARTITION_REPLACE_SQL,
+    "parquet_daily_sink": daily_store_sql.PARQUET_DAILY_SINK_SQL,
+    "stored_day_range_read": daily_store_sql.STORED_DAY_RANGE_READ_SQL,
+    "dedupe_daily_parquet": daily_store_sql.DEDUPE_DAILY_PARQUET_SQL,
+    "redelivery_append": daily_store_sql.REDELIVERY_APPEND_SQL,
+    "daily_partition_replace": daily_store_sql.DAILY_PARTITION_REPLACE_SQL,
 }
 
 
