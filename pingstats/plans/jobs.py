@@ -18,7 +18,7 @@ from pingstats.functions.time import up_day
 from pingstats.operators import accuracy, activity, approx, completeness, duplicates, quality, redelivery
 from pingstats.operators.normalize import normalize_pings as _normalize
 from pingstats.plans import audit, ingest
-from pingstats.schema import NORMALIZED_COLUMNS, PARTITION_COLUMN, PING_COLUMNS
+from pingstats.schema import PARTITION_COLUMN, PING_COLUMNS
 from pingstats.session import new_work_dir
 from pingstats.sources import csv_feed, daily_store
 from pingstats.sources.tables import read_pings, read_table
@@ -390,7 +390,8 @@ def _stored_days_of(spark: SparkSession, store: str, batch: DataFrame, columns:
 
 
 def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
-    """Merge ``batch`` into a store of deduplicated pings; the batch wins per identity.
+    """Merge ``batch`` into a store of deduplicated pings (the 16 ping columns by day);
+    the batch wins per identity.
 
     Only the days the batch covers are read (a semi join on date_partition against
     the batch's few distinct days) and rewritten. Dynamic partition overwrite writes
@@ -400,7 +401,7 @@ def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """
     stored = _stored_days_of(spark, store, batch, PING_COLUMNS)
     merged = redelivery.upsert_by_identity(stored.select(*PING_COLUMNS), batch)
-    daily_store.replace_days(merged, store, PING_COLUMNS + NORMALIZED_COLUMNS)
+    daily_store.replace_days(merged, store)
 
 
 def insert_new_into_store(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
@@ -418,9 +419,9 @@ def insert_new_into_store(spark: SparkSession, store: str, batch: DataFrame) ->
 def identity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store deduplicated pings, merge the re-sent batch by identity (the batch wins); read back."""
     store = posixpath.join(new_work_dir(spark, "identity_upsert"), "store")
-    daily_store.write_daily(duplicates.dedupe_pings(_pings(spark, data_dir)), store, PING_COLUMNS + NORMALIZED_COLUMNS)
+    daily_store.write_daily(duplicates.dedupe_pings(_pings(spark, data_dir)), store)
     upsert_store(spark, store, _redelivery(spark, data_dir))
-    return daily_store.read_daily(spark, store, columns=PING_COLUMNS + NORMALIZED_COLUMNS).drop(PARTITION_COLUMN)
+    return _normalize(daily_store.read_daily(spark, store))
 
 
 def identity_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,16 +88,17 @@ def test_upsert_and_insert_new_reruns_change_nothing(spark, tmp_path, sf001):
 
     store = str(tmp_path / "upsert")
     from pingstats.operators.duplicates import dedupe_pings
+    from pingstats.operators.normalize import normalize_pings
 
-    daily_store.write_daily(dedupe_pings(pings), store, cols)
+    daily_store.write_daily(dedupe_pings(pings), store)
     jobs.upsert_store(spark, store, batch)
-    first = daily_store.read_daily(spark, store, columns=cols)
-    first_rows = first.collect()
+    first_rows = daily_store.read_daily(spark, store).collect()
     jobs.upsert_store(spark, store, batch)
-    second = daily_store.read_daily(spark, store, columns=cols)
+    second = daily_store.read_daily(spark, store)
     assert sorted(map(str, second.collect())) == sorted(map(str, first_rows))
     merged = redelivery.upsert_by_identity(pings, batch)
-    assert second.drop("date_partition").exceptAll(merged).count() == 0
+    got = normalize_pings(second)
+    assert got.exceptAll(merged.select(*cols)).count() == 0 and merged.select(*cols).exceptAll(got).count() == 0
 
     store2 = str(tmp_path / "insert")
     daily_store.write_daily(pings, store2)
