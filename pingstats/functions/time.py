@@ -83,16 +83,29 @@ def seconds_to_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
+def _two_digits(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def seconds_to_text(seconds: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text of a wall-clock second (an epoch second for UTC)."""
+    """'yyyy-MM-dd HH:mm:ss' text of a wall-clock second (an epoch second for UTC).
+
+    Built from the date and the hour, minute and second fields with ``concat`` and
+    ``lpad``, which is cheaper per row than a format string.
+    """
     second_of_day = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
-    return F.when(seconds.isNotNull(), F.format_string(
-        "%s %02d:%02d:%02d",
-        seconds_to_date(seconds).cast("string"),
-        F.floor(second_of_day / 3600),
-        F.floor(F.pmod(second_of_day, F.lit(3600)) / 60),
-        F.pmod(second_of_day, F.lit(60)),
-    ))
+    return F.when(
+        seconds.isNotNull(),
+        F.concat(
+            seconds_to_date(seconds).cast("string"),
+            F.lit(" "),
+            _two_digits(F.floor(second_of_day / 3600)),
+            F.lit(":"),
+            _two_digits(F.floor(F.pmod(second_of_day, F.lit(3600)) / 60)),
+            F.lit(":"),
+            _two_digits(F.pmod(second_of_day, F.lit(60))),
+        ),
+    )
 
 
 def millis_to_timestamp(millis: Column) -> Column:
