@@ -397,3 +397,20 @@ def test_event_counts_sum_to_their_inputs_and_ignore_partitioning(spark, sf001):
     for report in (activity.device_daily_events, duplicates.dedupe_pings, activity.daily_distinct_pings):
         a, b = report(pings), report(shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fast_rounding_equals_decimal_rounding(spark):
+    from pingstats.functions.values import round4
+
+    # Random coordinates, exact .00005 ties on the 0.0001 grid, signs, zeros and specials.
+    uniform = spark.range(200000).select((F.rand(11) * 360 - 180).alias("x"))
+    ties = spark.range(200000).select((F.floor(F.rand(5) * 3600000) / 20000 + F.lit(0.00005) - 90).alias("x"))
+    specials = spark.createDataFrame(
+        [(v,) for v in [0.0, -0.0, -0.00004, 0.00005, -0.00005, 1e12, -1e12, float("inf"), float("nan"), None]], "x double"
+    )
+    large = spark.range(50000).select((F.floor(F.rand(9) * 1e11) / 100000 + F.lit(0.000005)).alias("x"))
+    values = uniform.unionByName(ties).unionByName(specials).unionByName(large)
+    exact, fast = F.round("x", 4), round4(F.col("x"))
+    same = exact.eqNullSafe(fast) | (F.isnan(exact) & F.isnan(fast))
+    assert values.where(~same).count() == 0
+    assert values.where(fast.eqNullSafe(F.lit(-0.0)) & (F.hex(fast) != F.hex(F.lit(0.0)))).count() == 0
