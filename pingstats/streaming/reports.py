@@ -15,6 +15,7 @@ combine the latest committed snapshot with the batches logged after it.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ from pingstats.schema import IDENTITY_COLUMNS, IDENTITY_KEY, NORMALIZED_COLUMNS,
 BATCH = "batch_id"
 
 
+def _unique(name: str) -> str:
+    """A query name unique to this start, so the same report can run twice at once."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def read_ping_stream(
     spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -120,7 +126,7 @@ def _start_update_log(
 ) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
-        .queryName(name)
+        .queryName(_unique(name))
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_log_updates(sink, schema, combine, prepare, snapshot_every))
     )
@@ -136,7 +142,7 @@ def _start_append(
     interval: str,
     partition_by: list[str] | None = None,
 ) -> StreamingQuery:
-    writer = rows.writeStream.outputMode("append").queryName(name).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode("append").queryName(_unique(name)).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return _trigger(writer.format("parquet"), available_now, interval).start(sink)
