@@ -19,7 +19,7 @@ from pingstats.operators.activity import daily_distinct_pings, device_daily_even
 from pingstats.operators.completeness import column_completeness
 from pingstats.operators.duplicates import duplicate_groups
 from pingstats.functions.time import UTC
-from pingstats.plans.ingest import ingest_lines
+from pingstats.plans.ingest import ingest_files, ingest_lines
 from pingstats.schema import PING_COLUMNS
 from pingstats.sources.daily_store import read_daily
 
@@ -43,6 +43,20 @@ def feed_audit(spark: SparkSession, lines: DataFrame, bands: DataFrame, work_dir
     """
     store = posixpath.join(work_dir, "store")
     ingest_lines(lines, store, tz)
+    return audit_store(spark, store, bands, work_dir, tz)
+
+
+def audit_csv_files(
+    spark: SparkSession, paths: str | list[str], bands: DataFrame, work_dir: str, tz: str = UTC
+) -> DataFrame:
+    """The same audit over headerless CSV files on shared storage."""
+    store = posixpath.join(work_dir, "store")
+    ingest_files(spark, paths, store, tz)
+    return audit_store(spark, store, bands, work_dir, tz)
+
+
+def audit_store(spark: SparkSession, store: str, bands: DataFrame, work_dir: str, tz: str = UTC) -> DataFrame:
+    """Build the five standard reports from a stored table into ``<work_dir>/reports``."""
     stored = read_daily(spark, store).select(*PING_COLUMNS)
     reports = standard_reports(bands, tz)
     paths = {name: posixpath.join(work_dir, "reports", name) for name in reports}

@@ -27,9 +27,11 @@ def ingest_lines(lines: DataFrame, store_path: str, tz: str = UTC) -> None:
     write_daily(parse_feed_lines(lines), store_path, tz=tz)
 
 
-def ingest_files(spark: SparkSession, paths: str | list[str], store_path: str, tz: str = UTC) -> None:
-    """Parse headerless feed files once and replace the store at ``store_path`` with their rows."""
-    write_daily(read_csv_files(spark, paths), store_path, tz=tz)
+def ingest_files(
+    spark: SparkSession, paths: str | list[str], store_path: str, tz: str = UTC, skip_header: bool = False
+) -> None:
+    """Parse feed files once and replace the store at ``store_path`` with their rows."""
+    write_daily(read_csv_files(spark, paths, skip_header), store_path, tz=tz)
 
 
 def manifest_data_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:

@@ -222,3 +222,31 @@ def test_header_skipping_parse_matches_brute_force(spark, feed_dir):
             first[r.file_id] = min(first.get(r.file_id, r.line_no), r.line_no)
     kept = [r for r in rows if r.line != "" and r.line_no != first[r.file_id]]
     assert spark_rows(csv_feed.parse_feed_lines_skip_header(lines)) == brute_force_rows(kept)
+
+
+def test_files_read_like_lines_with_and_without_headers(spark, tmp_path, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "feed_lines.parquet"))
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for file_id in sorted(r.file_id for r in lines.select("file_id").distinct().collect()):
+        text = "\n".join(r.line for r in lines.where(F.col("file_id") == file_id).orderBy("line_no").collect())
+        (folder / f"f{file_id}.csv").write_text(text + "\n", encoding="utf-8")
+    plain = csv_feed.read_csv_files(spark, str(folder))
+    assert spark_rows(plain) == spark_rows(csv_feed.parse_feed_lines(lines))
+    skipped = csv_feed.read_csv_files(spark, str(folder), skip_header=True)
+    assert spark_rows(skipped) == spark_rows(csv_feed.parse_feed_lines_skip_header(lines))
+
+
+def test_audit_over_files_equals_audit_over_lines(spark, tmp_path, sf001):
+    from pingstats.plans import audit
+
+    lines = spark.read.parquet(os.path.join(sf001, "feed_lines.parquet"))
+    bands = spark.read.parquet(os.path.join(sf001, "accuracy_bands.parquet"))
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for file_id in sorted(r.file_id for r in lines.select("file_id").distinct().collect()):
+        text = "\n".join(r.line for r in lines.where(F.col("file_id") == file_id).orderBy("line_no").collect())
+        (folder / f"f{file_id}.csv").write_text(text + "\n", encoding="utf-8")
+    from_files = audit.audit_csv_files(spark, str(folder), bands, str(tmp_path / "a"))
+    from_lines = audit.feed_audit(spark, lines, bands, str(tmp_path / "b"))
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
