@@ -22,6 +22,7 @@ from pingstats.functions.time import (
     UTC,
     cut_day,
     millis_to_timestamp,
+    seconds_to_date,
     up_day,
     up_seconds,
     valid_millis,
@@ -64,6 +65,18 @@ def daily_active_devices(df: DataFrame, tz: str = UTC) -> DataFrame:
     )
 
 
+def hourly_active_devices(df: DataFrame, tz: str = UTC) -> DataFrame:
+    """Per up day and hour of the day (0-23), distinct non-null device ids.
+
+    Rows without a valid time form one group with a null day and hour.
+    """
+    secs = up_seconds("timestamp", tz)
+    hour = F.floor(F.pmod(secs, F.lit(86_400)) / 3600).cast("int")
+    return df.groupBy(seconds_to_date(secs).alias("day"), hour.alias("hour")).agg(
+        F.count_distinct("device_id").alias("active_devices")
+    )
+
+
 def daily_active_devices_by_country(df: DataFrame) -> DataFrame:
     """Per up day and cleaned country code, distinct non-null device ids."""
     return df.groupBy(

@@ -132,3 +132,10 @@ WHERE up IS NOT NULL AND day IS NOT NULL AND up <> day GROUP BY day
 DEVICE_LOOKUP_SQL = """
 SELECT * FROM pings WHERE device_id = '00000000-0000-0000-0000-000000000000'
 """
+
+HOURLY_ACTIVE_DEVICES_SQL = f"""
+WITH k AS ({_K})
+SELECT {day_of('up_s')} AS day, CAST(floor((up_s % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS hour,
+       count(DISTINCT device_id) AS active_devices
+FROM k GROUP BY 1, 2
+"""

@@ -118,6 +118,11 @@ def device_daily_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.device_daily_events_raw(_pings(spark, data_dir))
 
 
+def hourly_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices per day and hour of the day."""
+    return activity.hourly_active_devices(_pings(spark, data_dir))
+
+
 def daily_active_devices_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices per day and cleaned country code."""
     return activity.daily_active_devices_by_country(_pings(spark, data_dir))

@@ -414,3 +414,16 @@ def test_fast_rounding_equals_decimal_rounding(spark):
     same = exact.eqNullSafe(fast) | (F.isnan(exact) & F.isnan(fast))
     assert values.where(~same).count() == 0
     assert values.where(fast.eqNullSafe(F.lit(-0.0)) & (F.hex(fast) != F.hex(F.lit(0.0)))).count() == 0
+
+
+def test_hourly_devices_use_the_rounded_up_second(pings_of):
+    df = pings_of(
+        [
+            dict(device_id="a", timestamp=M - 500),
+            dict(device_id="b", timestamp=M + 5 * 3_600_000 - 1),
+            dict(device_id="b", timestamp=M + 5 * 3_600_000 + 1),
+            dict(device_id=None, timestamp=None),
+        ]
+    )
+    got = as_set(activity.hourly_active_devices(df), "day", "hour", "active_devices")
+    assert got == {(D10, 0, 1), (D10, 5, 1), (None, None, 0)}

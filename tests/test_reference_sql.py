@@ -31,6 +31,7 @@ CASES = {
     "device_daily_events": activity_sql.DEVICE_DAILY_EVENTS_SQL,
     "device_daily_events_raw": activity_sql.DEVICE_DAILY_EVENTS_RAW_SQL,
     "daily_active_devices_by_country": activity_sql.DAILY_ACTIVE_DEVICES_BY_COUNTRY_SQL,
+    "hourly_active_devices": activity_sql.HOURLY_ACTIVE_DEVICES_SQL,
     "device_activity_summary": activity_sql.DEVICE_ACTIVITY_SUMMARY_SQL,
     "top_devices": activity_sql.TOP_DEVICES_SQL,
     "busiest_device_days": activity_sql.BUSIEST_DEVICE_DAYS_SQL,
