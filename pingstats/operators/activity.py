@@ -1,7 +1,9 @@
 """Activity reports: devices and pings per day, per device and per device-day.
 
 Days are UTC dates by default; the core reports (daily counts and per-device
-events) also take a ``tz`` naming the zone whose calendar days to use. Two day rules exist and both are kept on purpose. The *up day* (storage day) rounds
+events) also take a ``tz`` naming the zone whose calendar days to use.
+
+Two day rules exist and both are kept on purpose. The *up day* (storage day) rounds
 the timestamp up to a whole second; the *cut day* (reporting day of the per-device
 event counts) truncates it. A ping at 23:59:59.500 therefore has the next up day but
 this cut day.
