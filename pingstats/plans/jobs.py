@@ -2,9 +2,9 @@
 
 Every report job takes ``(spark, data_dir)`` and returns a DataFrame; two helpers,
 :func:`upsert_store` and :func:`insert_new_into_store`, maintain an existing store
-with a re-sent batch. The inputs are
-``pings``, ``ping_redelivery`` (a later re-sent batch), ``feed_manifest`` and
-``feed_lines`` (the delivered CSV files and their lines) and ``accuracy_bands``.
+with a re-sent batch. The inputs are ``pings``, ``ping_redelivery`` (a later re-sent
+batch), ``feed_manifest`` and ``feed_lines`` (the delivered CSV files and their lines)
+and ``accuracy_bands``.
 Jobs that store tables write them under a fresh folder inside the cluster's shared
 ``spark.checkpoint.dir`` and return what they stored, read back.
 """
