@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingstats.functions.time import is_invalid_time, seconds_to_date
+from pingstats.functions.time import is_invalid_time, seconds_to_date, up_day
 from pingstats.functions.values import trim_space
 from pingstats.operators.normalize import with_identity_key
 from pingstats.schema import IDENTITY_KEY, PING_COLUMNS
@@ -145,3 +145,30 @@ def source_daily_volume(df: DataFrame) -> DataFrame:
         )
         .withColumn("duplicate_rows", F.col("rows") - F.col("distinct_identities"))
     )
+
+
+def source_daily_volume_anomalies(df: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Per known supplier and up day, rows against the median of its daily rows over the
+    seven calendar days before; flagged when above ``factor`` times that median or
+    below it divided by ``factor``. Days without earlier data have a null median and flag.
+
+    Rows are counted per (supplier, day) first, so each supplier's window holds one row
+    per day it delivered, however many pings it sent.
+    """
+    daily = (
+        df.select("source_id", up_day("timestamp").alias("day"))
+        .where(F.col("source_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("source_id", "day")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    before = Window.partitionBy("source_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    # The frame holds at most seven daily counts; their median is read off the sorted list.
+    window_rows = F.sort_array(F.collect_list("rows").over(before))
+    n = F.size(window_rows)
+    middle = F.element_at(window_rows, F.floor((n + 1) / 2).cast("int"))
+    upper = F.element_at(window_rows, F.floor(n / 2 + 1).cast("int"))
+    median = F.when(n == 0, F.lit(None)).when(n % 2 == 1, middle.cast("double")).otherwise((middle + upper) / 2.0)
+    return daily.withColumn("trailing_median", median.cast("double")).withColumn(
+        "anomaly",
+        (F.col("rows") > F.col("trailing_median") * factor) | (F.col("rows") * factor < F.col("trailing_median")),
+    )

@@ -73,3 +73,19 @@ SELECT source_id, day, CAST(sum(n) AS BIGINT) AS rows, count(DISTINCT device_id)
        count(*) AS distinct_identities, CAST(sum(n) AS BIGINT) - count(*) AS duplicate_rows
 FROM i GROUP BY source_id, day
 """
+
+SOURCE_DAILY_VOLUME_ANOMALIES_SQL = f"""
+WITH k AS ({_K}),
+d AS (
+  SELECT source_id, {day_of('up_s')} AS day, count(*) AS rows FROM k
+  WHERE source_id IS NOT NULL AND up_s IS NOT NULL GROUP BY 1, 2
+),
+m AS (
+  SELECT *, CAST(median(rows) OVER (
+    PARTITION BY source_id ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
+  ) AS DOUBLE) AS trailing_median FROM d
+)
+SELECT source_id, day, rows, trailing_median,
+       rows > trailing_median * 3.0 OR rows * 3.0 < trailing_median AS anomaly
+FROM m
+"""

@@ -279,6 +279,11 @@ def source_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_daily_volume(_pings(spark, data_dir))
 
 
+def source_daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and day, rows against the trailing seven-day median, with an anomaly flag."""
+    return quality.source_daily_volume_anomalies(_pings(spark, data_dir))
+
+
 def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every ping; store valid rows by day and failing rows with their reason; read both back."""
     work = new_work_dir(spark, "ping_quarantine")

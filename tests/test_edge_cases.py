@@ -427,3 +427,14 @@ def test_hourly_devices_use_the_rounded_up_second(pings_of):
     )
     got = as_set(activity.hourly_active_devices(df), "day", "hour", "active_devices")
     assert got == {(D10, 0, 1), (D10, 5, 1), (None, None, 0)}
+
+
+def test_volume_anomalies_against_the_days_before(pings_of):
+    day = 86_400_000
+    counts = {0: 10, 1: 20, 2: 100, 10: 5}
+    rows = [dict(source_id="s", timestamp=M + k * day + i) for k, n in counts.items() for i in range(n)]
+    got = {
+        (r.day - D10).days: (r.rows, r.trailing_median, r.anomaly)
+        for r in quality.source_daily_volume_anomalies(pings_of(rows)).collect()
+    }
+    assert got == {0: (10, None, None), 1: (20, 10.0, False), 2: (100, 15.0, True), 10: (5, None, None)}

@@ -56,6 +56,7 @@ CASES = {
     "ping_quarantine": quality_sql.PING_QUARANTINE_SQL,
     "position_quality_by_source": quality_sql.POSITION_QUALITY_BY_SOURCE_SQL,
     "source_daily_volume": quality_sql.SOURCE_DAILY_VOLUME_SQL,
+    "source_daily_volume_anomalies": quality_sql.SOURCE_DAILY_VOLUME_ANOMALIES_SQL,
     "identity_upsert": redelivery_sql.IDENTITY_UPSERT_SQL,
     "identity_insert_new": redelivery_sql.IDENTITY_INSERT_NEW_SQL,
     "redelivery_overlap": redelivery_sql.REDELIVERY_OVERLAP_SQL,
