@@ -27,7 +27,7 @@ SAMPLE_TOXIC = 4000
 SAMPLE_UNLABELLED = 12000
 #: Words and stems fall into so many bins; the most telling ones are kept.
 BINS = 1 << 20
-FEATURES = 1024
+FEATURES = 320
 STEM_BYTES = (4, 5)
 
 
@@ -67,7 +67,7 @@ def _bin_counts(sample: DataFrame) -> DataFrame:
     return rows.groupBy("bin").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
 
 
-def _train(x: np.ndarray, toxic: np.ndarray, prior: float, epochs: int = 30) -> tuple[np.ndarray, float]:
+def _train(x: np.ndarray, toxic: np.ndarray, prior: float, epochs: int = 40) -> tuple[np.ndarray, float]:
     """Adam on the non-negative risk with the logistic loss; one toxic and one unlabelled batch a step."""
     rng = np.random.default_rng(5)
     w = np.zeros(x.shape[1] + 1)
@@ -87,7 +87,7 @@ def _train(x: np.ndarray, toxic: np.ndarray, prior: float, epochs: int = 30) ->
                 slope = slope - prior * (p * sigmoid(-fp)[:, None]).mean(0)
             else:  # the estimate of the negative risk went below zero: step back
                 slope = -slope
-            slope[:-1] += 1e-4 * w[:-1]
+            slope[:-1] += 1e-3 * w[:-1]
             step += 1
             m = 0.9 * m + 0.1 * slope
             v = 0.999 * v + 0.001 * slope**2
