@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingstats.llm import ngram_join, quality, toxicity
+from pingstats.llm import decontaminate, ngram_join, quality, toxicity
 from pingstats.llm.samples import fold, labelled_sample, sample_ids
 from pingstats.sources.tables import read_table
 
@@ -47,3 +47,10 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Linear:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles, directly or through others."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, whole, cut up or reordered."""
+    return decontaminate.leaked_items(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )

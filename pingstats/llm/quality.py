@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingstats.llm.words import SPACES, hash_words, slices, utf8
+from pingstats.llm.words import SPACES, hash_words, keep_rows, slices, utf8
 
 #: Labelled documents used at most; 16 KB of counts each on the way to the Spark driver.
 SAMPLE_DOCS = 3000
@@ -139,3 +139,14 @@ def score(docs: DataFrame, model: Neighbours, key: str = "doc_id", text: str = "
     schema = T.StructType([T.StructField("key", kind), T.StructField("score", T.DoubleType())])
     found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(scored, schema)
     return found.withColumnRenamed("key", key)
+
+
+def keep_good(docs: DataFrame, model: Neighbours, threshold: float) -> DataFrame:
+    """The documents whose score is at least ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def good(texts: pa.Array) -> np.ndarray:
+        parts = [texts.slice(i, 256) for i in range(0, len(texts), 256)]
+        return np.concatenate([vote(term_counts(p), shared.value) for p in parts]) >= threshold
+
+    return keep_rows(docs, good)

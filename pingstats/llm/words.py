@@ -8,12 +8,13 @@ with the length of a text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SEGMENT_BYTES = 2_000_000
 
@@ -134,3 +135,14 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SEGMENT_BYTES) -> Itera
         hi = max(lo + 1, int(np.searchsorted(size, before + most, "right")))
         yield batch.slice(lo, hi - lo)
         lo = hi
+
+
+def keep_rows(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows whose text ``keep`` accepts, in place: no shuffle, all columns as they are."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                yield part.filter(pa.array(keep(part[text]), pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
