@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingstats.llm import decontaminate, ngram_join, quality, toxicity
+from pingstats.llm import (
+    decontaminate,
+    katz,
+    mixing,
+    ngram_join,
+    page_text,
+    quality,
+    sharding,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from pingstats.llm.samples import fold, labelled_sample, sample_ids
 from pingstats.sources.tables import read_table
 
@@ -54,3 +65,57 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.leaked_items(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
+    return mixing.mix_shares(read_table(spark, data_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes, equal texts together."""
+    found = sharding.shard_documents(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+#: Hand-written verdicts that go before a host's reputation.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's url. A page shows the document whose number ends its path, so that
+    document's labels tell how the page turned out: bad if of low quality or toxic."""
+    pages = read_table(spark, data_dir, "pages")
+    number = F.regexp_extract(url_filter.path(F.col("url")), r"/(\d{1,18})(?:\.\w+)?/?$", 1)
+    shown = pages.select("url", F.when(number != "", number.cast("long")).alias("doc_id")).where("doc_id is not null")
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", bad.alias("bad")).where("bad is not null")
+    return url_filter.judge_urls(pages, shown.join(labels, "doc_id").select("url", "bad"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors of the highest inner product with each vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    found = page_text.main_text(read_table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; one fold in five is not learnt from."""
+    found = katz.score_texts(read_table(spark, data_dir, "documents"), "crc32(coalesce(string(doc_id), '')) % 5 <> 1")
+    return found.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
