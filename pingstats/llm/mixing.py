@@ -30,7 +30,7 @@ BLOCK_WORDS = 128
 SHARDS = 64
 MOST_REPEATS = 3
 #: Documents of one source whose places in its stream one task finds.
-RUN_DOCS = 20_000
+RUN_DOCS = 2_000
 _ROUNDS = 20
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -112,7 +112,8 @@ class Mix:
         begin = F.greatest(F.col("block") * BLOCK_WORDS, "start")
         end = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("start") + F.col("size"))
         pieces = pieces.select("source_no", "block", key, (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
-        self.taken = _slots(spark, draws, blocks, seed).join(pieces, ["source_no", "block"])
+        # Draws grow with the documents, though they come from a short table: never broadcast them.
+        self.taken = _slots(spark, draws, blocks, seed).hint("merge").join(pieces.hint("merge"), ["source_no", "block"])
 
 
 def _placed(docs: DataFrame, key: str) -> DataFrame:
