@@ -25,16 +25,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pingstats.llm.components import components
 from pingstats.llm.words import hash_words, mix, shingles, slices
 from pingstats.session import new_work_dir
 
-#: The class table has 2**TABLE_BITS places of four bits: 32 MB.
-TABLE_BITS = 26
+#: The class table has 2**TABLE_BITS places of four bits: 16 MB.
+TABLE_BITS = 25
 #: Tokens in at least so many texts are indexed in pairs.
 FREQUENT = 8
 _CLASS_FROM = np.array([2, 3, 4, 5, 6, FREQUENT, 12, 16, 32, 64, 128, 512, 2048, 16384, 2**20])
@@ -49,6 +49,16 @@ def _token_sets(part: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles(words.hash[lo:hi], width))
 
 
+def _gaps(ascending: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as differences, byte by byte: the upper bytes are mostly zero and compress well."""
+    return np.diff(ascending, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_gaps(packed: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
     """The class table, two places a byte. Tokens travel as packed 32-bit parts of their hashes."""
     bits = min(12, max(4, int(np.ceil(np.log2(max(2, docs.rdd.getNumPartitions()))))))
@@ -59,11 +69,11 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
             cut = np.searchsorted(tokens >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
             low = (tokens >> np.uint64(32 - bits)).astype(np.uint32)
             full = np.flatnonzero(np.diff(cut))
-            parts = pa.array([low[cut[i] : cut[i + 1]].tobytes() for i in full], pa.binary())
+            parts = pa.array([_gaps(low[cut[i] : cut[i + 1]]) for i in full], pa.binary())
             yield pa.record_batch([pa.array(full.astype(np.int32)), parts], ["range", "tokens"])
 
     def classed(rows: pa.Table) -> pa.Table:
-        low = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows["tokens"]]))
+        low = np.sort(np.concatenate([_from_gaps(x.as_buffer()) for x in rows["tokens"]]))
         first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
         count = np.diff(np.append(first, len(low)))
         kind = np.searchsorted(_CLASS_FROM, count, "right").astype(np.uint8)
@@ -81,7 +91,7 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _in_groups(batches: Iterator[pa.RecordBatch], width: int, most: int = 4_000_000) -> Iterator[list[np.ndarray]]:
+def _in_groups(batches: Iterator[pa.RecordBatch], width: int, most: int = 2_000_000) -> Iterator[list[np.ndarray]]:
     """Non-empty token sets, a few million tokens at a time; copies that follow each other in a task count once."""
     sets, size = [], 0
     for batch in batches:
@@ -102,15 +112,19 @@ def _classes_of(tokens: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[place >> np.uint64(1)] >> ((place & np.uint64(1)) << np.uint64(2)).astype(np.uint8) & 15
 
 
-def index_entries(tokens: np.ndarray, kinds: np.ndarray, percent: int) -> np.ndarray:
-    """What a text is indexed under; ``tokens`` are its distinct tokens, ``kinds`` their classes."""
+def index_entries(tokens: np.ndarray, kinds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a text is indexed under; ``tokens`` are its distinct tokens, ``kinds`` their classes.
+
+    Each entry comes with the number of tokens that must be lost to lose all entries before it. A pair
+    of texts whose sizes allow fewer losses than that shares an earlier entry or is not similar."""
     n = len(tokens)
     losses = n + -percent * n // 100
     order = np.lexsort((tokens, kinds))
     tokens, kinds = tokens[order], kinds[order]
     rare = int(np.searchsorted(kinds, _FREQUENT_CLASS))
     single = tokens[: min(rare, losses + 1)]
-    entries = [single[kinds[: len(single)] > 0]]
+    place = np.flatnonzero(kinds[: len(single)] > 0)
+    entries, losses_before = [single[place]], [place]
     need = losses + 1 - rare
     if need > 0:
         frequent = tokens[rare:]
@@ -118,11 +132,13 @@ def index_entries(tokens: np.ndarray, kinds: np.ndarray, percent: int) -> np.nda
         for level in {n.bit_length() - 1, (n - losses).bit_length() - 1}:
             if level < _SMALL_LEVEL:
                 entries.append(frequent[:need])
+                losses_before.append(rare + np.arange(need))
                 continue
             group = frequent % np.uint64(2**level // 4)
             again = np.ones(len(group), bool)
             again[np.unique(group, return_index=True)[1]] = False
-            size = int(np.searchsorted(np.cumsum(again), need)) + 1
+            gone = np.cumsum(again)
+            size = int(np.searchsorted(gone, need)) + 1
             by_group = np.argsort(group[:size], kind="stable")
             token, group = frequent[:size][by_group], group[by_group]
             for gap in range(1, size):
@@ -130,40 +146,43 @@ def index_entries(tokens: np.ndarray, kinds: np.ndarray, percent: int) -> np.nda
                 if not same.any():
                     break
                 entries.append(mix(token[:-gap][same] * np.uint64(3) + mix(token[gap:][same]) + np.uint64(level)))
-    return np.unique(np.concatenate(entries))
+                losses_before.append(rare + gone[by_group[gap:][same]] - 1)
+    return np.concatenate(entries), np.concatenate(losses_before)
 
 
-def _indexed(docs: DataFrame, key: str, table: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(key, n, set, entries, shared): a text's token count, its set's hash, its index entries, and those
-    of its tokens that other texts may hold. A task gives the last two once for each set."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+def _indexed(docs: DataFrame, key: str, shared: Broadcast, width: int, percent: int) -> DataFrame:
+    """(key, n, set, entries, losses, shared): a text's token count, its set's hash, its index entries, and those
+    of its tokens that other texts may hold. A task gives the last three once for each set."""
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, hashes, entries, common = [], [], [], []
+                sizes, hashes, entries, losses, common = [], [], [], [], []
                 for tokens in _token_sets(part, width):
                     known = int(np.sum(mix(tokens), dtype=np.uint64).astype(np.int64))
                     sizes.append(len(tokens))
                     hashes.append(known if len(tokens) else None)
                     if known in seen or not len(tokens):
                         entries.append(None)
+                        losses.append(None)
                         common.append(None)
                         continue
                     seen.add(known)
                     kinds = _classes_of(tokens, shared.value)
-                    entries.append(index_entries(tokens, kinds, percent).astype(np.int64))
+                    entry, before = index_entries(tokens, kinds, percent)
+                    entries.append(entry.astype(np.int64))
+                    losses.append(before.astype(np.int32))
                     common.append(tokens[kinds > 0].tobytes())
                 yield pa.record_batch(
                     [part["key"], pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
-                     pa.array(entries, pa.list_(pa.int64())), pa.array(common, pa.binary())],
-                    ["key", "n", "set", "entries", "shared"],
+                     pa.array(entries, pa.list_(pa.int64())), pa.array(losses, pa.list_(pa.int32())), pa.array(common, pa.binary())],
+                    ["key", "n", "set", "entries", "losses", "shared"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), "text")
-    return rows.mapInArrow(indexed, f"key {kind}, n long, set long, entries array<long>, shared binary")
+    return rows.mapInArrow(indexed, f"key {kind}, n long, set long, entries array<long>, losses array<int>, shared binary")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,9 +200,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     first = sets.select(F.col("set").alias("a"), F.col("n").alias("na"), F.col("shared").alias("xa"))
     second = sets.select(F.col("set").alias("b"), F.col("n").alias("nb"), F.col("shared").alias("xb"))
-    sized = (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (
-        F.least(F.length("xa"), F.length("xb")) / 8 * (100 + percent) >= (F.col("na") + F.col("nb")) * percent - 1
-    )
+    # The tokens that occur elsewhere too bound what two sets can share.
+    sized = F.least(F.length("xa"), F.length("xb")) / 8 * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
     return pairs.join(first, "a").join(second, "b").where(sized).mapInArrow(verified, "a long, b long")
 
 
@@ -192,27 +210,37 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
     spark = docs.sparkSession
     docs = docs.select(key, "text")
     path = new_work_dir(spark, "near-duplicates")
-    _indexed(docs, key, frequency_classes(docs, width), width, percent).write.parquet(path)
-    texts = spark.read.parquet(path)
-    sets = texts.where("shared is not null").select("set", "n", "shared").dropDuplicates(["set"])
+    table = spark.sparkContext.broadcast(frequency_classes(docs, width))
+    _indexed(docs, key, table, width, percent).write.parquet(f"{path}/texts")
+    table.destroy()
+    texts = spark.read.parquet(f"{path}/texts")
     postings = texts.select("set", F.explode("entries").alias("entry"))
     lists = postings.groupBy("entry").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b < last")
-    stars = postings.join(lists, "entry").where("set <> b").select(F.col("set").alias("a"), "b").distinct()
+    stars = postings.join(lists, "entry").where("set <> b").select(F.col("set").alias("a"), "b").distinct().checkpoint()
+    # From here on only sets that share an index entry matter.
+    met = stars.select(F.col("a").alias("set")).unionByName(stars.select(F.col("b").alias("set"))).distinct()
+    first_seen = texts.where("shared is not null").select("set", "n", "entries", "losses", "shared").join(met, "set", "left_semi")
+    first_seen.dropDuplicates(["set"]).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
     links = _linked(stars, sets, percent).checkpoint()
     part = components(links)
 
     # What is left: texts of one posting list that are in different components.
-    placed = postings.join(part.withColumnRenamed("node", "set"), "set", "left")
-    placed = placed.select("entry", "set", F.coalesce("component", "set").alias("part"))
+    # Two of them share an entry that comes early enough in both for their sizes, or are not similar.
+    entry = F.explode(F.arrays_zip("entries", "losses")).alias("e")
+    placed = sets.select("set", "n", entry).select("set", "n", F.col("e.entries").alias("entry"), F.col("e.losses").alias("losses"))
+    placed = placed.join(part.withColumnRenamed("node", "set"), "set", "left")
+    placed = placed.withColumn("part", F.coalesce("component", "set")).drop("component")
     mixed = placed.groupBy("entry").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.min("set").alias("star"))
-    left = placed.join(mixed.where("lo < hi"), "entry").select("entry", "set", "part", "star").distinct()
-    left = left.join(texts.select("set", "n").distinct(), "set")
-    other = left.select("entry", F.col("set").alias("b"), F.col("part").alias("part_b"), F.col("n").alias("nb"))
-    rest = left.withColumnRenamed("set", "a").join(other, "entry").where(
-        (F.col("a") < F.col("b")) & (F.col("part") != F.col("part_b")) & (F.col("a") != F.col("star"))
-        & (F.least("n", "nb") * 100 >= F.greatest("n", "nb") * percent)
+    left = placed.join(mixed.where("lo < hi"), "entry").drop("lo", "hi")
+    other = left.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set", "n", "losses", "part")))
+    most = (F.col("n") + F.col("n_b")) * percent / (100 + percent) - 1e-6  # tokens that similar sets share at least
+    rest = left.join(other, "entry").where(
+        (F.col("set") < F.col("set_b")) & (F.col("part") != F.col("part_b")) & (F.col("set") != F.col("star"))
+        & (F.col("losses") <= F.col("n") - most) & (F.col("losses_b") <= F.col("n_b") - most)
     )
-    links = links.unionByName(_linked(rest.select("a", "b").distinct(), sets, percent))
+    more = _linked(rest.select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
+    links = part.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
     part = components(links)
 
     firsts = texts.where("set is not null").groupBy("set").agg(F.min("key").alias("first"))
