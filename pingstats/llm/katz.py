@@ -149,7 +149,7 @@ def _requests(blocks: DataFrame, parts: int, end: int) -> DataFrame:
                     full = np.flatnonzero(np.diff(cut))
                     cuts = [order[cut[p] : cut[p + 1]] for p in full]
                     yield pa.record_batch(
-                        [pa.array([kind] * len(full)), pa.array(full.astype(np.int32)), pa.array([row["block"]] * len(full)),
+                        [pa.array([kind] * len(full), pa.string()), pa.array(full.astype(np.int32)), pa.array([row["block"]] * len(full), pa.string()),
                          pa.array([keys[c].tobytes() for c in cuts], pa.binary()), pa.array([count[c].tobytes() for c in cuts], pa.binary())],
                         ["kind", "part", "block", "keys", "counts"],
                     )
