@@ -13,7 +13,7 @@ UP_SECONDS = (
     'THEN CAST(ceil("timestamp" / 1000) AS BIGINT) END'
 )
 CUT_SECONDS = (
-    'CASE WHEN trunc("timestamp" / 1000) BETWEEN -62135596800 AND 253402300799 '
+    'CASE WHEN "timestamp" >= -62135596800000 AND trunc("timestamp" / 1000) BETWEEN -62135596800 AND 253402300799 '
     'THEN CAST(trunc("timestamp" / 1000) AS BIGINT) END'
 )
 # The raw millisecond value when it lies within years 1-9999.

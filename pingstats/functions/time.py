@@ -63,7 +63,8 @@ def cut_seconds(ts: Column | str = "timestamp", tz: str = UTC) -> Column:
     """Wall-clock second (in ``tz``) of the instant truncated toward zero; null outside years 1-9999."""
     millis = _col(ts)
     truncated = F.when(millis >= 0, F.floor(millis / F.lit(1000))).otherwise(F.ceil(millis / F.lit(1000)))
-    return wall_seconds(_in_range(truncated), tz)
+    # The last second before year 1 would truncate into it, so the instant itself is tested too.
+    return wall_seconds(_in_range(F.when(millis >= MIN_MILLIS, truncated)), tz)
 
 
 def valid_millis(ts: Column | str = "timestamp") -> Column:

@@ -390,23 +390,23 @@ def redelivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.redelivery_overlap(_pings(spark, data_dir), _redelivery(spark, data_dir))
 
 
-def _batch_days(batch: DataFrame) -> DataFrame:
-    return batch.select(up_day("timestamp").alias("__day")).distinct()
-
-
 def _stored_days_of(spark: SparkSession, store: str, batch: DataFrame, columns: list[str]) -> DataFrame:
-    """Stored rows of the days the batch covers, the null day included (null-safe semi join)."""
-    stored = daily_store.read_daily(spark, store, columns=columns)
-    days = _batch_days(batch)
-    return stored.join(days, stored[PARTITION_COLUMN].eqNullSafe(days["__day"]), "left_semi")
+    """Stored rows of the days the batch covers, the null day included.
+
+    The batch's days, at most one row per calendar day, are fetched first: as values in the
+    filter they keep Spark from opening the folders of other days.
+    """
+    days = [row["day"] for row in batch.select(up_day("timestamp").alias("day")).distinct().collect()]
+    day = F.col(PARTITION_COLUMN)
+    covered = day.isin([d for d in days if d is not None])
+    return daily_store.read_daily(spark, store, columns=columns).where(covered | day.isNull() if None in days else covered)
 
 
 def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge ``batch`` into a store of deduplicated pings (the 16 ping columns by day);
     the batch wins per identity.
 
-    Only the days the batch covers are read (a semi join on date_partition against
-    the batch's few distinct days) and rewritten. Dynamic partition overwrite writes
+    Only the days the batch covers are read and rewritten. Dynamic partition overwrite writes
     the new day folders to a staging area and swaps them in only when the job commits,
     after every task has finished reading the old ones, so the days can be read and
     replaced in one pass; a rerun with the same batch gives the same table.

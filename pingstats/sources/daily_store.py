@@ -18,9 +18,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pingstats.functions.time import UTC, up_day
-from pingstats.schema import PARTITION_COLUMN, PING_COLUMNS
+from pingstats.schema import PARTITION_COLUMN, PING_COLUMNS, PING_SCHEMA
+
+
+# Declared, not inferred: a store may hold no rows, or only rows without a day.
+_STORED_SCHEMA = T.StructType(
+    [
+        *PING_SCHEMA.fields,
+        T.StructField("datetime", T.StringType()),
+        T.StructField("round_latitude", T.DoubleType()),
+        T.StructField("round_longitude", T.DoubleType()),
+        T.StructField(PARTITION_COLUMN, T.DateType()),
+    ]
+)
 
 
 def with_partition_day(df: DataFrame, tz: str = UTC) -> DataFrame:
@@ -93,7 +106,7 @@ def read_daily(
     """
     if not is_complete(spark, path):
         raise FileNotFoundError(f"{path} holds no committed table")
-    df = spark.read.parquet(path)
+    df = spark.read.schema(_STORED_SCHEMA).parquet(path)
     if start is not None:
         df = df.where(F.col(PARTITION_COLUMN) >= F.lit(start).cast("date"))
     if end is not None:

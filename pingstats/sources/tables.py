@@ -20,3 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_pings(spark: SparkSession, data_dir: str, name: str = "pings") -> DataFrame:
     """A ping table with the 16 columns in feed order and declared types."""
     return conform(read_table(spark, data_dir, name))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any storage that Spark reads is a folder, not a file."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())

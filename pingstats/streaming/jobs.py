@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from pingstats.session import new_work_dir
-from pingstats.sources.tables import read_table
+from pingstats.sources.tables import is_folder, read_table, table_path
 from pingstats.streaming import reports
 
 
@@ -24,6 +24,10 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table as a stream, whether it is one file or a folder of part files."""
+    path = table_path(data_dir, "pings")
+    if is_folder(spark, path):
+        return reports.read_ping_stream(spark, path)
     return reports.read_ping_stream(spark, data_dir, file_glob="pings.parquet")
 
 
