@@ -240,8 +240,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
         & (F.col("losses") <= F.col("n") - most) & (F.col("losses_b") <= F.col("n_b") - most)
     )
     more = _linked(rest.select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
-    links = part.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
-    part = components(links)
+    more = more.checkpoint()
+    if not more.isEmpty():
+        part = components(part.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     firsts = texts.where("set is not null").groupBy("set").agg(F.min("key").alias("first"))
     firsts = firsts.join(part.withColumnRenamed("node", "set"), "set", "left")

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pingstats.llm.words import SPACES, hash_words, keep_rows, slices, utf8
 
 #: Labelled documents used at most; 16 KB of counts each on the way to the Spark driver.
-SAMPLE_DOCS = 3000
+SAMPLE_DOCS = 2000
 DIMENSIONS = 32
 NEIGHBOURS = 15
 
