@@ -12,8 +12,9 @@ is at least ``percent`` of their union. The join is a prefix filter that adapts
    are counted but need no entry, rare ones are indexed alone, frequent ones in pairs within
    token groups, which takes a longer prefix and gives far smaller posting lists.
 3. Verify candidates exactly. First each text is compared with one text of each posting list,
-   so a list of copies costs as many comparisons as it has texts. Only texts that are then
-   still in different components are compared pair by pair.
+   so a list of copies costs as many comparisons as it has texts. Texts that are then still in
+   different components meet a few other texts of their lists, and only those that this leaves
+   apart are compared pair by pair.
 
 Equal sets are joined once. A text with fewer words than an n-gram is one token; null and empty
 texts have none and link with nothing. Rows with a null key get no component id of their own.
@@ -41,6 +42,9 @@ _CLASS_FROM = np.array([2, 3, 4, 5, 6, FREQUENT, 12, 16, 32, 64, 128, 512, 2048,
 _FREQUENT_CLASS = 1 + int(np.searchsorted(_CLASS_FROM, FREQUENT))
 #: Texts with fewer tokens index single tokens only.
 _SMALL_LEVEL = 4
+#: Posting lists compare their texts with so many different ones, so many times, before all pairs that are left.
+STARS = 64
+STAR_ROUNDS = 2
 
 
 def _token_sets(part: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -198,11 +202,35 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             total = rows["na"].to_numpy() + rows["nb"].to_numpy() - both
             yield rows.select(["a", "b"]).filter(pa.array(100 * both >= percent * total))
 
-    first = sets.select(F.col("set").alias("a"), F.col("n").alias("na"), F.col("shared").alias("xa"))
-    second = sets.select(F.col("set").alias("b"), F.col("n").alias("nb"), F.col("shared").alias("xb"))
-    # The tokens that occur elsewhere too bound what two sets can share.
-    sized = F.least(F.length("xa"), F.length("xb")) / 8 * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
-    return pairs.join(first, "a").join(second, "b").where(sized).mapInArrow(verified, "a long, b long")
+    # The tokens that occur elsewhere too bound what two sets can share. Numbers decide first; token sets are then
+    # sent only for the pairs that are left.
+    size = sets.select("set", "n", F.length("shared").alias("common"))
+    for side in ("a", "b"):
+        pairs = pairs.join(size.toDF(side, f"n{side}", f"common{side}"), side)
+    pairs = pairs.where(F.least("commona", "commonb") / 8 * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)
+    pairs = pairs.drop("commona", "commonb")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shared").alias(f"x{side}")), side)
+    return pairs.mapInArrow(verified, "a long, b long")
+
+
+def _mixed(sets: DataFrame, part: DataFrame, seed: int) -> DataFrame:
+    """(entry, set, n, losses, part, star): the posting lists whose texts are in different components.
+
+    A list's star is one of its texts; which one depends on the seed and, in ``STARS`` ways, on the entry."""
+    entry = F.explode(F.arrays_zip("entries", "losses")).alias("e")
+    placed = sets.select("set", "n", entry).select("set", "n", F.col("e.entries").alias("entry"), F.col("e.losses").alias("losses"))
+    placed = placed.join(part.withColumnRenamed("node", "set"), "set", "left")
+    placed = placed.withColumn("part", F.coalesce("component", "set")).drop("component")
+    mask = F.xxhash64(F.pmod("entry", F.lit(STARS)), F.lit(seed))
+    star = F.min(F.col("set").bitwiseXOR(mask))
+    lists = placed.groupBy("entry").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), star.alias("star")).where("lo < hi")
+    return placed.join(lists.select("entry", F.col("star").bitwiseXOR(mask).alias("star")), "entry")
+
+
+def _joined(part: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (node, component) after more links."""
+    return components(part.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
@@ -225,24 +253,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
     links = _linked(stars, sets, percent).checkpoint()
     part = components(links)
 
-    # What is left: texts of one posting list that are in different components.
-    # Two of them share an entry that comes early enough in both for their sizes, or are not similar.
-    entry = F.explode(F.arrays_zip("entries", "losses")).alias("e")
-    placed = sets.select("set", "n", entry).select("set", "n", F.col("e.entries").alias("entry"), F.col("e.losses").alias("losses"))
-    placed = placed.join(part.withColumnRenamed("node", "set"), "set", "left")
-    placed = placed.withColumn("part", F.coalesce("component", "set")).drop("component")
-    mixed = placed.groupBy("entry").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.min("set").alias("star"))
-    left = placed.join(mixed.where("lo < hi"), "entry").drop("lo", "hi")
+    # Texts of one list that are still apart meet other stars, for as long as that joins many of them.
+    for seed in range(STAR_ROUNDS):
+        met = _mixed(sets, part, seed).where("set <> star").select(F.col("set").alias("a"), F.col("star").alias("b"), "part").distinct()
+        met = met.join(part.select(F.col("node").alias("b"), "component"), "b", "left")
+        more = _linked(met.where(F.col("part") != F.coalesce("component", "b")).select("a", "b"), sets, percent).checkpoint()
+        if more.isEmpty():
+            break
+        part = _joined(part, more)
+
+    # What is left is compared pair by pair.
+    # Two texts share an entry that comes early enough in both for their sizes, or are not similar.
+    left = _mixed(sets, part, STAR_ROUNDS).drop("star")
     other = left.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set", "n", "losses", "part")))
     most = (F.col("n") + F.col("n_b")) * percent / (100 + percent) - 1e-6  # tokens that similar sets share at least
     rest = left.join(other, "entry").where(
-        (F.col("set") < F.col("set_b")) & (F.col("part") != F.col("part_b")) & (F.col("set") != F.col("star"))
+        (F.col("set") < F.col("set_b")) & (F.col("part") != F.col("part_b"))
         & (F.col("losses") <= F.col("n") - most) & (F.col("losses_b") <= F.col("n_b") - most)
     )
     more = _linked(rest.select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
     more = more.checkpoint()
     if not more.isEmpty():
-        part = components(part.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+        part = _joined(part, more)
 
     firsts = texts.where("set is not null").groupBy("set").agg(F.min("key").alias("first"))
     firsts = firsts.join(part.withColumnRenamed("node", "set"), "set", "left")
