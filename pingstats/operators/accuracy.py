@@ -9,15 +9,13 @@ no band. Grouping treats 0.0 and -0.0 as one value.
 
 Plan shape: the pings are first aggregated to one row per distinct accuracy value
 (hash aggregate, combined map-side), which is small next to the pings. Only those
-value rows meet the band table: through a broadcast nested-loop join when the band
-table is checked to be small, otherwise through an equi-join on value bins
-(:func:`band_join`). The total row count N comes from the same value aggregate
+value rows meet the band table, in an equi-join on value bins (:func:`band_join`). The total row count N comes from the same value aggregate
 through a scalar subquery, so the input is scanned once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingstats.functions.time import up_day
@@ -25,8 +23,8 @@ from pingstats.operators.ordered import double_bucket, running_total
 
 VALUE = "horizontal_accuracy"
 
-# Largest band table that is broadcast to every task.
-MAX_BANDS = 10_000
+# The bin of the open band.
+OPEN_BIN = -1
 
 # The standard accuracy bands, in metres: (label, low bound, high bound); the last is
 # open above its low bound.
@@ -46,20 +44,6 @@ def standard_bands(spark) -> DataFrame:
     return spark.createDataFrame(STANDARD_BANDS, "ha_range string, low_bound int, high_bound int")
 
 
-def _missing_bound() -> Column:
-    return F.col("low_bound").isNull() | F.col("ha_range").isNull()
-
-
-def _inspect(bands: DataFrame) -> int:
-    """Rows of the band table, counted up to MAX_BANDS + 1, in one small job that also
-    rejects a band without a label or low bound among them."""
-    seen = bands.limit(MAX_BANDS + 1).agg(F.count(F.lit(1)).alias("n"), F.count_if(_missing_bound()).alias("bad"))
-    row = seen.first()
-    if row.bad:
-        raise ValueError("every accuracy band needs a label and a low bound")
-    return row.n
-
-
 def _band_columns(bands: DataFrame) -> DataFrame:
     return bands.select(
         F.col("ha_range").alias("ha_range_name"),
@@ -73,95 +57,62 @@ def in_band(value: Column, low: Column, high: Column) -> Column:
     return F.when(high.isNull(), value > low).otherwise((value >= low) & (value <= high))
 
 
-def _overlap(extra: Column | None = None) -> Column:
-    """Two bands aliased x and y, of different names, share at least one value."""
-    cond = (
-        (F.col("x.ha_range_name") < F.col("y.ha_range_name"))
-        & (F.col("x.low") <= F.coalesce(F.col("y.high"), F.lit(float("inf"))))
-        & (F.col("y.low") <= F.coalesce(F.col("x.high"), F.lit(float("inf"))))
-    )
-    return cond if extra is None else cond & extra
-
+def _binned_bands(bands: DataFrame) -> tuple[DataFrame, Column]:
+    """The bands by bin (``__at``), and the bin of an accuracy value.
 
-def checked_bands(bands: DataFrame, rows: int | None = None) -> DataFrame:
-    """The band table, checked to be small (at most MAX_BANDS rows) and free of overlaps,
-    marked for broadcast. Raises ValueError otherwise. Both checks are small actions on
-    the band table alone; ``rows``, when the caller has counted already, skips one."""
+    Closed bands are spread over bins of equal width, four times as many as there are
+    bands, so there are at most about six rows per band; the open band has a bin of its
+    own. Raises ValueError for a band without a label or low bound, and for two bands,
+    of whatever labels, that share a value. An open band does not hold its low bound,
+    so it may start at a closed band's upper bound.
+    """
     b = _band_columns(bands)
-    if rows is None:
-        rows = _inspect(bands)
-    if rows > MAX_BANDS:
-        raise ValueError(f"band table has more than {MAX_BANDS} rows; use band_join")
-    if b.alias("x").join(F.broadcast(b.alias("y")), _overlap()).limit(1).count() > 0:
+    is_open = F.col("high").isNull()
+    is_closed = F.col("low") <= F.col("high")
+    seen = b.agg(
+        F.count_if(F.col("low").isNull() | F.col("ha_range_name").isNull()).alias("bad"),
+        F.count_if(is_open).alias("n_open"),
+        F.min(F.when(is_open, F.col("low"))).alias("above"),
+        F.count_if(is_closed).alias("n_closed"),
+        F.min(F.when(is_closed, F.col("low"))).alias("lo"),
+        F.max(F.when(is_closed, F.col("high"))).alias("hi"),
+        F.sum(F.when(is_closed, F.col("high") - F.col("low"))).alias("covered"),
+    ).first()
+    if seen.bad:
+        raise ValueError("every accuracy band needs a label and a low bound")
+    span = seen.hi - seen.lo if seen.n_closed else 0.0
+    beyond = seen.n_open == 1 and seen.n_closed > 0 and seen.hi > seen.above
+    if seen.n_open > 1 or beyond or (seen.n_closed and seen.covered > span * (1 + 1e-9)):
         raise ValueError("accuracy bands overlap")
-    return F.broadcast(b)
 
+    lo, width = seen.lo or 0.0, span / (4 * max(1, seen.n_closed)) or 1.0
 
-def _binned_bands(bands: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """Closed bands exploded over fixed-width bins, the open band, and the bin width.
+    def bin_of(value: Column) -> Column:
+        return F.floor((value - F.lit(lo)) / F.lit(width))
 
-    The width is the closed bands' span divided by four times their number, so the
-    exploded table has at most about six rows per band. Non-overlapping bands have at
-    most one open band; the check for overlaps joins bands that share a bin.
-    """
-    if bands.where(_missing_bound()).limit(1).count() > 0:
-        raise ValueError("every accuracy band needs a label and a low bound")
-    b = _band_columns(bands)
-    closed, opened = b.where(F.col("high").isNotNull()), b.where(F.col("high").isNull())
-    if opened.limit(2).count() > 1:
-        raise ValueError("accuracy bands overlap: more than one open band")
-    stats = closed.agg(F.min("low").alias("lo"), F.max("high").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    span = (stats.hi - stats.lo) if stats.n else 0.0
-    width = span / (4 * stats.n) if stats.n and span > 0 else 1.0
-    binned = closed.withColumn(
-        "__bin", F.explode(F.sequence(F.floor(F.col("low") / width), F.floor(F.col("high") / width)))
-    )
-    x, y = binned.alias("x"), binned.alias("y")
-    if x.join(y, _overlap(F.col("x.__bin") == F.col("y.__bin"))).limit(1).count() > 0:
-        raise ValueError("accuracy bands overlap")
-    wide = opened.alias("x").join(closed.alias("y"), _overlap())
-    if wide.limit(1).count() > 0:
+    open_bin = F.lit(OPEN_BIN).cast("bigint")
+    bins = F.when(is_open, F.array(open_bin)).when(is_closed, F.sequence(bin_of(F.col("low")), bin_of(F.col("high"))))
+    binned = b.withColumn("__at", F.explode(bins))
+    before = F.lag("high").over(Window.partitionBy("__at").orderBy("low", "high"))
+    if not binned.withColumn("__before", before).where(F.col("__before") >= F.col("low")).isEmpty():
         raise ValueError("accuracy bands overlap")
-    return binned, opened, width
+    place = F.when(F.col(VALUE) > F.lit(seen.above).cast("double"), open_bin)
+    place = place.when(F.col(VALUE).between(F.lit(seen.lo).cast("double"), F.lit(seen.hi).cast("double")), bin_of(F.col(VALUE)))
+    return binned, place
 
 
 def band_join(values: DataFrame, bands: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Rows of ``values`` (distinct rows holding horizontal_accuracy) with their band.
 
     ``how`` is "inner" (banded rows only), "left" (every row, ha_range_name null when
-    in no band) or "left_anti" (rows in no band). A band table of at most MAX_BANDS
-    rows is broadcast and tested against every row. A larger one is matched by an
-    equi-join on a value bin plus the exact range test, with the single open band
-    (one row) broadcast; adaptive execution then splits any oversized bin.
+    in no band) or "left_anti" (rows in no band). Values and bands meet in an equi-join
+    on a value bin plus the exact range test, whatever the band table's size; Spark
+    broadcasts the bands when they are small.
     """
-    if bands is None:
-        bands = standard_bands(values.sparkSession)
-    rows = _inspect(bands)
-    if rows <= MAX_BANDS:
-        b = checked_bands(bands, rows)
-        return values.join(b, in_band(F.col(VALUE), F.col("low"), F.col("high")), how)
-    binned, opened, width = _binned_bands(bands)
-    keys = values.columns
-    v = F.col(VALUE)
-    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    with_bin = values.withColumn("__bin", F.when(finite, F.floor(v / width)))
-    in_closed = with_bin.join(binned, ["__bin"]).where(in_band(v, F.col("low"), F.col("high")))
-    in_open = values.join(F.broadcast(opened), v > F.col("low"))
-    matched = in_closed.select(*keys, "ha_range_name", "low", "high").unionByName(
-        in_open.select(*keys, "ha_range_name", "low", "high")
-    )
-    if how == "inner":
-        return matched
-    same = None
-    for k in keys:
-        term = values[k].eqNullSafe(matched[k])
-        same = term if same is None else same & term
-    unmatched = values.join(matched, same, "left_anti")
-    if how == "left_anti":
-        return unmatched
-    nulls = [F.lit(None).cast("string").alias("ha_range_name"), F.lit(None).cast("double").alias("low"),
-             F.lit(None).cast("double").alias("high")]
-    return matched.unionByName(unmatched.select(*keys, *nulls))
+    binned, place = _binned_bands(bands if bands is not None else standard_bands(values.sparkSession))
+    same_bin = F.col("__bin") == F.col("__at")
+    inside = in_band(F.col(VALUE), F.col("low"), F.col("high"))
+    return values.withColumn("__bin", place).join(binned, same_bin & inside, how).drop("__bin", "__at")
 
 
 def value_counts(df: DataFrame, value: str = VALUE) -> DataFrame:
@@ -234,7 +185,7 @@ def accuracy_band_totals(df: DataFrame, bands: DataFrame | None = None) -> DataF
         .groupBy(F.col("ha_range_name").alias("band"))
         .agg(F.sum("total_events_ha").alias("events"))
     )
-    names = _band_columns(bands if bands is not None else standard_bands(df.sparkSession)).select("ha_range_name").unionByName(
+    names = _band_columns(bands if bands is not None else standard_bands(df.sparkSession)).select("ha_range_name").distinct().unionByName(
         values.sparkSession.range(1).select(F.lit(None).cast("string").alias("ha_range_name"))
     )
     events = F.coalesce(F.col("events"), F.lit(0)).cast("bigint")

@@ -69,14 +69,21 @@ def duplicate_rate_by_source(df: DataFrame) -> DataFrame:
 def cross_source_duplicates(df: DataFrame) -> DataFrame:
     """Per unordered pair of suppliers, the identities both delivered.
 
-    Identities are first reduced to their sorted set of suppliers; identical sets are
+    Few identities have two suppliers. They are found first, by the least and greatest hash
+    of the supplier, which aggregates without sorting; only their rows go on.
+    These identities are then reduced to their sorted set of suppliers; identical sets are
     then counted together, and only each distinct set is expanded into its supplier
     pairs. The expansion therefore grows with the number of distinct supplier sets,
     not with the number of identities or rows.
     """
+    rows = with_identity_key(df).where(F.col("source_id").isNotNull()).select(*IDENTITY_KEY, "source_id")
+    supplier = F.xxhash64("source_id")
+    several = rows.groupBy(*IDENTITY_KEY).agg(F.min(supplier).alias("lo"), F.max(supplier).alias("hi")).where("lo < hi")
+    # A hash of the identity is enough here: a chance match only lets rows of one supplier through.
+    identity = F.xxhash64(*IDENTITY_KEY).alias("identity")
     sets = (
-        with_identity_key(df)
-        .where(F.col("source_id").isNotNull())
+        rows.select("*", identity)
+        .join(several.select(identity), "identity", "left_semi")
         .groupBy(*IDENTITY_KEY)
         .agg(F.sort_array(F.collect_set("source_id")).alias("sources"))
         .where(F.size("sources") >= 2)

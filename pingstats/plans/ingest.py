@@ -9,11 +9,13 @@ and rerunning the job replaces whatever the stopped run wrote.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingstats.functions.time import UTC, millis_to_timestamp, valid_millis
+from pingstats.session import new_work_dir
 from pingstats.sources.csv_feed import parse_feed_lines, parse_lines, read_csv_files
 from pingstats.sources.daily_store import write_daily
 
@@ -57,39 +59,36 @@ def manifest_ingest(manifest: DataFrame, lines: DataFrame, store_path: str, quar
 
     Bad lines (wrong field count, or an invalid non-empty number) go to
     ``quarantine_path`` with file_id, line_no and their text. The parsed lines are
-    persisted for the two writes and the counts, so each line is parsed once; the
-    persisted blocks keep their lineage and are recomputed if an executor is lost.
+    first written to the shared work folder; the store, the quarantine and the counts
+    are made from there, so each line is parsed once, even if an executor is lost.
     Returns one row per manifest file, files without lines included.
     """
-    parsed = manifest_data_lines(manifest, lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_daily(parsed.where(~F.col("bad_line")), store_path)
-        (
-            parsed.where(F.col("bad_line"))
-            .select("file_id", "line_no", "line")
-            .write.mode("overwrite")
-            .parquet(quarantine_path)
-        )
-        counts = parsed.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(~F.col("bad_line")).alias("good_rows"),
-            F.count_if(F.col("bad_line")).alias("bad_rows"),
-        )
-        report = (
-            manifest.select("file_id", "declared_rows")
-            .join(counts, "file_id", "left")
-            .select(
-                "file_id",
-                F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-                F.coalesce("good_rows", F.lit(0)).alias("good_rows"),
-                F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"),
-                "declared_rows",
-            )
-            .withColumn("count_matches", F.col("declared_rows") == F.col("data_lines"))
+    spark = lines.sparkSession
+    work = posixpath.join(new_work_dir(spark, "manifest-ingest"), "lines")
+    # Only a bad line's text is needed again.
+    text = F.when(F.col("bad_line"), F.col("line"))
+    manifest_data_lines(manifest, lines).withColumn("line", text).write.parquet(work)
+    parsed = spark.read.parquet(work)
+    write_daily(parsed.where(~F.col("bad_line")), store_path)
+    bad = parsed.where(F.col("bad_line")).select("file_id", "line_no", "line")
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    counts = parsed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(~F.col("bad_line")).alias("good_rows"),
+        F.count_if(F.col("bad_line")).alias("bad_rows"),
+    )
+    return (
+        manifest.select("file_id", "declared_rows")
+        .join(counts, "file_id", "left")
+        .select(
+            "file_id",
+            F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+            F.coalesce("good_rows", F.lit(0)).alias("good_rows"),
+            F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"),
+            "declared_rows",
         )
-        return report.checkpoint(eager=True)
-    finally:
-        parsed.unpersist()
+        .withColumn("count_matches", F.col("declared_rows") == F.col("data_lines"))
+    )
 
 
 def late_arrival_report(manifest: DataFrame, lines: DataFrame, lateness_hours: int = 48) -> DataFrame:

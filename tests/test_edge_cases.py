@@ -331,17 +331,23 @@ def test_clocks_going_back_merge_two_instants(pings_of):
     assert duplicates.duplicate_groups(df).count() == 0
 
 
+def _every_band(values, bands, how="inner"):
+    """Test each value against each band."""
+    every = bands.selectExpr("ha_range AS ha_range_name", "double(low_bound) AS low", "double(high_bound) AS high")
+    inside = "CASE WHEN high IS NULL THEN horizontal_accuracy > low ELSE horizontal_accuracy BETWEEN low AND high END"
+    return values.join(every, F.expr(inside), how)
+
+
 @pytest.mark.parametrize(
     "report",
     ["accuracy_histogram", "accuracy_distribution", "accuracy_band_totals", "unbanded_accuracy_values", "accuracy_bands_by_source"],
 )
-def test_large_band_tables_take_the_binned_join(spark, monkeypatch, sf001, bands, boundary, report):
+def test_binned_join_equals_testing_every_band(spark, monkeypatch, sf001, bands, boundary, report):
     pings = spark.read.parquet(f"{sf001}/pings.parquet").unionByName(boundary)
     fn = getattr(accuracy, report)
-    broadcast_rows = fn(pings, bands).collect()
-    monkeypatch.setattr(accuracy, "MAX_BANDS", 0)
     binned_rows = fn(pings, bands).collect()
-    assert sorted(map(str, binned_rows)) == sorted(map(str, broadcast_rows))
+    monkeypatch.setattr(accuracy, "band_join", _every_band)
+    assert sorted(map(str, binned_rows)) == sorted(map(str, fn(pings, bands).collect()))
 
 
 def test_binned_join_with_many_narrow_bands(spark, monkeypatch, pings_of):
@@ -350,9 +356,10 @@ def test_binned_join_with_many_narrow_bands(spark, monkeypatch, pings_of):
     many = spark.createDataFrame(rows, "ha_range string, low_bound int, high_bound int")
     values = [0.0, 4.0, 4.5, 5.0, 9.99, 10.0, 3994.0, 3995.0, 5000.0, 5000.5, float("nan"), -1.0, None]
     df = pings_of([dict(horizontal_accuracy=v) for v in values])
-    expected = accuracy.accuracy_histogram(df, many).collect()
-    monkeypatch.setattr(accuracy, "MAX_BANDS", 10)
     got = accuracy.accuracy_histogram(df, many).collect()
+    monkeypatch.setattr(accuracy, "band_join", _every_band)
+    expected = accuracy.accuracy_histogram(df, many).collect()
+    monkeypatch.undo()
     assert sorted(map(str, got)) == sorted(map(str, expected))
     labels = {("nan" if math.isnan(r.horizontal_accuracy) else r.horizontal_accuracy): r.ha_range_name for r in got}
     assert labels == {0.0: "b000", 4.0: "b000", 10.0: "b001", 3994.0: "b399", 5000.5: "open", "nan": "open"}
@@ -361,6 +368,27 @@ def test_binned_join_with_many_narrow_bands(spark, monkeypatch, pings_of):
         accuracy.accuracy_histogram(df, overlapping)
 
 
+def test_which_bands_may_meet(spark, pings_of):
+    df = pings_of([dict(horizontal_accuracy=v) for v in (0.0, 500.0, 500.5, 7.0)])
+
+    def labels(*rows):
+        table = spark.createDataFrame(rows, "ha_range string, low_bound int, high_bound int")
+        return as_set(accuracy.accuracy_histogram(df, table), "ha_range_name", "horizontal_accuracy")
+
+    # An open band starts just above the closed band's upper bound.
+    assert labels(("a", 0, 500), ("b", 500, None)) == {("a", 0.0), ("a", 7.0), ("a", 500.0), ("b", 500.5)}
+    # One label may have several bands; a band may be a single value.
+    assert labels(("a", 0, 0), ("a", 7, 7)) == {("a", 0.0), ("a", 7.0)}
+    for clash in (
+        [("a", 0, 5), ("b", 5, 10)],
+        [("a", 0, 10), ("a", 5, 20)],
+        [("a", 5, None), ("a", 9, None)],
+        [("a", 0, 501), ("b", 500, None)],
+    ):
+        with pytest.raises(ValueError):
+            labels(*clash)
+
+
 def test_midnight_duplicates_and_day_rule_conflicts(pings_of):
     # 23:59:59.500 and 00:00:00.000 share the rounded-up second but not the truncated day.
     df = pings_of(
