@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingstats.functions.time import up_day
-from pingstats.operators import accuracy, activity, approx, completeness, duplicates, quality, redelivery
+from pingstats.operators import accuracy, activity, approx, completeness, duplicates, movement, quality, reach, redelivery
 from pingstats.operators.normalize import normalize_pings as _normalize
-from pingstats.plans import audit, ingest
+from pingstats.plans import audit, ingest, maintenance
 from pingstats.schema import PARTITION_COLUMN, PING_COLUMNS
 from pingstats.session import new_work_dir
 from pingstats.sources import csv_feed, daily_store
@@ -441,3 +441,51 @@ def identity_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     store = posixpath.join(new_work_dir(spark, "identity_insert_new"), "store")
     daily_store.write_daily(_pings(spark, data_dir), store)
     return insert_new_into_store(spark, store, _redelivery(spark, data_dir))
+
+
+def device_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pings by day, erase the devices whose re-sent rows carry a location context; read back."""
+    store = posixpath.join(new_work_dir(spark, "device_erasure"), "store")
+    daily_store.write_daily(_pings(spark, data_dir), store)
+    requests = _redelivery(spark, data_dir).where(F.col("location_context").isNotNull())
+    maintenance.erase_devices(spark, store, requests.select("device_id"))
+    return daily_store.read_daily(spark, store)
+
+
+def daily_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pings by day, append the re-sent batch, merge each day's small files; read back."""
+    store = posixpath.join(new_work_dir(spark, "daily_store_compaction"), "store")
+    daily_store.write_daily(_pings(spark, data_dir), store)
+    daily_store.append_days(_redelivery(spark, data_dir), store)
+    maintenance.compact_days(spark, store)
+    return daily_store.read_daily(spark, store)
+
+
+# Movement and places -------------------------------------------------------------------
+
+
+def device_dwell_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, runs of pings no more than 30 minutes apart."""
+    return movement.device_dwell_sessions(_pings(spark, data_dir))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, moves too fast to be real."""
+    return movement.impossible_travel(_pings(spark, data_dir))
+
+
+def geohash_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, pings whose geohash doesn't hold their coordinates."""
+    return movement.geohash_mismatch_rate(_pings(spark, data_dir))
+
+
+def footfall_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish devices per day and place, ten at least in each, as a table; read it back."""
+    out = posixpath.join(new_work_dir(spark, "footfall_cells"), "published")
+    movement.footfall_cells(_pings(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def source_marginal_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers in the order of the devices each adds."""
+    return reach.source_marginal_reach(_pings(spark, data_dir))
