@@ -22,10 +22,11 @@ texts have none and link with nothing. Rows with a null key get no component id
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,15 +64,15 @@ def _from_gaps(packed: pa.Buffer) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
 
 
-def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
-    """The class table, two places a byte. Tokens travel as packed 32-bit parts of their hashes."""
-    bits = min(12, max(4, int(np.ceil(np.log2(max(2, docs.rdd.getNumPartitions()))))))
+def frequency_classes(rows: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """The class table of what ``hashes`` takes from the rows, two places a byte. Hashes travel as packed 32-bit parts."""
+    bits = min(12, max(4, int(np.ceil(np.log2(max(2, rows.rdd.getNumPartitions()))))))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in _in_groups(batches, width):
-            tokens = np.sort(np.concatenate(sets))
-            cut = np.searchsorted(tokens >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
-            low = (tokens >> np.uint64(32 - bits)).astype(np.uint32)
+        for found in hashes(batches):
+            found = np.sort(found)
+            cut = np.searchsorted(found >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+            low = (found >> np.uint64(32 - bits)).astype(np.uint32)
             full = np.flatnonzero(np.diff(cut))
             parts = pa.array([_gaps(low[cut[i] : cut[i + 1]]) for i in full], pa.binary())
             yield pa.record_batch([pa.array(full.astype(np.int32)), parts], ["range", "tokens"])
@@ -87,28 +88,37 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
         table[place[start]] = np.maximum.reduceat(kind, start)
         return pa.table({"range": rows["range"][:1], "classes": pa.array([(table[::2] | table[1::2] << 4).tobytes()], pa.binary())})
 
-    rows = docs.select("text").mapInArrow(packed, "range int, tokens binary")
-    found = rows.groupBy("range").applyInArrow(classed, "range int, classes binary").toArrow()
+    found = rows.mapInArrow(packed, "range int, tokens binary").groupBy("range").applyInArrow(classed, "range int, classes binary").toArrow()
     out = np.zeros((2**bits, 2 ** (TABLE_BITS - bits - 1)), np.uint8)
     for at, part in zip(found["range"].to_pylist(), found["classes"]):
         out[at] = np.frombuffer(part.as_buffer(), np.uint8)
     return out.reshape(-1)
 
 
-def _in_groups(batches: Iterator[pa.RecordBatch], width: int, most: int = 2_000_000) -> Iterator[list[np.ndarray]]:
-    """Non-empty token sets, a few million tokens at a time; copies that follow each other in a task count once."""
-    sets, size = [], 0
+def _tokens_of(width: int, most: int = 2_000_000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
+    """All texts' tokens, a few million at a time."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        sets, size = [], 0
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for found in _token_sets(part, width):
+                    sets.append(found)
+                    size += len(found)
+                if size > most:
+                    yield np.concatenate(sets)
+                    sets, size = [], 0
+        if size:
+            yield np.concatenate(sets)
+
+    return tokens
+
+
+def _entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        for part in slices(batch, "text"):
-            for tokens in _token_sets(part, width):
-                if len(tokens):
-                    sets.append(tokens)
-                    size += len(tokens)
-            if size > most:
-                yield sets
-                sets, size = [], 0
-    if sets:
-        yield sets
+        found = batch["entries"].flatten().to_numpy().view(np.uint64)
+        if len(found):
+            yield found
 
 
 def _classes_of(tokens: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -189,8 +199,28 @@ def _indexed(docs: DataFrame, key: str, shared: Broadcast, width: int, percent:
     return rows.mapInArrow(indexed, f"key {kind}, n long, set long, entries array<long>, losses array<int>, shared binary")
 
 
+def _listed(texts: DataFrame) -> DataFrame:
+    """(set, n, common, entries, losses) of each set, with the entries that another text may have too.
+
+    Most entries belong to one text. A second class table, of the entries, finds them before they are shuffled."""
+    found = texts.where("entries is not null").select("set", "n", (F.length("shared") / 8).alias("common"), "entries", "losses")
+    shared = texts.sparkSession.sparkContext.broadcast(frequency_classes(found.select("entries"), _entries_of))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries, losses = batch["entries"], batch["losses"]
+            keep = _classes_of(entries.flatten().to_numpy().view(np.uint64), shared.value) > 0
+            ends = np.cumsum(np.concatenate([[0], pc.list_value_length(entries).to_numpy()]))
+            at = pa.array(np.concatenate([[0], np.cumsum(keep)])[ends].astype(np.int32))
+            lists = [pa.ListArray.from_arrays(at, x.flatten().filter(pa.array(keep))) for x in (entries, losses)]
+            out = pa.record_batch([batch["set"], batch["n"], batch["common"], *lists], batch.schema.names)
+            yield out.filter(pc.greater(pc.list_value_length(lists[0]), 0))
+
+    return found.mapInArrow(kept, found.schema).dropDuplicates(["set"])
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets that are similar enough."""
+    """Those of the pairs (a, na, commona, b) of sets that are similar enough."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -204,22 +234,27 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     # The tokens that occur elsewhere too bound what two sets can share. Numbers decide first; token sets are then
     # sent only for the pairs that are left.
-    size = sets.select("set", "n", F.length("shared").alias("common"))
-    for side in ("a", "b"):
-        pairs = pairs.join(size.toDF(side, f"n{side}", f"common{side}"), side)
-    pairs = pairs.where(F.least("commona", "commonb") / 8 * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)
+    size = sets.select(F.col("set").alias("b"), F.col("n").alias("nb"), (F.length("shared") / 8).alias("commonb"))
+    pairs = pairs.join(size, "b").where(F.least("commona", "commonb") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)
     pairs = pairs.drop("commona", "commonb")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shared").alias(f"x{side}")), side)
     return pairs.mapInArrow(verified, "a long, b long")
 
 
-def _mixed(sets: DataFrame, part: DataFrame, seed: int) -> DataFrame:
-    """(entry, set, n, losses, part, star): the posting lists whose texts are in different components.
+def _pairs(rows: DataFrame, other: str, *more: str) -> DataFrame:
+    """Distinct pairs of each row's set with the set in the column ``other``."""
+    first = (F.col("set").alias("a"), F.col("n").alias("na"), F.col("common").alias("commona"))
+    return rows.where(F.col("set") != F.col(other)).select(*first, F.col(other).alias("b"), *more).distinct()
+
+
+def _mixed(listed: DataFrame, part: DataFrame, seed: int) -> DataFrame:
+    """(entry, set, n, common, losses, part, star): the posting lists whose texts are in different components.
 
     A list's star is one of its texts; which one depends on the seed and, in ``STARS`` ways, on the entry."""
     entry = F.explode(F.arrays_zip("entries", "losses")).alias("e")
-    placed = sets.select("set", "n", entry).select("set", "n", F.col("e.entries").alias("entry"), F.col("e.losses").alias("losses"))
+    placed = listed.select("set", "n", "common", entry)
+    placed = placed.select("set", "n", "common", F.col("e.entries").alias("entry"), F.col("e.losses").alias("losses"))
     placed = placed.join(part.withColumnRenamed("node", "set"), "set", "left")
     placed = placed.withColumn("part", F.coalesce("component", "set")).drop("component")
     mask = F.xxhash64(F.pmod("entry", F.lit(STARS)), F.lit(seed))
@@ -238,16 +273,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
     spark = docs.sparkSession
     docs = docs.select(key, "text")
     path = new_work_dir(spark, "near-duplicates")
-    table = spark.sparkContext.broadcast(frequency_classes(docs, width))
+    table = spark.sparkContext.broadcast(frequency_classes(docs.select("text"), _tokens_of(width)))
     _indexed(docs, key, table, width, percent).write.parquet(f"{path}/texts")
     table.destroy()
     texts = spark.read.parquet(f"{path}/texts")
-    postings = texts.select("set", F.explode("entries").alias("entry"))
-    lists = postings.groupBy("entry").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b < last")
-    stars = postings.join(lists, "entry").where("set <> b").select(F.col("set").alias("a"), "b").distinct().checkpoint()
+    _listed(texts).write.parquet(f"{path}/listed")
+    listed = spark.read.parquet(f"{path}/listed")
+    postings = listed.select("set", "n", "common", F.explode("entries").alias("entry"))
+    lists = postings.groupBy("entry").agg(F.min("set").alias("star"), F.max("set").alias("last")).where("star < last")
+    stars = _pairs(postings.join(lists, "entry"), "star").checkpoint()
     # From here on only sets that share an index entry matter.
     met = stars.select(F.col("a").alias("set")).unionByName(stars.select(F.col("b").alias("set"))).distinct()
-    first_seen = texts.where("shared is not null").select("set", "n", "entries", "losses", "shared").join(met, "set", "left_semi")
+    first_seen = texts.where("shared is not null").select("set", "n", "shared").join(met, "set", "left_semi")
     first_seen.dropDuplicates(["set"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     links = _linked(stars, sets, percent).checkpoint()
@@ -255,24 +292,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
 
     # Texts of one list that are still apart meet other stars, for as long as that joins many of them.
     for seed in range(STAR_ROUNDS):
-        met = _mixed(sets, part, seed).where("set <> star").select(F.col("set").alias("a"), F.col("star").alias("b"), "part").distinct()
+        met = _pairs(_mixed(listed, part, seed), "star", "part")
         met = met.join(part.select(F.col("node").alias("b"), "component"), "b", "left")
-        more = _linked(met.where(F.col("part") != F.coalesce("component", "b")).select("a", "b"), sets, percent).checkpoint()
+        more = _linked(met.where(F.col("part") != F.coalesce("component", "b")).drop("part", "component"), sets, percent).checkpoint()
         if more.isEmpty():
             break
         part = _joined(part, more)
 
     # What is left is compared pair by pair.
     # Two texts share an entry that comes early enough in both for their sizes, or are not similar.
-    left = _mixed(sets, part, STAR_ROUNDS).drop("star")
+    left = _mixed(listed, part, STAR_ROUNDS).drop("star")
     other = left.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set", "n", "losses", "part")))
     most = (F.col("n") + F.col("n_b")) * percent / (100 + percent) - 1e-6  # tokens that similar sets share at least
     rest = left.join(other, "entry").where(
         (F.col("set") < F.col("set_b")) & (F.col("part") != F.col("part_b"))
         & (F.col("losses") <= F.col("n") - most) & (F.col("losses_b") <= F.col("n_b") - most)
     )
-    more = _linked(rest.select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
-    more = more.checkpoint()
+    more = _linked(_pairs(rest, "set_b"), sets, percent).checkpoint()
     if not more.isEmpty():
         part = _joined(part, more)
 
