@@ -5,11 +5,10 @@ kept, the word's own probability times a back-off weight, which makes each conte
 probabilities sum to one exactly. Words back off to one more event, "a word never seen". Discounts
 follow Good and Turing up to a count of ``DISCOUNTED``. Pairs seen once count as not seen.
 
-Word counts cover every word. Pairs are kept among the ``VOCABULARY`` most frequent words, so
-that what each context needs is of fixed size and can be broadcast; other words are scored by
-their own counts. The counts themselves grow with the collection and are never broadcast: texts
-are stored as blocks of word numbers, each block sends its distinct words and pairs to the
-partition that counts them, and gets back the counts of those it holds.
+Every word and every pair of words is counted. Counts grow with the collection and are never
+broadcast: texts are stored as blocks of word numbers, each block sends the hashes of its distinct
+words and pairs to the partitions that count them, and gets back their counts. One of the blocks
+that hold a pair adds it to its context's sums, and these are totalled and sent back likewise.
 
 Null and empty texts are one end token. Repeated rows are counted and scored each. Without
 training texts every token is the one unseen event, of probability 1.
@@ -25,17 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingstats.llm.words import hash_words, mix, slices
+from pingstats.llm.words import hash_words, shingles, slices
 from pingstats.session import new_work_dir
 
-VOCABULARY = 2**16 - 1
 DISCOUNTED = 5
 BLOCK_BYTES = 8_000_000
 #: Words and pairs that one partition counts, about.
 PART_TOKENS = 3_000_000
 END = np.uint64(0x5851F42D4C957F2D)
-_RARE = VOCABULARY  # the number that stands for all other words
 _COUNTS = "kind string, part int, block string, keys binary, counts binary"
+_SUMS = "part int, block string, keys binary, own binary, below binary"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,27 +42,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hash, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words; each task proposes those of its own."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers as all their lowest bytes, then all their second ones and so on, which compresses well."""
+    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
-    def proposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, n = np.unique(_tokens(part["text"])[0], return_counts=True)
-                known, at = np.unique(np.concatenate([known, words]), return_inverse=True)
-                count = np.bincount(at, np.concatenate([count, n]), len(known)).astype(np.int64)
-        best = np.argsort(-count, kind="stable")[:VOCABULARY]
-        yield pa.record_batch([pa.array(known[best].astype(np.int64)), pa.array(count[best])], ["word", "n"])
 
-    found = docs.select("text").mapInArrow(proposed, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    best = found.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toArrow()["word"].to_numpy()
-    return np.sort(best.astype(np.uint64))
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _numbered_blocks(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """(block, keys, training, first, numbers, rare): texts as 16-bit word numbers, with the hashes of rare words."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _stored_blocks(docs: DataFrame) -> DataFrame:
+    """(block, keys, training, tokens, trained, sizes, words, numbers): texts as places in the block's sorted word hashes."""
 
     def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         from pyspark import TaskContext
@@ -72,22 +60,22 @@ def _numbered_blocks(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
         block.made += 1
         rows = pa.Table.from_batches(parts).combine_chunks()
         found = [_tokens(p["text"]) for p in parts]
-        words = np.concatenate([w for w, _ in found])
-        sizes = np.concatenate([np.diff(first) for _, first in found])
-        number = np.minimum(np.searchsorted(shared.value, words), len(shared.value) - 1)
-        number = np.where(shared.value[number] == words, number, _RARE).astype(np.uint16)
-        name = f"{TaskContext.get().partitionId()}-{block.made}"
+        words, numbers = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
+        sizes = np.concatenate([np.diff(first) for _, first in found]).astype(np.int64)
+        training = rows["training"].to_pylist()
         columns = {
-            "block": pa.array([name]),
+            "block": pa.array([f"{TaskContext.get().partitionId()}-{block.made}"]),
             "keys": pa.array([rows["key"].to_pylist()], pa.list_(rows["key"].type)),
-            "training": pa.array([rows["training"].to_pylist()], pa.list_(pa.bool_())),
-            "sizes": pa.array([sizes.astype(np.int64).tobytes()], pa.binary()),
-            "numbers": pa.array([number.tobytes()], pa.binary()),
-            "rare": pa.array([words[number == _RARE].tobytes()], pa.binary()),
+            "training": pa.array([training], pa.list_(pa.bool_())),
+            "tokens": pa.array([len(numbers)], pa.int64()),
+            "trained": pa.array([int(sizes[np.array(training, bool)].sum())], pa.int64()),
+            "sizes": pa.array([sizes.tobytes()], pa.binary()),
+            "words": pa.array([words.tobytes()], pa.binary()),
+            "numbers": pa.array([_packed(numbers)], pa.binary()),
         }
         return pa.record_batch(list(columns.values()), list(columns))
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block.made = 0
         parts, size = [], 0
         for batch in batches:
@@ -101,79 +89,84 @@ def _numbered_blocks(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
             yield block(parts)
 
     key = docs.schema["key"].dataType.simpleString()
-    schema = f"block string, keys array<{key}>, training array<boolean>, sizes binary, numbers binary, rare binary"
-    return docs.mapInArrow(numbered, schema)
+    schema = f"block string, keys array<{key}>, training array<boolean>, tokens long, trained long, sizes binary, words binary, numbers binary"
+    return docs.mapInArrow(stored, schema)
 
 
 class Block(NamedTuple):
-    numbers: np.ndarray
-    rare: np.ndarray
+    """words: sorted hashes; numbers, context: of each token and the one before it, as places in words;
+    pairs: sorted hashes of the distinct pairs; first, pair: a token of each pair, and the pair of each token."""
+
+    words: np.ndarray
     sizes: np.ndarray
     training: np.ndarray  # of each token
+    numbers: np.ndarray
+    context: np.ndarray
+    pairs: np.ndarray
+    first: np.ndarray
+    pair: np.ndarray
 
     @classmethod
     def read(cls, row: dict) -> Block:
-        sizes = np.frombuffer(row["sizes"], np.int64)
+        words, sizes = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sizes"], np.int64)
         training = np.repeat(np.array(row["training"], bool), sizes)
-        return cls(np.frombuffer(row["numbers"], np.uint16), np.frombuffer(row["rare"], np.uint64), sizes, training)
-
-    def pairs(self, end: int) -> np.ndarray:
-        """Context and word of each token in one number; a text's first word comes after an end token."""
-        context = np.concatenate([[end], self.numbers[:-1]]).astype(np.uint32)
-        return context << np.uint32(16) | self.numbers
+        numbers = _unpacked(row["numbers"])
+        # A text's first word comes after an end token.
+        context = np.concatenate([[np.searchsorted(words, END)], numbers[:-1]])
+        pairs = shingles(words[np.append(context[:1], numbers)], 2)
+        return cls(words, sizes, training, numbers, context, *np.unique(pairs, return_index=True, return_inverse=True))
 
 
-def _within(pairs: np.ndarray) -> np.ndarray:
-    """Pairs of two frequent words."""
-    return (pairs >> np.uint32(16) != _RARE) & (pairs & np.uint32(0xFFFF) != _RARE)
+def _cuts(keys: np.ndarray, parts: int) -> list[tuple[int, slice]]:
+    """The partitions that sorted hashes belong to, each with its stretch of them."""
+    at = np.searchsorted(keys, np.array([(p << 64) // parts for p in range(parts)], np.uint64))
+    ends = np.append(at[1:], len(keys))
+    return [(int(p), slice(at[p], ends[p])) for p in np.flatnonzero(ends > at)]
 
 
-def _requests(blocks: DataFrame, parts: int, end: int) -> DataFrame:
-    """Each block's distinct rare words and pairs, with their counts in training texts, by counting partition."""
+def _requests(blocks: DataFrame, parts: int) -> DataFrame:
+    """Each block's distinct words and pairs, with their counts in its training texts, by counting partition."""
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 one = Block.read(row)
-                pairs = one.pairs(end)
-                inside = _within(pairs)
-                for kind, keys, training in (
-                    ("word", one.rare, one.training[one.numbers == _RARE]),
-                    ("pair", pairs[inside], one.training[inside]),
-                ):
-                    keys, at = np.unique(keys, return_inverse=True)
-                    count = np.bincount(at, training, len(keys)).astype(np.uint32)
-                    part = (mix(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-                    order = np.argsort(part, kind="stable")
-                    cut = np.searchsorted(part[order], np.arange(parts + 1))
-                    full = np.flatnonzero(np.diff(cut))
-                    cuts = [order[cut[p] : cut[p + 1]] for p in full]
+                for kind, keys, at in (("word", one.words, one.numbers), ("pair", one.pairs, one.pair)):
+                    count = np.bincount(at, one.training, len(keys)).astype(np.int64)
+                    cuts = _cuts(keys, parts)
                     yield pa.record_batch(
-                        [pa.array([kind] * len(full), pa.string()), pa.array(full.astype(np.int32)), pa.array([row["block"]] * len(full), pa.string()),
-                         pa.array([keys[c].tobytes() for c in cuts], pa.binary()), pa.array([count[c].tobytes() for c in cuts], pa.binary())],
+                        [pa.array([kind] * len(cuts), pa.string()), pa.array([p for p, _ in cuts], pa.int32()), pa.array([row["block"]] * len(cuts), pa.string()),
+                         pa.array([keys[c].tobytes() for _, c in cuts], pa.binary()), pa.array([_packed(count[c]) for _, c in cuts], pa.binary())],
                         ["kind", "part", "block", "keys", "counts"],
                     )
 
-    return blocks.mapInArrow(asked, _COUNTS)
+    return blocks.select("block", "training", "sizes", "words", "numbers").mapInArrow(asked, _COUNTS)
 
 
-def _counted(rows: pa.Table) -> pa.Table:
-    """Total counts of one partition's words or pairs (block null), and what each block asked for."""
-    kind, part = rows["kind"][0].as_py(), rows["part"][0].as_py()
-    width = np.uint64 if kind == "word" else np.uint32
-    keys = [np.frombuffer(k.as_buffer(), width) for k in rows["keys"]]
+def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of all requests, the place of each request's keys there, and where each request ends."""
+    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in rows["keys"]]
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in rows["counts"]]), len(known)).astype(np.int64)
-    kept = total >= (1 if kind == "word" else 2)
-    out = [(None, known[kept] if kind == "pair" else known[:0], total[total > 0])]
-    for block, own in zip(rows["block"].to_pylist(), keys):
-        count = total[np.searchsorted(known, own)]
-        hit = count >= 2 if kind == "pair" else count >= 0
-        out.append((block, own[hit], count[hit]))
+    return known, at, np.cumsum([len(k) for k in keys])
+
+
+def _counted(rows: pa.Table) -> pa.Table:
+    """How many of one partition's words or pairs were seen 0, 1, ... times (block null), and the count of each
+    that a block asked for, in its order. Counts are doubled; 1 more tells the one block that adds up the pair."""
+    known, at, ends = _joined(rows)
+    count = np.concatenate([_unpacked(c.as_py()) for c in rows["counts"]])
+    total = np.bincount(at, count, len(known)).astype(np.int64)
+    total[total < 2] *= rows["kind"][0].as_py() == "word"
+    seen = np.flatnonzero(count)
+    adds = np.zeros(len(at), np.int64)
+    adds[seen[np.unique(at[seen], return_index=True)[1]]] = 1
+    answers = np.split(2 * total[at] + adds, ends[:-1])
+    times = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    n = len(answers) + 1
     return pa.table({
-        "kind": [kind] * len(out), "part": pa.array([part] * len(out), pa.int32()), "block": pa.array([o[0] for o in out], pa.string()),
-        "keys": pa.array([o[1].tobytes() for o in out], pa.binary()),
-        "counts": pa.array([np.minimum(o[2], 2**32 - 1).astype(np.uint32).tobytes() for o in out], pa.binary()),
+        "kind": pa.array([rows["kind"][0].as_py()] * n, pa.string()), "part": pa.array([rows["part"][0].as_py()] * n, pa.int32()),
+        "block": pa.array([None, *rows["block"].to_pylist()], pa.string()), "keys": pa.nulls(n, pa.binary()),
+        "counts": pa.array([_packed(a) for a in (times, *answers)], pa.binary()),
     })
 
 
@@ -196,113 +189,93 @@ def _discounted(count: np.ndarray, factor: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """tokens, types: of the training texts; count, weight, scale: of each frequent word, as a word, as the
-    back-off weight of its contexts, and what its pairs' probabilities are multiplied with."""
+    """tokens, types: of the training texts; the factors discount the counts of words and pairs."""
 
     tokens: int
     types: int
-    count: np.ndarray
     word_factor: np.ndarray
     unseen: float
     pair_factor: np.ndarray
-    weight: np.ndarray
-    scale: np.ndarray
-    end: int
 
     def word_probability(self, count: np.ndarray) -> np.ndarray:
         return np.where(count > 0, _discounted(count, self.word_factor) / max(self.tokens, 1), self.unseen)
 
 
-def _word_model(blocks: DataFrame, counts: DataFrame, size: int, end: int) -> Model:
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2**16, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                one = Block.read(row)
-                total += np.bincount(one.numbers[one.training], minlength=2**16)
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["word", "n"])
-
+def _model(counts: DataFrame, tokens: int) -> Model:
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for kind, counts in zip(batch["kind"].to_pylist(), batch["counts"]):
-                n = np.bincount(np.minimum(np.frombuffer(counts.as_buffer(), np.uint32), DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+            for kind, times in zip(batch["kind"].to_pylist(), batch["counts"]):
+                n = _unpacked(times.as_py())
                 yield pa.record_batch([pa.array([kind] * len(n)), pa.array(np.arange(len(n))), pa.array(n)], ["kind", "times", "n"])
 
-    count = np.zeros(2**16, np.int64)
-    for r in blocks.mapInArrow(seen, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        count[r["word"]] = r["n"]
-    tokens, count = int(count.sum()), count[:size]
-    n = {"word": np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3), "pair": np.zeros(DISCOUNTED + 3, np.int64)}
+    n = {kind: np.zeros(DISCOUNTED + 3, np.int64) for kind in ("word", "pair")}
     totals = counts.where("block is null").select("kind", "counts").mapInArrow(repeats, "kind string, times long, n long")
     for r in totals.groupBy("kind", "times").agg(F.sum("n").alias("n")).collect():
-        n[r["kind"]][r["times"]] += r["n"]
+        n[r["kind"]][r["times"]] = r["n"]
     factor = discounts(n["word"][:-1])
     times = np.arange(DISCOUNTED + 1)
     unseen = float((n["word"][: DISCOUNTED + 1] * times * (1 - factor)).sum() / tokens) if tokens else 1.0
     if tokens and not unseen:  # no word is rare: keep a little for new ones all the same
         factor, unseen = np.where(times, factor, 0), 0.5 / tokens
-    ones = np.ones(size)
-    return Model(tokens, int(n["word"][1:].sum()), count, factor, unseen, discounts(n["pair"][:-1]), ones, ones, end)
+    return Model(tokens, int(n["word"][1:].sum()), factor, unseen, discounts(n["pair"][:-1]))
+
+
+def _answers(row: dict, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of a block's words or pairs in the order of their hashes, and which of them it adds up."""
+    mine = sorted((r["part"], r["counts"]) for r in row["found"] if r["kind"] == kind)
+    count = np.concatenate([_unpacked(c) for _, c in mine])
+    return count >> 1, count & 1 > 0
 
 
-def _with_contexts(model: Model, counts: DataFrame) -> Model:
-    """Normalise the back-off weights: per context, what its kept pairs leave, over what their words leave."""
-    shared = counts.sparkSession.sparkContext.broadcast(model)
+def _context_sums(answered: DataFrame, parts: int, m: Model) -> DataFrame:
+    """For each word of each block: the discounted counts of the pairs that it begins, and the probabilities of
+    their second words, summed over the kept pairs of all blocks."""
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        word = m.word_probability(m.count)
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, n in zip(batch["keys"], batch["counts"]):
-                keys = np.frombuffer(keys.as_buffer(), np.uint32)
-                n = np.frombuffer(n.as_buffer(), np.uint32).astype(np.int64)
-                n = n[n >= 2]
-                context = (keys >> np.uint32(16)).astype(np.int64)
-                own = np.bincount(context, _discounted(n, m.pair_factor), len(word))
-                below = np.bincount(context, word[keys & np.uint32(0xFFFF)], len(word))
-                used = np.flatnonzero(own)
-                yield pa.record_batch([pa.array(used), pa.array(own[used]), pa.array(below[used])], ["context", "own", "below"])
-
-    rows = counts.where("block is null and kind = 'pair'").select("keys", "counts").mapInArrow(kept, "context long, own double, below double")
-    own, below = np.zeros(len(model.count)), np.zeros(len(model.count))
-    for r in rows.groupBy("context").agg(F.sum("own").alias("own"), F.sum("below").alias("below")).collect():
-        own[r["context"]], below[r["context"]] = r["own"], r["below"]
-    seen = np.maximum(model.count, 1)
-    own = own / seen
-    scale = np.minimum(1.0, seen / (seen + 1) / np.maximum(own, 1e-300))
-    weight = (1 - own * scale) / np.maximum(1 - below, 1e-12)
-    return model._replace(weight=weight, scale=scale)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                one = Block.read(row)
+                word, (times, adds) = m.word_probability(_answers(row, "word")[0]), _answers(row, "pair")
+                adds &= times > 0
+                first = one.first[adds]
+                own = np.bincount(one.context[first], _discounted(times[adds], m.pair_factor), len(one.words))
+                below = np.bincount(one.context[first], word[one.numbers[first]], len(one.words))
+                cuts = _cuts(one.words, parts)
+                yield pa.record_batch(
+                    [pa.array([p for p, _ in cuts], pa.int32()), pa.array([row["block"]] * len(cuts), pa.string()),
+                     *(pa.array([x[c].tobytes() for _, c in cuts], pa.binary()) for x in (one.words, own, below))],
+                    ["part", "block", "keys", "own", "below"],
+                )
+
+    def summed(rows: pa.Table) -> pa.Table:
+        known, at, ends = _joined(rows)
+        for name in ("own", "below"):
+            total = np.bincount(at, np.concatenate([np.frombuffer(x.as_buffer()) for x in rows[name]]), len(known))
+            sums = pa.array([x.tobytes() for x in np.split(total[at], ends[:-1])], pa.binary())
+            rows = rows.set_column(rows.column_names.index(name), name, sums)
+        return rows.set_column(rows.column_names.index("keys"), "keys", pa.nulls(len(rows), pa.binary()))
+
+    return answered.mapInArrow(added, _SUMS).groupBy("part").applyInArrow(summed, _SUMS)
 
 
 def _scored(row: dict, m: Model) -> tuple[np.ndarray, ...]:
     """(n_tokens, n_known, base_score, score) of each text of a block."""
     one = Block.read(row)
-    found = {kind: (np.zeros(0, width), np.zeros(0, np.int64)) for kind, width in (("word", np.uint64), ("pair", np.uint32))}
-    for kind, width in (("word", np.uint64), ("pair", np.uint32)):
-        mine = [r for r in row["found"] or [] if r["kind"] == kind]
-        if mine:
-            keys = np.concatenate([np.frombuffer(r["keys"], width) for r in mine])
-            count = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in mine]).astype(np.int64)
-            order = np.argsort(keys)
-            found[kind] = keys[order], count[order]
-    rare = one.numbers == _RARE
-    count = m.count[np.where(rare, 0, one.numbers)]
-    count[rare] = found["word"][1][np.searchsorted(found["word"][0], one.rare)]
-
-    pairs = one.pairs(m.end)
-    begin = np.cumsum(one.sizes) - one.sizes
-    context = (pairs >> np.uint32(16)).astype(np.int64)
-    known = context != _RARE
-    context[~known] = 0
-    chance = m.word_probability(count) * np.where(known, m.weight[context], 1.0)
-    keys, times = found["pair"]
-    if len(keys):
-        at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
-        hit = keys[at] == pairs
-        h = context[hit]
-        chance[hit] = _discounted(times[at[hit]], m.pair_factor) / np.maximum(m.count[h], 1) * m.scale[h]
+    seen, times = _answers(row, "word")[0], _answers(row, "pair")[0]
+    sums = sorted((r["part"], r["own"], r["below"]) for r in row["sums"])
+    own, below = (np.concatenate([np.frombuffer(r[k]) for r in sums]) for k in (1, 2))
+    # What a context's kept pairs leave, over what their second words leave.
+    context = np.maximum(seen, 1)
+    own = own / context
+    scale = np.minimum(1.0, context / (context + 1) / np.maximum(own, 1e-300))
+    weight = (1 - own * scale) / np.maximum(1 - below, 1e-12)
+
+    count, times = seen[one.numbers], times[one.pair]
+    paired = _discounted(times, m.pair_factor) / context[one.context] * scale[one.context]
+    chance = np.where(times > 0, paired, m.word_probability(count) * weight[one.context])
     base = np.log10((count + 0.5) / (m.tokens + 0.5 * (m.types + 1)))
+    begin = np.cumsum(one.sizes) - one.sizes
     add = lambda x: np.add.reduceat(x, begin) if len(begin) else x[:0]
     return one.sizes, add((count > 0).astype(np.int64)), add(base), add(np.log10(np.maximum(chance, 1e-300)))
 
@@ -314,36 +287,31 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id") -> DataFram
     probability by add-half word counts, ``score`` that of the model."""
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.expr(training).alias("training"), "text")
-    vocabulary = _frequent_words(rows.where("training"))
-    if not len(vocabulary):
-        vocabulary = np.array([END])
-    at = int(np.searchsorted(vocabulary, END))
-    if at == len(vocabulary) or vocabulary[at] != END:
-        vocabulary = np.sort(np.append(vocabulary[:-1], END))
-        at = int(np.searchsorted(vocabulary, END))
     path = new_work_dir(spark, "language-model")
-    _numbered_blocks(rows, vocabulary).write.parquet(f"{path}/blocks")
+    _stored_blocks(rows).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
-    tokens = blocks.agg(F.sum(F.octet_length("numbers") / 2)).first()[0] or 0
-    requests = _requests(blocks, 1 + int(tokens // PART_TOKENS), at)
-    requests.groupBy("kind", "part").applyInArrow(_counted, _COUNTS).write.parquet(f"{path}/counts")
+    tokens, trained = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("trained")).first())
+    parts = 1 + int(tokens // PART_TOKENS)
+    _requests(blocks, parts).groupBy("kind", "part").applyInArrow(_counted, _COUNTS).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
-    model = _with_contexts(_word_model(blocks, counts, len(vocabulary), at), counts)
-    shared = spark.sparkContext.broadcast(model)
+    model = _model(counts, int(trained))
+    answers = counts.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("kind", "part", "counts")).alias("found"))
+    answered = blocks.join(answers, "block")
+    _context_sums(answered.select("block", "training", "sizes", "words", "numbers", "found"), parts, model).write.parquet(f"{path}/contexts")
+    sums = spark.read.parquet(f"{path}/contexts").groupBy("block").agg(F.collect_list(F.struct("part", "own", "below")).alias("sums"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                found = [pa.array(f) for f in _scored(row, shared.value)]
+                row = batch.slice(i, 1).drop_columns(["keys"]).to_pylist()[0]
+                found = [pa.array(f) for f in _scored(row, model)]
                 keys = batch["keys"][i].values
                 flags = pa.array(row["training"], pa.bool_())
                 yield pa.record_batch([keys, flags, *found], ["key", "training", "n_tokens", "n_known", "base_score", "score"])
 
-    answers = counts.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("kind", "keys", "counts")).alias("found"))
     kind = rows.schema["key"].dataType.simpleString()
     schema = f"key {kind}, training boolean, n_tokens long, n_known long, base_score double, score double"
-    found = blocks.join(answers, "block", "left").mapInArrow(scored, schema)
+    found = answered.join(sums, "block").mapInArrow(scored, schema)
     return found.select(
         F.col("key").alias(key), "training", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

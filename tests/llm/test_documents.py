@@ -87,6 +87,33 @@ def test_chances_after_each_context_sum_to_one(spark):
     assert max(abs(np.linalg.eigvals(steps))) == pytest.approx(1, abs=1e-9)
 
 
+def katz_score(tokens: list[str], word: Counter, pair: Counter, least: int) -> float:
+    """Log10 probability of a text by the model's definition, one word at a time."""
+    kept = {k: n for k, n in pair.items() if n >= least}
+    factor = [katz.discounts(np.array([sum(n == r for n in c.values()) for r in range(katz.DISCOUNTED + 2)])) for c in (word, kept)]
+    cut = lambda n, f: n * (f[n] if n <= katz.DISCOUNTED else 1)
+    total = sum(word.values())
+    single = {w: cut(n, factor[0]) / total for w, n in word.items()}
+    unseen, score = 1 - sum(single.values()), 0.0
+    for v, w in zip(["</s>", *tokens], tokens):
+        after = {b: cut(n, factor[1]) / word[v] for (a, b), n in kept.items() if a == v}
+        own = sum(after.values())
+        scale = min(1, word[v] / (word[v] + 1) / own) if own else 1
+        rest = (1 - own * scale) / (1 - sum(single[b] for b in after))
+        score += math.log10(after[w] * scale if w in after else single.get(w, unseen) * rest)
+    return score
+
+
+def test_pairs_of_all_words_count_in_a_large_vocabulary(spark):
+    many = [f"v{i}" for i in range(70_000)]
+    rows = [(0, " ".join(many)), (1, " ".join(many)), *((i, f"{many[i]} {many[i + 1]}") for i in range(2, 70_000, 7_000))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in katz.score_texts(table, "doc_id < 2").collect()}
+    word, pair = Counter([*many, "</s>"] * 2), Counter([*zip(["</s>", *many], [*many, "</s>"])] * 2)
+    for key, text in rows[2:]:
+        assert got[key] == pytest.approx(katz_score([*text.split(), "</s>"], word, pair, 2))
+
+
 def test_language_model_without_training_texts(docs):
     assert {r["score"] for r in katz.score_texts(docs.limit(3), "false").collect()} == {0.0}
 
