@@ -1,9 +1,9 @@
 """Scoring texts with a Katz back-off language model trained on the collection itself.
 
 The probability of a word after another is its discounted bigram count or, if the pair was not
-kept, the word's own probability times a back-off weight, which makes each context's
+seen, the word's own probability times a back-off weight, which makes each context's
 probabilities sum to one exactly. Words back off to one more event, "a word never seen". Discounts
-follow Good and Turing up to a count of ``DISCOUNTED``. Pairs seen once count as not seen.
+follow Good and Turing up to a count of ``DISCOUNTED``.
 
 Every word and every pair of words is counted. Counts grow with the collection and are never
 broadcast: texts are stored as blocks of word numbers, each block sends the hashes of its distinct
@@ -43,16 +43,20 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Integers as all their lowest bytes, then all their second ones and so on, which compresses well."""
-    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """How many integers, then all their lowest bytes, all their second ones and so on, compressed."""
+    planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    size = 8 * int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
 
 
 def _stored_blocks(docs: DataFrame) -> DataFrame:
-    """(block, keys, training, tokens, trained, sizes, words, numbers): texts as places in the block's sorted word hashes."""
+    """(block, keys, training, tokens, trained, sizes, words, numbers): texts as places in the block's word hashes,
+    frequent ones first."""
 
     def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         from pyspark import TaskContext
@@ -60,7 +64,9 @@ def _stored_blocks(docs: DataFrame) -> DataFrame:
         block.made += 1
         rows = pa.Table.from_batches(parts).combine_chunks()
         found = [_tokens(p["text"]) for p in parts]
-        words, numbers = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
+        words, numbers, count = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True, return_counts=True)
+        order = np.argsort(-count, kind="stable")
+        numbers = np.argsort(order)[numbers]
         sizes = np.concatenate([np.diff(first) for _, first in found]).astype(np.int64)
         training = rows["training"].to_pylist()
         columns = {
@@ -70,7 +76,7 @@ def _stored_blocks(docs: DataFrame) -> DataFrame:
             "tokens": pa.array([len(numbers)], pa.int64()),
             "trained": pa.array([int(sizes[np.array(training, bool)].sum())], pa.int64()),
             "sizes": pa.array([sizes.tobytes()], pa.binary()),
-            "words": pa.array([words.tobytes()], pa.binary()),
+            "words": pa.array([words[order].tobytes()], pa.binary()),
             "numbers": pa.array([_packed(numbers)], pa.binary()),
         }
         return pa.record_batch(list(columns.values()), list(columns))
@@ -110,20 +116,31 @@ class Block(NamedTuple):
     def read(cls, row: dict) -> Block:
         words, sizes = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sizes"], np.int64)
         training = np.repeat(np.array(row["training"], bool), sizes)
-        numbers = _unpacked(row["numbers"])
+        order = np.argsort(words)
+        words, numbers = words[order], np.argsort(order)[_unpacked(row["numbers"])]
         # A text's first word comes after an end token.
         context = np.concatenate([[np.searchsorted(words, END)], numbers[:-1]])
         pairs = shingles(words[np.append(context[:1], numbers)], 2)
         return cls(words, sizes, training, numbers, context, *np.unique(pairs, return_index=True, return_inverse=True))
 
 
+def _starts(parts: int) -> np.ndarray:
+    return np.array([(p << 64) // parts for p in range(parts)], np.uint64)
+
+
 def _cuts(keys: np.ndarray, parts: int) -> list[tuple[int, slice]]:
     """The partitions that sorted hashes belong to, each with its stretch of them."""
-    at = np.searchsorted(keys, np.array([(p << 64) // parts for p in range(parts)], np.uint64))
+    at = np.searchsorted(keys, _starts(parts))
     ends = np.append(at[1:], len(keys))
     return [(int(p), slice(at[p], ends[p])) for p in np.flatnonzero(ends > at)]
 
 
+def _gaps(keys: np.ndarray, parts: int) -> list[bytes]:
+    """The sorted hashes of each partition as steps from one to the next, the first from the partition's start."""
+    starts = _starts(parts)
+    return [_packed(np.diff(keys[c], prepend=starts[p]).view(np.int64)) for p, c in _cuts(keys, parts)]
+
+
 def _requests(blocks: DataFrame, parts: int) -> DataFrame:
     """Each block's distinct words and pairs, with their counts in its training texts, by counting partition."""
 
@@ -136,7 +153,7 @@ def _requests(blocks: DataFrame, parts: int) -> DataFrame:
                     cuts = _cuts(keys, parts)
                     yield pa.record_batch(
                         [pa.array([kind] * len(cuts), pa.string()), pa.array([p for p, _ in cuts], pa.int32()), pa.array([row["block"]] * len(cuts), pa.string()),
-                         pa.array([keys[c].tobytes() for _, c in cuts], pa.binary()), pa.array([_packed(count[c]) for _, c in cuts], pa.binary())],
+                         pa.array(_gaps(keys, parts), pa.binary()), pa.array([_packed(count[c]) for _, c in cuts], pa.binary())],
                         ["kind", "part", "block", "keys", "counts"],
                     )
 
@@ -144,8 +161,9 @@ def _requests(blocks: DataFrame, parts: int) -> DataFrame:
 
 
 def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys of all requests, the place of each request's keys there, and where each request ends."""
-    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in rows["keys"]]
+    """Distinct keys of all requests, counted from the partition's start, the place of each
+    request's keys there, and where each request ends."""
+    keys = [np.cumsum(_unpacked(k.as_py()).view(np.uint64)) for k in rows["keys"]]
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
     return known, at, np.cumsum([len(k) for k in keys])
 
@@ -156,7 +174,6 @@ def _counted(rows: pa.Table) -> pa.Table:
     known, at, ends = _joined(rows)
     count = np.concatenate([_unpacked(c.as_py()) for c in rows["counts"]])
     total = np.bincount(at, count, len(known)).astype(np.int64)
-    total[total < 2] *= rows["kind"][0].as_py() == "word"
     seen = np.flatnonzero(count)
     adds = np.zeros(len(at), np.int64)
     adds[seen[np.unique(at[seen], return_index=True)[1]]] = 1
@@ -229,30 +246,29 @@ def _answers(row: dict, kind: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _context_sums(answered: DataFrame, parts: int, m: Model) -> DataFrame:
     """For each word of each block: the discounted counts of the pairs that it begins, and the probabilities of
-    their second words, summed over the kept pairs of all blocks."""
+    their second words, summed over the pairs of all blocks."""
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
+                row = batch.slice(i, 1).drop_columns(["keys"]).to_pylist()[0]
                 one = Block.read(row)
                 word, (times, adds) = m.word_probability(_answers(row, "word")[0]), _answers(row, "pair")
-                adds &= times > 0
                 first = one.first[adds]
                 own = np.bincount(one.context[first], _discounted(times[adds], m.pair_factor), len(one.words))
                 below = np.bincount(one.context[first], word[one.numbers[first]], len(one.words))
                 cuts = _cuts(one.words, parts)
                 yield pa.record_batch(
                     [pa.array([p for p, _ in cuts], pa.int32()), pa.array([row["block"]] * len(cuts), pa.string()),
-                     *(pa.array([x[c].tobytes() for _, c in cuts], pa.binary()) for x in (one.words, own, below))],
+                     pa.array(_gaps(one.words, parts), pa.binary()), *(pa.array([_packed(x.view(np.int64)[c]) for _, c in cuts], pa.binary()) for x in (own, below))],
                     ["part", "block", "keys", "own", "below"],
                 )
 
     def summed(rows: pa.Table) -> pa.Table:
         known, at, ends = _joined(rows)
         for name in ("own", "below"):
-            total = np.bincount(at, np.concatenate([np.frombuffer(x.as_buffer()) for x in rows[name]]), len(known))
-            sums = pa.array([x.tobytes() for x in np.split(total[at], ends[:-1])], pa.binary())
+            total = np.bincount(at, np.concatenate([_unpacked(x.as_py()).view(float) for x in rows[name]]), len(known))
+            sums = pa.array([_packed(x.view(np.int64)) for x in np.split(total[at], ends[:-1])], pa.binary())
             rows = rows.set_column(rows.column_names.index(name), name, sums)
         return rows.set_column(rows.column_names.index("keys"), "keys", pa.nulls(len(rows), pa.binary()))
 
@@ -264,8 +280,8 @@ def _scored(row: dict, m: Model) -> tuple[np.ndarray, ...]:
     one = Block.read(row)
     seen, times = _answers(row, "word")[0], _answers(row, "pair")[0]
     sums = sorted((r["part"], r["own"], r["below"]) for r in row["sums"])
-    own, below = (np.concatenate([np.frombuffer(r[k]) for r in sums]) for k in (1, 2))
-    # What a context's kept pairs leave, over what their second words leave.
+    own, below = (np.concatenate([_unpacked(r[k]).view(float) for r in sums]) for k in (1, 2))
+    # What a context's pairs leave, over what their second words leave.
     context = np.maximum(seen, 1)
     own = own / context
     scale = np.minimum(1.0, context / (context + 1) / np.maximum(own, 1e-300))
@@ -297,8 +313,8 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id") -> DataFram
     model = _model(counts, int(trained))
     answers = counts.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("kind", "part", "counts")).alias("found"))
     answered = blocks.join(answers, "block")
-    _context_sums(answered.select("block", "training", "sizes", "words", "numbers", "found"), parts, model).write.parquet(f"{path}/contexts")
-    sums = spark.read.parquet(f"{path}/contexts").groupBy("block").agg(F.collect_list(F.struct("part", "own", "below")).alias("sums"))
+    # Both uses of the answered blocks have the same columns, so that these are shuffled only once.
+    sums = _context_sums(answered, parts, model).groupBy("block").agg(F.collect_list(F.struct("part", "own", "below")).alias("sums"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -87,16 +87,15 @@ def test_chances_after_each_context_sum_to_one(spark):
     assert max(abs(np.linalg.eigvals(steps))) == pytest.approx(1, abs=1e-9)
 
 
-def katz_score(tokens: list[str], word: Counter, pair: Counter, least: int) -> float:
+def katz_score(tokens: list[str], word: Counter, pair: Counter) -> float:
     """Log10 probability of a text by the model's definition, one word at a time."""
-    kept = {k: n for k, n in pair.items() if n >= least}
-    factor = [katz.discounts(np.array([sum(n == r for n in c.values()) for r in range(katz.DISCOUNTED + 2)])) for c in (word, kept)]
+    factor = [katz.discounts(np.array([sum(n == r for n in c.values()) for r in range(katz.DISCOUNTED + 2)])) for c in (word, pair)]
     cut = lambda n, f: n * (f[n] if n <= katz.DISCOUNTED else 1)
     total = sum(word.values())
     single = {w: cut(n, factor[0]) / total for w, n in word.items()}
     unseen, score = 1 - sum(single.values()), 0.0
     for v, w in zip(["</s>", *tokens], tokens):
-        after = {b: cut(n, factor[1]) / word[v] for (a, b), n in kept.items() if a == v}
+        after = {b: cut(n, factor[1]) / word[v] for (a, b), n in pair.items() if a == v}
         own = sum(after.values())
         scale = min(1, word[v] / (word[v] + 1) / own) if own else 1
         rest = (1 - own * scale) / (1 - sum(single[b] for b in after))
@@ -111,7 +110,17 @@ def test_pairs_of_all_words_count_in_a_large_vocabulary(spark):
     got = {r["doc_id"]: r["score"] for r in katz.score_texts(table, "doc_id < 2").collect()}
     word, pair = Counter([*many, "</s>"] * 2), Counter([*zip(["</s>", *many], [*many, "</s>"])] * 2)
     for key, text in rows[2:]:
-        assert got[key] == pytest.approx(katz_score([*text.split(), "</s>"], word, pair, 2))
+        assert got[key] == pytest.approx(katz_score([*text.split(), "</s>"], word, pair))
+
+
+def test_pairs_seen_once_are_scored_as_pairs(docs):
+    got = {r["doc_id"]: r["score"] for r in katz.score_texts(docs, "doc_id % 3 <> 0").collect()}
+    tokens = {k: [*w, "</s>"] for k, w in token_lists(docs).items()}
+    word = Counter(t for k, w in tokens.items() if k % 3 for t in w)
+    pair = Counter(p for k, w in tokens.items() if k % 3 for p in zip(["</s>", *w], w))
+    assert 1 in pair.values()
+    for key in (0, 3, 4, 5, 9, 10, 12, 40):
+        assert got[key] == pytest.approx(katz_score(tokens[key], word, pair))
 
 
 def test_language_model_without_training_texts(docs):
