@@ -7,7 +7,8 @@ within a size, groups are told apart by their order of text hash. A group that h
 a shard's fair share makes its shard larger than the others.
 
 A text's size is its UTF-8 bytes plus 1. Null and empty texts have size 1 and form one group
-each. Rows that repeat a key get slots of their own.
+each. Rows that repeat a key get slots of their own. Places are worked out on keys, sizes and
+hashes; the documents themselves are shuffled once, to be given their places.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import heapq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingstats.llm.matching import hand_out
+
 SHARDS = 16
 #: Rows of one shard, or groups of one size, that one task numbers.
 RUN_ROWS = 20_000
@@ -69,14 +72,14 @@ def numbered(rows: DataFrame, groups: list[str], order: list[str], runs: int, na
 
 
 def shard_documents(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS) -> DataFrame:
-    """(key, size, text_crc32, shard, slot): each document's shard, and its place there from 0."""
+    """The documents with all their columns, and ``shard`` and ``slot``: each one's shard, and its place there from 0."""
     text = F.col("text")
+    group = F.coalesce(F.md5(text), F.lit(""))
     rows = docs.select(
         key,
         (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
-        F.coalesce(F.md5(text), F.lit("")).alias("group"),
-    ).checkpoint()  # the texts are read once
+        group.alias("group"),
+    ).checkpoint()  # what follows needs no texts
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
     sizes = {r["bytes"]: r["n"] for r in groups.groupBy("bytes").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan, at = [], 0
@@ -89,7 +92,6 @@ def shard_documents(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS)
     ranked = numbered(groups, ["bytes"], ["group"], runs, "rank")
     ranges = docs.sparkSession.createDataFrame(plan, "bytes long, lo long, hi long, shard int")
     placed = ranked.join(ranges, "bytes").where("rank >= lo and rank < hi").select("group", "shard")
-    dealt = rows.join(placed, "group").drop("group")
-    return numbered(dealt, ["shard"], [key, "text_crc32"], 1 + sum(sizes.values()) // RUN_ROWS, "slot").select(
-        key, "size", "text_crc32", "shard", "slot"
-    )
+    dealt = numbered(rows.join(placed, "group"), ["shard"], [key, "group"], 1 + sum(sizes.values()) // RUN_ROWS, "slot")
+    found = dealt.select(F.col(key).alias("__key"), F.col("group").alias("__group"), "shard", "slot")
+    return hand_out(docs, found, [(F.col(key), "__key"), (group, "__group")], ["shard", "slot"])

@@ -156,6 +156,14 @@ def test_shards_are_level_and_keep_equal_texts_together(docs):
         assert sorted(r["slot"] for r in rows if r["shard"] == k) == list(range(sum(r["shard"] == k for r in rows)))
 
 
+def test_shards_hold_the_whole_documents(spark):
+    rows = [(1, "a b", "en", "s", 3), (1, "a b", "de", "t", 3), (1, "c", "en", None, 1), (None, None, None, None, None), (None, "", "en", "s", 0)]
+    got = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), shards=2)
+    assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
+    found = got.collect()
+    assert Counter(tuple(r)[:5] for r in found) == Counter(rows) and len({(r["shard"], r["slot"]) for r in found}) == 5
+
+
 def test_schedule_equals_a_plain_heap():
     import heapq
 
