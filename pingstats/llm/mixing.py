@@ -10,8 +10,8 @@ more than once oftener than another.
 
 A source's target is its weight's share of all words, but at most ``MOST_REPEATS`` times its
 own; what exceeds that goes to the other sources by weight. Null is a source of its own. Null
-and empty texts have no words and are never taken. Documents are told apart by their key: rows
-that share key, source and size are taken alike. The list of sources, not of documents, passes
+and empty texts have no words and are never taken. Documents are told apart by their place in
+their source's stream, so keys may repeat or be null. The list of sources, not of documents, passes
 through the Spark driver.
 """
 
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingstats.llm.matching import hand_out
 from pingstats.llm.words import SPACES, utf8
 
 BLOCK_WORDS = 128
@@ -35,6 +36,10 @@ _ROUNDS = 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def targets(sizes: list[int], weights: list[float], most: float = MOST_REPEATS) -> list[float]:
     """Words to take from each source."""
     out = [0.0] * len(sizes)
@@ -83,13 +88,13 @@ def draw_counts(blocks: list[int], shards: int, seed: int) -> np.ndarray:
 class Mix:
     """The parts of a mix. ``sources``: (source, source_size, target, source_no, n_blocks).
     ``docs``: (key, source, size, source_no, start), the place of each document in its source's stream.
-    ``taken``: (shard, slot, source_no, block, key, first_word, n_words), the pieces of documents in each slot."""
+    ``taken``: (shard, slot, source_no, block, start, key, source, size, first_word, n_words), the pieces of documents in
+    each slot. ``source_no`` and ``start`` tell documents that have words apart."""
 
     def __init__(self, docs: DataFrame, key: str = "doc_id", weights: tuple[float, ...] = (1, 2, 3), seed: int = 1):
         spark = docs.sparkSession
-        size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
         # Reading the texts once is enough: what follows needs sizes only.
-        sized = docs.select(key, "source", size.alias("size")).checkpoint()
+        sized = docs.select(key, "source", _size().alias("size")).checkpoint()
         found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
         found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
         sizes = [r["size"] for r in found]
@@ -111,7 +116,7 @@ class Mix:
         pieces = self.docs.where("size > 0").select("*", F.explode(F.sequence(first, last)).alias("block"))
         begin = F.greatest(F.col("block") * BLOCK_WORDS, "start")
         end = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("start") + F.col("size"))
-        pieces = pieces.select("source_no", "block", key, (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
+        pieces = pieces.select("source_no", "block", "start", key, "source", "size", (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
         # Draws grow with the documents, though they come from a short table: never broadcast them.
         self.taken = _slots(spark, draws, blocks, seed).hint("merge").join(pieces.hint("merge"), ["source_no", "block"])
 
@@ -150,16 +155,22 @@ def _slots(spark, draws: list[int], blocks: list[int], seed: int) -> DataFrame:
 def mix_shares(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """(key, size, source_size, target, taken): how many words of each document the mix takes."""
     mix = Mix(docs, key)
-    taken = mix.taken.groupBy(key).agg(F.sum("n_words").alias("taken"))
-    rows = mix.docs.join(F.broadcast(mix.sources.drop("source", "n_blocks")), "source_no").join(taken, key, "left")
-    return rows.select(key, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = mix.taken.groupBy("source_no", "start").agg(F.sum("n_words").alias("taken"))
+    rows = mix.docs.join(F.broadcast(mix.sources.drop("source", "n_blocks")), "source_no").join(taken, ["source_no", "start"], "left")
+    # A document without words starts where the next one does.
+    words = F.when(F.col("size") > 0, F.col("taken"))
+    return rows.select(key, "size", "source_size", "target", F.coalesce(words, F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix as documents: each comes as often as any of its blocks was drawn, cut to the blocks drawn that often."""
-    pieces = Mix(docs, key).taken.groupBy(key, "first_word", "n_words").agg(F.count(F.lit(1)).alias("times"))
-    pieces = pieces.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words", "times"))).alias("__pieces"))
-    rows = docs.join(pieces, key).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.array_max("__pieces.times"))).alias("__time"), "__pieces")
+    place = ["source_no", "start", F.col(key).alias("__key"), F.col("source").alias("__source"), F.col("size").alias("__size")]
+    pieces = Mix(docs, key).taken.select(*place, "first_word", "n_words")
+    pieces = pieces.groupBy(*pieces.columns).agg(F.count(F.lit(1)).alias("times"))
+    runs = F.sort_array(F.collect_list(F.struct("first_word", "n_words", "times")))
+    pieces = pieces.groupBy("source_no", "start", "__key", "__source", "__size").agg(runs.alias("__pieces"))
+    same = [(F.col(key), "__key"), (F.col("source"), "__source"), (_size(), "__size")]
+    rows = hand_out(docs, pieces, same, ["__pieces"]).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.array_max("__pieces.times"))).alias("__time"), "__pieces")
     runs = F.filter("__pieces", lambda p: p["times"] >= F.col("__time"))
     rows = rows.select(*docs.columns, F.transform(runs, lambda p: p["first_word"]).alias("__first"), F.transform(runs, lambda p: p["n_words"]).alias("__words"))
 

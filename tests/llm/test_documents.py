@@ -140,6 +140,22 @@ def test_mix_meets_targets_and_repeats(docs):
     assert sum(len(WORD.findall(r["text"])) for r in mixed) == sum(r["taken"] for r in rows)
 
 
+def test_mix_tells_rows_with_equal_or_null_keys_apart(spark):
+    sizes = [(1, 300), (1, 300), (1, 40), (None, 200), (None, 200), (None, 0), (2, 0), (2, 500)]
+    rows = [(k, " ".join(words(n, i)), "en", "ab"[i % 2], 0) for i, (k, n) in enumerate(sizes)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    shares = mixing.mix_shares(table).collect()
+    assert Counter((r["doc_id"], r["size"]) for r in shares) == Counter(sizes)
+    assert all(r["taken"] <= 3 * r["size"] for r in shares)
+    assert abs(sum(r["taken"] for r in shares) - sum(n for _, n in sizes)) <= 2 * mixing.BLOCK_WORDS
+    taken, mixed = Counter(), Counter()
+    for r in shares:
+        taken[r["doc_id"]] += r["taken"]
+    for r in mixing.mixed_documents(table).collect():
+        mixed[r["doc_id"]] += len(WORD.findall(r["text"]))
+    assert taken[None] and +taken == +mixed
+
+
 def test_targets_reshare_what_exceeds_the_cap():
     assert mixing.targets([10, 1000, 0], [3, 1, 2]) == [30.0, 980.0, 0.0]
     assert mixing.targets([], []) == []
