@@ -1,8 +1,8 @@
 """Text quality by nearest-neighbour voting in a latent semantic space.
 
-Each text is described by how often runs of three character classes occur in it (letters by
-case, digits, spaces, each kind of mark) and how often a word repeats the one before. A
-singular value decomposition of a labelled sample turns these counts into short vectors. The
+Each text is described by all its words, hashed to ``BUCKETS`` terms. Added to them are how often
+runs of three character classes occur (letters by case, digits, spaces, marks) and how often a
+word repeats the one before, so that texts of new words can be told as well. A singular value decomposition of a labelled sample turns these counts into short vectors. The
 sample's vectors are broadcast: their number is bounded by ``SAMPLE_DOCS``. Every document is
 then compared with all of them by exact cosine products, block by block, and its nearest
 neighbours vote with their similarity as weight.
@@ -22,42 +22,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingstats.llm.words import SPACES, hash_words, keep_rows, slices, utf8
+from pingstats.llm.words import MARKS, SPACES, hash_words, keep_rows, slices, utf8
 
-#: Labelled documents used at most; 16 KB of counts each on the way to the Spark driver.
+#: Labelled documents used at most; the Spark driver holds 66 KB of counts for each.
 SAMPLE_DOCS = 2000
 DIMENSIONS = 32
 NEIGHBOURS = 15
 
-_OTHER_MARKS = 12
-_CLASSES = 16
+#: Terms that words are hashed to.
+BUCKETS = 2**14
+_CLASSES = 5
 _CLASS = np.full(256, 1, np.int64)
-for _b in range(128):
-    _c = chr(_b)
-    if _c.isupper():
-        _CLASS[_b] = 2
-    elif _c.isdigit():
-        _CLASS[_b] = 3
-    elif SPACES[_b]:
-        _CLASS[_b] = 0
-    elif not _c.isalpha():
-        _CLASS[_b] = 4 + ".,!#$%&*".find(_c) if _c in ".,!#$%&*" else _OTHER_MARKS + _b % 4
-TERMS = _CLASSES**3 + 1
+_CLASS[65:91] = 2
+_CLASS[48:58] = 3
+_CLASS[MARKS] = 4
+_CLASS[SPACES] = 0
+TERMS = BUCKETS + _CLASSES**3 + 1
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
-    """One row of TERMS counts per text."""
+    """One row of TERMS counts per text: of its words, then of its runs of characters."""
     data, at = utf8(texts)
     n = len(at) - 1
     out = np.zeros((n, TERMS), np.float32)
     kind = _CLASS[data]
     runs = (kind[:-2] * _CLASSES + kind[1:-1]) * _CLASSES + kind[2:] if len(kind) > 2 else kind[:0]
-    words = hash_words(texts)
+    words = hash_words(texts, MARKS)
+    term = (words.hash % np.uint64(BUCKETS)).astype(np.int64)
     same = np.concatenate([[False], words.hash[1:] == words.hash[:-1]])
     for i in range(n):
-        if at[i + 1] - at[i] > 2:
-            out[i, :-1] = np.bincount(runs[at[i] : at[i + 1] - 2], minlength=TERMS - 1)
         lo, hi = words.first[i], words.first[i + 1]
+        out[i, :BUCKETS] = np.bincount(term[lo:hi], minlength=BUCKETS)
+        if at[i + 1] - at[i] > 2:
+            out[i, BUCKETS:-1] = np.bincount(runs[at[i] : at[i + 1] - 2], minlength=_CLASSES**3)
         out[i, -1] = 3 * np.count_nonzero(same[lo + 1 : hi])
     return out
 
@@ -73,8 +70,11 @@ class Neighbours(NamedTuple):
 
 
 def _weighed(counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    shares = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * weight
-    return shares / np.maximum(np.linalg.norm(shares, axis=1, keepdims=True), 1e-9)
+    """Weighted shares; words and characters count alike, however many there are of each."""
+    out = np.sqrt(counts) * weight
+    for part in (out[:, :BUCKETS], out[:, BUCKETS:]):
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
+    return out
 
 
 def fit(sample: DataFrame) -> Neighbours:
@@ -83,26 +83,35 @@ def fit(sample: DataFrame) -> Neighbours:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = [r.astype(np.float32).tobytes() for r in term_counts(part["text"])]
-                yield pa.record_batch([part["label"].cast(pa.int32()), pa.array(rows, pa.binary())], ["label", "counts"])
-
-    rows = sample.select("label", "text").mapInArrow(counted, "label int, counts binary").toArrow()
+                for i in range(0, part.num_rows, 256):
+                    some = part.slice(i, 256)
+                    counts = term_counts(some["text"])
+                    terms = [np.flatnonzero(r).astype(np.int32) for r in counts]
+                    columns = [pa.array([x.tobytes() for x in c], pa.binary()) for c in (terms, [r[t] for r, t in zip(counts, terms)])]
+                    yield pa.record_batch([some["label"].cast(pa.int32()), *columns], ["label", "terms", "counts"])
+
+    rows = sample.select("label", "text").mapInArrow(counted, "label int, terms binary, counts binary").toArrow()
     labels = rows["label"].to_numpy().astype(np.float32)
     if not len(labels):
         return Neighbours(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
-    counts = np.stack([np.frombuffer(x.as_py(), np.float32) for x in rows["counts"]])
+    counts = np.zeros((len(labels), TERMS), np.float32)
+    for row, terms, n in zip(counts, rows["terms"], rows["counts"]):
+        row[np.frombuffer(terms.as_py(), np.int32)] = np.frombuffer(n.as_py(), np.float32)
+    return _fitted(counts, labels)
+
+
+def _fitted(counts: np.ndarray, labels: np.ndarray) -> Neighbours:
     full = counts.sum(1) > 0
     prior = float(labels.mean())
     counts, labels = counts[full], labels[full]
     weight = np.log1p(len(counts) / (1 + (counts > 0).sum(0))).astype(np.float32)
     x = _weighed(counts, weight)
-    # The right singular vectors of x come from its smaller Gram matrix.
-    used = np.flatnonzero(x.any(0))
-    order = np.lexsort((labels, x[:, used].sum(1)))
+    order = np.lexsort((labels, x.sum(1)))
     x, labels = x[order], labels[order]
-    values, vectors = np.linalg.eigh((x[:, used].T @ x[:, used]).astype(np.float64))
-    axes = np.zeros((TERMS, min(DIMENSIONS, len(used))), np.float32)
-    axes[used] = vectors[:, ::-1][:, : axes.shape[1]]
+    # The right singular vectors of x come from its smaller Gram matrix, that of the texts.
+    values, vectors = np.linalg.eigh((x @ x.T).astype(np.float64))
+    best = [i for i in range(len(values) - 1, -1, -1) if values[i] > 1e-6][:DIMENSIONS]
+    axes = (x.T @ (vectors[:, best] / np.sqrt(values[best])).astype(np.float32)).astype(np.float32)
     return Neighbours(weight, axes, _unit(x @ axes), labels, prior)
 
 

@@ -234,6 +234,17 @@ def test_classifiers_tell_held_out_texts(spark):
     assert max(r["score"] for r in toxicity.score(table, toxicity.fit(nothing, 0.0)).collect()) < 1e-6
 
 
+def test_quality_is_told_by_wording_alone(spark):
+    rows = []
+    for i in range(300):
+        rng, poor = random.Random(i), i % 3 == 0
+        own = [f"{'xy'[poor]}{'abcdefghij'[rng.randrange(10)]}{'klmnopqrst'[rng.randrange(10)]}" for _ in range(60)]
+        rows.append((i, " ".join(own) + ".", int(not poor)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    got = {r["doc_id"]: r["score"] for r in quality.score(table, quality.fit(table.where("doc_id < 200"))).collect()}
+    assert all((got[i] >= 0.5) == bool(label) for i, _, label in rows[200:])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for made in (ngram_join.near_duplicates(none), katz.score_texts(none, "true"), mixing.mix_shares(none), mixing.mixed_documents(none), sharding.shard_documents(none)):
