@@ -70,11 +70,12 @@ class Neighbours(NamedTuple):
 
 
 def _weighed(counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Weighted shares; words and characters count alike, however many there are of each."""
-    out = np.sqrt(counts) * weight
-    for part in (out[:, :BUCKETS], out[:, BUCKETS:]):
-        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
-    return out
+    """Turn counts, in place, into weighted shares; words and characters count alike, however many there are of each."""
+    np.sqrt(counts, out=counts)
+    counts *= weight
+    for part in (counts[:, :BUCKETS], counts[:, BUCKETS:]):
+        part /= np.maximum(np.sqrt(np.einsum("ij,ij->i", part, part)), 1e-9)[:, None]
+    return counts
 
 
 def fit(sample: DataFrame) -> Neighbours:
@@ -94,20 +95,14 @@ def fit(sample: DataFrame) -> Neighbours:
     labels = rows["label"].to_numpy().astype(np.float32)
     if not len(labels):
         return Neighbours(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
-    counts = np.zeros((len(labels), TERMS), np.float32)
-    for row, terms, n in zip(counts, rows["terms"], rows["counts"]):
-        row[np.frombuffer(terms.as_py(), np.int32)] = np.frombuffer(n.as_py(), np.float32)
-    return _fitted(counts, labels)
-
-
-def _fitted(counts: np.ndarray, labels: np.ndarray) -> Neighbours:
-    full = counts.sum(1) > 0
     prior = float(labels.mean())
-    counts, labels = counts[full], labels[full]
-    weight = np.log1p(len(counts) / (1 + (counts > 0).sum(0))).astype(np.float32)
+    full = sorted((r["label"], r["terms"], r["counts"]) for r in rows.to_pylist() if r["terms"])
+    counts = np.zeros((len(full), TERMS), np.float32)
+    for row, (_, terms, n) in zip(counts, full):
+        row[np.frombuffer(terms, np.int32)] = np.frombuffer(n, np.float32)
+    labels = np.array([label for label, *_ in full], np.float32)
+    weight = np.log1p(len(counts) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32)
     x = _weighed(counts, weight)
-    order = np.lexsort((labels, x.sum(1)))
-    x, labels = x[order], labels[order]
     # The right singular vectors of x come from its smaller Gram matrix, that of the texts.
     values, vectors = np.linalg.eigh((x @ x.T).astype(np.float64))
     best = [i for i in range(len(values) - 1, -1, -1) if values[i] > 1e-6][:DIMENSIONS]
