@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingstats.llm import (
     decontaminate,
     katz,
+    licences,
     mixing,
     ngram_join,
     page_text,
     quality,
     sharding,
+    token_alignment,
     toxicity,
     url_filter,
     vector_search,
+    zone_clustering,
 )
 from pingstats.llm.samples import fold, labelled_sample, sample_ids
 from pingstats.sources.tables import read_table
@@ -126,3 +131,56 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+#: Phrases whose every place is reported, with their labels.
+LICENCE_PHRASES = [
+    licences.Notice("cc-by", "cc by"),
+    licences.Notice("gpl", "general public license"),
+    licences.Notice("reserved", "all rights reserved"),
+]
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names: by three phrases, and by the wording of common notices.
+
+    The score is the share of the best notice's words that the document has in their places; 0 without any."""
+    found = licences.find_notices(read_table(spark, data_dir, "documents"), LICENCE_PHRASES + licences.NOTICES)
+
+    def labels(notices: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))))
+
+    phrases = F.filter("notices", lambda n: n["notice"] < len(LICENCE_PHRASES))
+    places = F.transform(phrases, lambda n: n["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components, after ten rounds of k-means on whole numbers."""
+    found, centroids = zone_clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    within = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).cast("long").alias("cluster_inertia"))
+    sums = {r["cluster"]: r["cluster_inertia"] for r in within.collect()}
+    digests = zone_clustering.centroid_digests(centroids)
+    clusters = [(i, sums.get(i, 0), sum(sums.values()), digest) for i, digest in enumerate(digests)]
+    facts = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(facts), "cluster").select(*found.columns, "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens line up with a sentencepiece model's in every document.
+
+    Both files are read from the folder that the environment variable TOKENIZER_DIR names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256))
+    return found.withColumn("groups_sha256", digest).drop("alignment")
