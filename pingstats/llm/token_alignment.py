@@ -8,8 +8,11 @@ Character offsets and sentencepiece's spans give the coarse cuts. Several tokens
 then those of its bytes are told apart by the tokens' own bytes.
 
 Neither tokenizer joins a space to what stands before it, so a text can be cut before each space that follows
-another character. A task encodes each word that it meets once a block and not once a place. Counts of links
-are never broadcast: each block asks for those of its own links.
+another character. A task encodes each word that it meets once a block and not once a place.
+
+Linked tokens end at the same byte, so one's bytes end with the other's. A token therefore has no more partners than
+bytes (twice as many where a vocabulary has two tokens for a byte). This bounds the table of all linked pairs by the
+vocabularies, at under a million rows for the usual ones, whatever the number of texts; it is broadcast.
 
 Null and empty texts, and texts whose bytes a tokenizer changes, have no tokens: zeros and an empty alignment.
 Repeated rows count each.
@@ -25,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -33,10 +36,10 @@ from tokenizers import Tokenizer
 from pingstats.llm.words import slices, utf8
 from pingstats.session import new_work_dir
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 5_000_000
 #: Words encoded together, and words of a result that are joined at a time.
 _TOGETHER = 1000
-_JOINED_WORDS = 2_000_000
+_JOINED_WORDS = 300_000
 #: Last bytes of white space in UTF-8. Some other characters end with them too and merely are not cut after.
 _SPACE_ENDS = np.zeros(256, bool)
 _SPACE_ENDS[[*range(0x09, 0x0E), *range(0x1C, 0x21), *range(0x80, 0x8B), 0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
@@ -184,9 +187,19 @@ class Block(NamedTuple):
         changed[text[count[numbers] == 0]] = True
         return cls(np.where(changed, 0, sizes).astype(np.int32), numbers[~changed[text]].astype(np.int32), np.concatenate(codes), first, count)
 
+    def packed(self) -> bytes:
+        """The block as a compressed Arrow stream of one row."""
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in self]
+        row = pa.record_batch(lists, self._fields)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write(row)
+        return sink.getvalue().to_pybytes()
+
     @classmethod
-    def read(cls, row: pa.RecordBatch) -> Block:
-        return cls(*(np.frombuffer(row[name][0].as_buffer(), np.int32) for name in cls._fields))
+    def unpacked(cls, data: pa.BinaryScalar) -> Block:
+        with pa.ipc.open_stream(data.as_buffer()) as stream:
+            return cls(*(column.values.to_numpy() for column in stream.read_next_batch()))
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """(word, pair): each link of each distinct word, as the first tokenizer's id * 2**32 + the second's."""
@@ -204,23 +217,18 @@ class Block(NamedTuple):
 
 
 def _stored_blocks(docs: DataFrame, first_file: bytes, second_file: bytes) -> DataFrame:
-    """One row per block of texts: its id, the texts' keys, the fields of Block, and its pairs with their counts."""
+    """One row per block of texts: the texts' keys, the Block, and its pairs with their counts."""
     shared = docs.sparkSession.sparkContext.broadcast((first_file, second_file))
 
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         aligner = Aligner(*shared.value)
-        made = 0
 
         def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
             keys, texts = (pa.concat_arrays([p[name] for p in parts]) for name in ("key", "text"))
             found = Block.of(texts, aligner)
             pairs, times = found.pair_counts()
-            columns = {"block": pa.array([f"{TaskContext.get().partitionId()}-{made}"]), "keys": pa.array([keys.to_pylist()], pa.list_(keys.type))}
-            for name, value in (*zip(Block._fields, found), ("pairs", pairs), ("times", times)):
-                columns[name] = pa.array([value.tobytes()], pa.binary())
-            return pa.record_batch(list(columns.values()), list(columns))
+            packed = [pa.array([x], pa.binary()) for x in (found.packed(), pairs.tobytes(), times.tobytes())]
+            return pa.record_batch([pa.array([keys.to_pylist()], pa.list_(keys.type)), *packed], ["keys", "texts", "pairs", "times"])
 
         parts, size = [], 0
         for batch in batches:
@@ -229,33 +237,41 @@ def _stored_blocks(docs: DataFrame, first_file: bytes, second_file: bytes) -> Da
                 size += part["text"].nbytes
                 if size > BLOCK_BYTES:
                     yield block(parts)
-                    made, parts, size = made + 1, [], 0
+                    parts, size = [], 0
         if parts:
             yield block(parts)
 
     kind = docs.schema["key"].dataType.simpleString()
-    binary = ", ".join(f"{name} binary" for name in (*Block._fields, "pairs", "times"))
-    return docs.mapInArrow(stored, f"block string, keys array<{kind}>, {binary}")
+    return docs.mapInArrow(stored, f"keys array<{kind}>, texts binary, pairs binary, times binary")
 
 
-def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, pair, n) of every block's pairs."""
-    for batch in batches:
-        for block, pairs, times in zip(batch["block"], batch["pairs"], batch["times"]):
-            pairs = np.frombuffer(pairs.as_buffer(), np.int64)
-            yield pa.record_batch(
-                [pa.repeat(block, len(pairs)), pa.array(pairs), pa.array(np.frombuffer(times.as_buffer(), np.int64))], ["block", "pair", "n"]
-            )
+class Links(NamedTuple):
+    """All linked pairs, ascending; how many links each has; whether no pair with the same second id has more."""
 
+    pairs: np.ndarray
+    total: np.ndarray
+    best: np.ndarray
 
-def _results(row: pa.RecordBatch, marks: list[str]) -> Iterator[pa.RecordBatch]:
+    @classmethod
+    def of(cls, blocks: DataFrame) -> Links:
+        def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in zip(batch["pairs"], batch["times"]):
+                    yield pa.record_batch([pa.array(np.frombuffer(x.as_buffer(), np.int64)) for x in row], ["pair", "n"])
+
+        counts = blocks.select("pairs", "times").mapInArrow(exploded, "pair long, n long")
+        found = counts.groupBy("pair").agg(F.sum("n").alias("total")).toArrow().sort_by("pair")
+        pairs, total = (found[name].to_numpy() for name in ("pair", "total"))
+        second = pairs & (2**32 - 1)
+        most = np.zeros(int(second.max(initial=0)) + 1, np.int64)
+        np.maximum.at(most, second, total)
+        return cls(pairs, total, total == most[second])
+
+
+def _results(keys: pa.Array, one: Block, links: Links, marks: list[str]) -> Iterator[pa.RecordBatch]:
     """The finished rows of one block; ``marks`` is the text of each code."""
-    one = Block.read(row)
     word, pair = one.links()
-    answer = row["found"][0].values
-    known, total, best = (answer.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-    order = np.argsort(known)
-    at = order[np.searchsorted(known[order], pair)]
+    at = np.searchsorted(links.pairs, pair)
     n = len(one.first)
     tokens = one.codes[np.repeat(one.first - np.cumsum(one.count) + one.count, one.count) + np.arange(one.count.sum())]
     owner = np.repeat(np.arange(n), one.count)
@@ -264,10 +280,10 @@ def _results(row: pa.RecordBatch, marks: list[str]) -> Iterator[pa.RecordBatch]:
         "n_b": np.bincount(owner[tokens % 4 >= 2], minlength=n),
         "n_groups": np.bincount(owner[tokens % 4 == 3], minlength=n),
         "n_links": np.bincount(word, minlength=n),
-        "n_best": np.bincount(word[best[at]], minlength=n),
+        "n_best": np.bincount(word[links.best[at]], minlength=n),
         "count_sum": np.zeros(n, np.int64),
     }
-    np.add.at(of_word["count_sum"], word, total[at])
+    np.add.at(of_word["count_sum"], word, links.total[at])
     ends = np.cumsum(one.sizes)
     columns = {}
     for name, value in of_word.items():
@@ -276,7 +292,6 @@ def _results(row: pa.RecordBatch, marks: list[str]) -> Iterator[pa.RecordBatch]:
     items = list(map(marks.__getitem__, one.codes.tolist()))
     texts = ["".join(items[lo : lo + count]) for lo, count in zip(one.first.tolist(), one.count.tolist())]
     numbers = one.numbers.tolist()
-    keys = row["keys"][0].values
     lo = 0
     while lo < len(ends):
         before = ends[lo] - one.sizes[lo]
@@ -302,22 +317,16 @@ def align_tokens(docs: DataFrame, first_file: str, second_file: str, key: str =
     path = f"{new_work_dir(spark, 'token-alignment')}/blocks"
     _stored_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), *files).write.parquet(path)
     blocks = spark.read.parquet(path)
-    asked = blocks.select("block", "pairs", "times").mapInArrow(_exploded, "block string, pair long, n long")
-    totals = asked.groupBy("pair").agg(F.sum("n").alias("total"))
-    # A token of the second tokenizer has no more pairs than the first one has tokens.
-    most = F.max("total").over(Window.partitionBy(F.col("pair") % F.lit(2**32)))
-    totals = totals.withColumn("best", F.col("total") == most)
-    answers = asked.select("block", "pair").join(totals, "pair").groupBy("block").agg(F.collect_list(F.struct("pair", "total", "best")).alias("found"))
-    answered = blocks.drop("pairs", "times").join(answers, "block", "left")
+    links = spark.sparkContext.broadcast(Links.of(blocks))
     aligner = Aligner(*files)
     most_tokens = max(len(aligner.bytes_a.size), len(aligner.bytes_b.size))
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = [f"{i}{end}" for i in range(most_tokens) for end in (",", "|", ",", ";")]
         for batch in batches:
-            for i in range(batch.num_rows):
-                yield from _results(batch.slice(i, 1), marks)
+            for keys, texts in zip(batch["keys"], batch["texts"]):
+                yield from _results(keys.values, Block.unpacked(texts), links.value, marks)
 
     kind = docs.schema[key].dataType.simpleString()
     counts = ", ".join(f"{name} long" for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    return answered.mapInArrow(finished, f"key {kind}, {counts}, alignment string").withColumnRenamed("key", key)
+    return blocks.select("keys", "texts").mapInArrow(finished, f"key {kind}, {counts}, alignment string").withColumnRenamed("key", key)
