@@ -411,6 +411,7 @@ def upsert_store(spark: SparkSession, store: str, batch: DataFrame) -> None:
     after every task has finished reading the old ones, so the days can be read and
     replaced in one pass; a rerun with the same batch gives the same table.
     """
+    daily_store.finish_rewrite(spark, store)
     stored = _stored_days_of(spark, store, batch, PING_COLUMNS)
     merged = redelivery.upsert_by_identity(stored.select(*PING_COLUMNS), batch)
     daily_store.replace_days(merged, store)
@@ -422,6 +423,7 @@ def insert_new_into_store(spark: SparkSession, store: str, batch: DataFrame) ->
     The new rows are checkpointed before the append, so the returned rows stay what was
     appended and a rerun with the same batch appends nothing.
     """
+    daily_store.finish_rewrite(spark, store)
     stored = _stored_days_of(spark, store, batch, PING_COLUMNS)
     fresh = redelivery.new_identities(stored.select(*PING_COLUMNS), batch).checkpoint(eager=True)
     daily_store.append_days(fresh, store)
@@ -461,6 +463,14 @@ def daily_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_store.read_daily(spark, store)
 
 
+def store_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pings by day, sort each day by place, and read those from latitude 35 to 45 and longitude -100 to -80."""
+    store = posixpath.join(new_work_dir(spark, "store_clustering"), "store")
+    daily_store.write_daily(_pings(spark, data_dir), store)
+    maintenance.cluster_days(spark, store)
+    return maintenance.read_area(spark, store, (35.0, 45.0), (-100.0, -80.0))
+
+
 # Movement and places -------------------------------------------------------------------
 
 

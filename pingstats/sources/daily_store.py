@@ -10,16 +10,24 @@ the job commits, and a ``_SUCCESS`` marker is written last. A run that dies befo
 write stage leaves the previous table as it was; one that dies while writing leaves the
 folder without a marker. :func:`read_daily` refuses a folder without the marker, so
 readers see the last finished table or none, never part of a stopped run.
+
+Jobs that rewrite days of a store (:func:`rewrite_days`) first write them whole to a folder inside the store that
+readers don't see, and then put them in place. Every writer finishes a rewrite that was stopped in between before
+it does anything else, so no order of stops, reruns and other writes loses or doubles a row. Until then a day that
+was being put in place can be missing. Only one job may change a store at a time.
 """
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pingstats.functions.places import curve_place
 from pingstats.functions.time import UTC, up_day
 from pingstats.schema import PARTITION_COLUMN, PING_COLUMNS, PING_SCHEMA
 
@@ -46,6 +54,48 @@ def _by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", PARTITION_COLUMN)
 
 
+def _one_file_a_day(rows: DataFrame) -> DataFrame:
+    return rows.repartition(PARTITION_COLUMN)
+
+
+def _by_place(rows: DataFrame) -> DataFrame:
+    """Rows of a day in the order of a curve that keeps nearby positions together; those without one come first.
+
+    Ranges are cut by the timestamp too, so that a busy place is shared out."""
+    curve = rows.withColumn("__place", curve_place(F.col("latitude"), F.col("longitude")))
+    order = [PARTITION_COLUMN, "__place", "timestamp"]
+    return curve.repartitionByRange(*order).sortWithinPartitions(*order).drop("__place")
+
+
+#: Ways to lay out rewritten days, each with the folder where its days wait to be put in place.
+MERGED, BALANCED, CLUSTERED = "_merged_days", "_rewritten_days", "_clustered_days"
+_LAYOUTS: dict[str, Callable[[DataFrame], DataFrame]] = {MERGED: _one_file_a_day, BALANCED: _by_day, CLUSTERED: _by_place}
+
+
+def _write_days(rows: DataFrame, path: str, layout: str, mode: str) -> None:
+    """Overwrite the table, or with mode "dynamic" only the days in ``rows``."""
+    laid_out = _LAYOUTS[layout](rows)
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PARTITION_COLUMN).parquet(path)
+
+
+def finish_rewrite(spark: SparkSession, path: str) -> None:
+    """Put in place the days that a stopped rewrite has made ready; does nothing if there are none."""
+    for layout in _LAYOUTS:
+        ready = posixpath.join(path, layout)
+        if not is_complete(spark, ready):
+            continue
+        rows = read_daily(spark, ready)
+        if not rows.isEmpty():
+            _write_days(rows, path, layout, "dynamic")
+            _write_days(spark.createDataFrame([], rows.schema), ready, layout, "static")
+
+
+def rewrite_days(rows: DataFrame, path: str, layout: str = BALANCED) -> None:
+    """Replace the days in ``rows``, which may be read from the store itself."""
+    _write_days(rows, posixpath.join(path, layout), layout, "static")
+    finish_rewrite(rows.sparkSession, path)
+
+
 def write_daily(df: DataFrame, path: str, columns: list[str] | None = None, tz: str = UTC) -> None:
     """Replace everything under ``path`` with ``df`` partitioned by up day.
 
@@ -67,6 +117,7 @@ def replace_days(df: DataFrame, path: str, columns: list[str] | None = None, tz:
 
     Dynamic partition overwrite: rerunning with the same batch gives the same table.
     """
+    finish_rewrite(df.sparkSession, path)
     cols = columns or PING_COLUMNS
     out = _by_day(with_partition_day(df.select(*cols), tz))
     (
@@ -79,17 +130,55 @@ def replace_days(df: DataFrame, path: str, columns: list[str] | None = None, tz:
 
 def append_days(df: DataFrame, path: str, columns: list[str] | None = None, tz: str = UTC) -> None:
     """Add ``df``'s rows under their days; existing files are left untouched."""
+    finish_rewrite(df.sparkSession, path)
     cols = columns or PING_COLUMNS
     out = _by_day(with_partition_day(df.select(*cols), tz))
     out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
+def _files(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and how to make paths for it."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    return new_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), new_path
+
+
+def open_store(spark: SparkSession, path: str) -> None:
+    """Create an empty store at ``path`` unless it holds one; fails on what a stopped write has left."""
+    if is_complete(spark, path):
+        return
+    fs, new_path = _files(spark, path)
+    if fs.exists(new_path(path)) and len(fs.listStatus(new_path(path))):
+        raise FileExistsError(f"{path} holds files but no committed table")
+    empty = spark.createDataFrame([], PING_SCHEMA)
+    with_partition_day(empty).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
+def add_batch(df: DataFrame, path: str, name: str, tz: str = UTC) -> None:
+    """Add ``df``'s rows under their days, once for each ``name``, however often a stopped run is repeated.
+
+    The batch's files are written to a folder of that name and moved to their days one by one; the folder stays,
+    empty, as a record."""
+    spark = df.sparkSession
+    finish_rewrite(spark, path)
+    waiting = posixpath.join(path, "_batches", name)
+    if not is_complete(spark, waiting):
+        rows = _by_day(with_partition_day(df.select(*PING_COLUMNS), tz))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(waiting)
+    fs, new_path = _files(spark, path)
+    for day in fs.listStatus(new_path(waiting)):
+        if not day.isDirectory():
+            continue
+        target = new_path(path, day.getPath().getName())
+        fs.mkdirs(target)
+        for file in fs.listStatus(day.getPath()):
+            if file.getPath().getName().startswith("part-") and not fs.rename(file.getPath(), new_path(target, file.getPath().getName())):
+                raise OSError(f"can't move {file.getPath()} to {target}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed table (its ``_SUCCESS`` marker exists)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+    fs, new_path = _files(spark, path)
+    return bool(fs.exists(new_path(path, "_SUCCESS")))
 
 
 def read_daily(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 
 import pytest
@@ -250,3 +251,15 @@ def test_audit_over_files_equals_audit_over_lines(spark, tmp_path, sf001):
     from_files = audit.audit_csv_files(spark, str(folder), bands, str(tmp_path / "a"))
     from_lines = audit.feed_audit(spark, lines, bands, str(tmp_path / "b"))
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
+
+
+def test_backslashes_inside_quotes_escape_any_character(spark):
+    rng = random.Random(6)
+    # Made-up fields: quoted ones with backslashes before all kinds of characters, and plain ones.
+    inner = ["a", "b c", ",", "\\\"", "\\\\", "\\a", "\\,", "\\ ", "é"]
+    fields = lambda: ['"' + "".join(rng.choices(inner, k=rng.randint(1, 6))) + '"' if rng.random() < 0.5 else rng.choice(["x", "\\", "a\\b", "", '""']) for _ in range(3)]
+    lines = [",".join(fields()) for _ in range(500)] + ['"' + "\\a" * 2000 + '"', '"a\\b c"', '"a\\,b"']
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    got = csv_feed.parse_lines(table, keep=["line_no"]).select("line_no", "device_id", "id_type").collect()
+    want = {i: tuple((split_fields(line) + [None])[:2]) for i, line in enumerate(lines) if line}
+    assert {r["line_no"]: tuple(r)[1:] for r in got} == want

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pingstats.operators import accuracy, activity, completeness, duplicates
 from pingstats.schema import IDENTITY_COLUMNS, PING_COLUMNS
 from pingstats.streaming import reports
-from pingstats.streaming.ingest import read_ingested, start_csv_ingest
+from pingstats.streaming.ingest import start_csv_ingest
 from pingstats.plans.ingest import ingest_lines
-from pingstats.sources.daily_store import read_daily
+from pingstats.sources.daily_store import add_batch, append_days, open_store, read_daily, write_daily
 
 PARTS = 4
 
@@ -129,7 +129,7 @@ def test_streaming_csv_ingest_survives_restarts(spark, tmp_path, data_root):
         start_csv_ingest(spark, str(landing), store, ck, available_now=True).awaitTermination()
     batch_store = str(tmp_path / "batch")
     ingest_lines(lines, batch_store)
-    assert same(read_ingested(spark, store), read_daily(spark, batch_store))
+    assert same(read_daily(spark, store), read_daily(spark, batch_store))
 
 
 def test_reports_read_before_any_batch_are_empty(spark, tmp_path):
@@ -146,3 +146,48 @@ def test_snapshots_are_written_and_used(spark, split_pings, tmp_path):
     )
     assert os.path.isdir(os.path.join(sink, "snapshot", "at=2"))
     assert same(reports.read_duplicate_groups(spark, sink), duplicates.duplicate_groups(pings))
+
+
+def test_stream_and_batch_jobs_share_a_store(spark, tmp_path, pings_of):
+    landing, store, ck = tmp_path / "landing", str(tmp_path / "store"), str(tmp_path / "ck")
+    landing.mkdir()
+    run = lambda: start_csv_ingest(spark, str(landing), store, ck, available_now=True).awaitTermination()
+    devices = lambda: sorted(r["device_id"] for r in read_daily(spark, store).collect())
+    write_daily(pings_of([dict(device_id="old", timestamp=1000)]), store)
+    (landing / "1.csv").write_text("first,,1,1,1,1000\n")
+    run()
+    append_days(pings_of([dict(device_id="appended", timestamp=1000)]), store)
+    (landing / "2.csv").write_text("second,,1,1,1,n/a\n\n")
+    run()
+    run()
+    assert devices() == ["appended", "first", "old", "second"]
+
+
+def test_an_empty_feed_gives_an_empty_typed_store(spark, tmp_path):
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    start_csv_ingest(spark, str(landing), store, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    found = read_daily(spark, store)
+    assert found.count() == 0 and dict(found.dtypes)["date_partition"] == "date"
+
+
+def test_a_batch_is_added_once_however_often_it_runs(spark, tmp_path, pings_of):
+    store = str(tmp_path / "store")
+    open_store(spark, store)
+    batch = pings_of([dict(device_id=str(i), timestamp=i * 86_400_000) for i in range(4)] + [dict(device_id="no day")])
+    add_batch(batch, store, "one")
+    # Put one day's file back, as if the run had stopped before moving it.
+    day = "date_partition=1970-01-03"
+    file = next((tmp_path / "store" / day).glob("part-*"))
+    file.rename(tmp_path / "store" / "_batches" / "one" / day / file.name)
+    assert read_daily(spark, store).count() == 4
+    add_batch(batch, store, "one")
+    assert same(read_daily(spark, store).select(*PING_COLUMNS), batch)
+    add_batch(batch, store, "two")
+    assert read_daily(spark, store).count() == 10
+
+
+def test_a_stopped_write_is_no_store(spark, tmp_path):
+    (tmp_path / "date_partition=2026-03-01").mkdir()
+    with pytest.raises(FileExistsError):
+        open_store(spark, str(tmp_path))
