@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingstats.functions.time import UTC, millis_to_timestamp, valid_millis
+from pingstats.functions.time import UTC, millis_to_timestamp, seconds_to_date, up_day, valid_millis
 from pingstats.session import new_work_dir
 from pingstats.sources.csv_feed import parse_feed_lines, parse_lines, read_csv_files
 from pingstats.sources.daily_store import write_daily
@@ -121,7 +121,24 @@ def late_arrival_report(manifest: DataFrame, lines: DataFrame, lateness_hours: i
     )
 
 
+def day_settling(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per up day and delay in days, the rows that arrived with it, and the share that had arrived by then.
+
+    The delay is the UTC date on which a row's file landed minus the row's day; it is negative for rows dated after
+    their arrival. Good rows with a valid time count, repeats included. Rows are counted per file and day before
+    they meet the manifest."""
+    good = manifest_data_lines(manifest, lines).where(~F.col("bad_line"))
+    counts = good.groupBy("file_id", up_day("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n")).where("day is not null")
+    landed = seconds_to_date(F.floor(F.unix_micros("received_at") / 1_000_000))
+    delays = counts.join(manifest.select("file_id", landed.alias("landed")), "file_id")
+    rows = delays.groupBy("day", F.datediff("landed", "day").alias("delay_days")).agg(F.sum("n").alias("rows"))
+    whole = Window.partitionBy("day")
+    so_far = F.sum("rows").over(whole.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("arrived_share", so_far / F.sum("rows").over(whole))
+
+
 __all__ = [
+    "day_settling",
     "ingest_files",
     "ingest_lines",
     "late_arrival_report",

@@ -12,14 +12,28 @@ Jobs that store tables write them under a fresh folder inside the cluster's shar
 from __future__ import annotations
 
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingstats.functions.time import up_day
-from pingstats.operators import accuracy, activity, approx, completeness, duplicates, movement, quality, reach, redelivery
+from pingstats.operators import (
+    accuracy,
+    activity,
+    approx,
+    completeness,
+    device_summaries,
+    duplicates,
+    movement,
+    quality,
+    reach,
+    redelivery,
+    supplier_trends,
+    visits,
+)
 from pingstats.operators.normalize import normalize_pings as _normalize
-from pingstats.plans import audit, ingest, maintenance
+from pingstats.plans import audit, curation, ingest, maintenance
 from pingstats.schema import PARTITION_COLUMN, PING_COLUMNS
 from pingstats.session import new_work_dir
 from pingstats.sources import csv_feed, daily_store
@@ -331,6 +345,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.late_arrival_report(_manifest(spark, data_dir), _lines(spark, data_dir), 48)
 
 
+def day_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, how its rows arrive over the days around it, to know when a day's figures are final."""
+    return ingest.day_settling(_manifest(spark, data_dir), _lines(spark, data_dir))
+
+
 def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed, store it by day, and build the five standard reports from the store."""
     return audit.feed_audit(
@@ -499,3 +518,51 @@ def footfall_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_marginal_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers in the order of the devices each adds."""
     return reach.source_marginal_reach(_pings(spark, data_dir))
+
+
+def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and pings per day within 250 m of each position that the feed itself reports as a venue."""
+    pings = _pings(spark, data_dir)
+    venues = pings.where("device_id is not null and startswith(location_context, 'venue:')").where(up_day("timestamp").isNotNull())
+    return visits.site_visits(pings, venues)
+
+
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between areas of about five kilometres."""
+    return visits.trip_flows(_pings(spark, data_dir))
+
+
+def device_reach_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily device summaries per supplier; estimate from them the devices of a week, a fortnight and a month."""
+    path = posixpath.join(new_work_dir(spark, "device_reach_by_range"), "summaries")
+    device_summaries.store_summaries(_pings(spark, data_dir), path)
+    ranges = [(date(2026, 3, 1), date(2026, 3, 7)), (date(2026, 3, 5), date(2026, 3, 18)), (date(2026, 3, 1), date(2026, 3, 31))]
+    return device_summaries.reach_by_range(spark, path, ranges)
+
+
+# Trends and exports --------------------------------------------------------------------
+
+
+def supplier_accuracy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and day, how far its accuracy values differ from its four weeks before."""
+    return supplier_trends.supplier_accuracy_drift(_pings(spark, data_dir))
+
+
+def supplier_volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, its stretches of steady daily volume from 2026-01-30 to 2026-03-30."""
+    return supplier_trends.supplier_volume_shifts(_pings(spark, data_dir), date(2026, 1, 30), date(2026, 3, 30))
+
+
+def curated_daily_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend pings, quarantine unusable ones, store the rest by day, one per identity; read them back."""
+    work = new_work_dir(spark, "curated_daily_store")
+    store = posixpath.join(work, "store")
+    curation.curate_pings(_pings(spark, data_dir), store, posixpath.join(work, "quarantine"))
+    return daily_store.read_daily(spark, store)
+
+
+def pseudonymized_export(spark: SparkSession, data_dir: str, key: str = "test key") -> DataFrame:
+    """Export pings without device ids, addresses or exact places; read them back. Give a secret key of your own."""
+    out = posixpath.join(new_work_dir(spark, "pseudonymized_export"), "export")
+    curation.pseudonymized_pings(_pings(spark, data_dir), key.encode()).write.parquet(out)
+    return spark.read.parquet(out)
