@@ -159,6 +159,9 @@ def source_daily_volume_anomalies(df: DataFrame, factor: float = 3.0) -> DataFra
     seven calendar days before; flagged when above ``factor`` times that median or
     below it divided by ``factor``. Days without earlier data have a null median and flag.
 
+    A day without rows is reported with 0 if the supplier delivered in the seven days before it and any supplier
+    delivered on it, so an outage is flagged for its first week. Such days don't count in later medians.
+
     Rows are counted per (supplier, day) first, so each supplier's window holds one row
     per day it delivered, however many pings it sent.
     """
@@ -168,9 +171,12 @@ def source_daily_volume_anomalies(df: DataFrame, factor: float = 3.0) -> DataFra
         .groupBy("source_id", "day")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    expected = daily.select("source_id", F.explode(F.transform(F.sequence(F.lit(1), F.lit(7)), lambda i: F.date_add("day", i))).alias("day"))
+    silent = expected.distinct().join(daily.select("day").distinct(), "day", "left_semi").withColumn("rows", F.lit(0).cast("bigint"))
+    daily = daily.unionByName(silent).groupBy("source_id", "day").agg(F.sum("rows").alias("rows"))
     before = Window.partitionBy("source_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
     # The frame holds at most seven daily counts; their median is read off the sorted list.
-    window_rows = F.sort_array(F.collect_list("rows").over(before))
+    window_rows = F.sort_array(F.collect_list(F.when(F.col("rows") > 0, F.col("rows"))).over(before))
     n = F.size(window_rows)
     middle = F.element_at(window_rows, F.floor((n + 1) / 2).cast("int"))
     upper = F.element_at(window_rows, F.floor(n / 2 + 1).cast("int"))

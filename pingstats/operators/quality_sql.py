@@ -80,10 +80,16 @@ d AS (
   SELECT source_id, {day_of('up_s')} AS day, count(*) AS rows FROM k
   WHERE source_id IS NOT NULL AND up_s IS NOT NULL GROUP BY 1, 2
 ),
+e AS (
+  SELECT source_id, day, CAST(sum(rows) AS BIGINT) AS rows FROM (
+    SELECT source_id, day, rows FROM d UNION ALL
+    SELECT source_id, day + CAST(i AS INTEGER), 0 FROM d, range(1, 8) AS later(i)
+  ) WHERE day IN (SELECT day FROM d) GROUP BY 1, 2
+),
 m AS (
-  SELECT *, CAST(median(rows) OVER (
+  SELECT *, CAST(median(nullif(rows, 0)) OVER (
     PARTITION BY source_id ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
-  ) AS DOUBLE) AS trailing_median FROM d
+  ) AS DOUBLE) AS trailing_median FROM e
 )
 SELECT source_id, day, rows, trailing_median,
        rows > trailing_median * 3.0 OR rows * 3.0 < trailing_median AS anomaly

@@ -515,6 +515,13 @@ def footfall_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def private_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish blurred device counts per day and place of about five kilometres, as a table; read it back."""
+    out = posixpath.join(new_work_dir(spark, "private_footfall"), "published")
+    movement.private_footfall(_pings(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def source_marginal_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers in the order of the devices each adds."""
     return reach.source_marginal_reach(_pings(spark, data_dir))

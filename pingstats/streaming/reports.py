@@ -186,18 +186,18 @@ def start_duplicate_groups(
     interval: str = "1 minute",
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Keep rows per identity; each batch logs the identities whose count changed."""
+    """Keep rows per identity; each batch logs the repeated identities whose count changed."""
     counts = with_identity_key(pings).groupBy(*IDENTITY_KEY).agg(F.count(F.lit(1)).alias("count"))
     return _start_update_log(
         counts, sink, checkpoint, "duplicate_groups", available_now, interval,
-        _COUNTS_SCHEMA, _latest_counts, snapshot_every=snapshot_every,
+        _COUNTS_SCHEMA, _latest_counts, prepare=lambda batch: batch.where("count > 1"), snapshot_every=snapshot_every,
     )
 
 
 def read_duplicate_groups(spark: SparkSession, sink: str) -> DataFrame:
     """Identities currently held by two or more rows, with their row counts."""
     latest = _current(spark, sink, _COUNTS_SCHEMA, _latest_counts)
-    return finish_identity(latest.where(F.col("count") > 1)).select(*IDENTITY_COLUMNS, "count")
+    return finish_identity(latest).select(*IDENTITY_COLUMNS, "count")
 
 
 # Deduplicated events per device per day --------------------------------------------------

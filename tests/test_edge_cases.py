@@ -466,3 +466,13 @@ def test_volume_anomalies_against_the_days_before(pings_of):
         for r in quality.source_daily_volume_anomalies(pings_of(rows)).collect()
     }
     assert got == {0: (10, None, None), 1: (20, 10.0, False), 2: (100, 15.0, True), 10: (5, None, None)}
+
+
+def test_silent_days_are_volume_anomalies(pings_of):
+    day = 86_400_000
+    # Supplier a falls silent on the 12th; b delivers every other day up to the 30th.
+    rows = [dict(source_id="a", timestamp=M + d * day) for d in (0, 1) for _ in range(5)]
+    rows += [dict(source_id="b", timestamp=M + d * day) for d in range(0, 20, 2)]
+    found = {(r.source_id, (r.day - D10).days): (r.rows, r.trailing_median, r.anomaly) for r in quality.source_daily_volume_anomalies(pings_of(rows)).collect()}
+    assert {d: v for (s, d), v in found.items() if s == "a" and d > 1} == {d: (0, 5.0, True) for d in (2, 4, 6, 8)}
+    assert found["b", 1] == (0, 1.0, True) and ("b", 3) not in found and found["b", 18] == (1, 1.0, False)

@@ -163,3 +163,15 @@ def test_reach(rows):
 def test_reach_without_devices(pings_of):
     found = reach.source_marginal_reach(pings_of([dict(source_id="b"), dict(source_id="a"), dict(device_id="x")]))
     assert sorted(map(tuple, found.collect())) == [(1, "a", 0, 0, None), (2, "b", 0, 0, None)]
+
+
+def test_private_footfall_bounds_and_blurs_each_device(pings_of):
+    here = [dict(device_id=str(i), timestamp=M, latitude=10.0, longitude=10.0) for i in range(400)]
+    # One device in many places changes at most three counts; few devices in a place are withheld.
+    roaming = [dict(device_id="r", timestamp=M, latitude=20.0 + i, longitude=10.0) for i in range(50)]
+    df = pings_of(here * 2 + roaming + [dict(device_id="x", latitude=1.0, longitude=1.0)])
+    exact = movement.private_footfall(df, epsilon=1e9, least=1).collect()
+    assert [r.devices for r in exact if r.cell == cell_of(10.0, 10.0, 5)] == [400] and len(exact) == 4
+    counts = [movement.private_footfall(df, epsilon=0.5).collect() for _ in range(6)]
+    assert all(len(c) < 4 for c in counts) and len({max(r.devices for r in c) for c in counts}) > 1
+    assert all(abs(max(r.devices for r in c) - 400) < 150 for c in counts)
