@@ -40,6 +40,8 @@ TABLE_BITS = 25
 FREQUENT = 8
 _CLASS_FROM = np.array([2, 3, 4, 5, 6, FREQUENT, 12, 16, 32, 64, 128, 512, 2048, 16384, 2**20])
 _FREQUENT_CLASS = 1 + int(np.searchsorted(_CLASS_FROM, FREQUENT))
+#: Texts without candidates are told by a table of 2**FILTER_BITS bits: 4 MB.
+FILTER_BITS = 25
 #: Texts with fewer tokens index single tokens only.
 _SMALL_LEVEL = 4
 #: Posting lists compare their texts with so many different ones, so many times, before all pairs that are left.
@@ -189,6 +191,31 @@ def _indexed(docs: DataFrame, key: str, shared: Broadcast, width: int, percent:
     return rows.mapInArrow(indexed, f"key {kind}, n long, set long, entries array<long>, losses array<int>, shared binary")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """(set) of all sets in pairs (a, b); some several times."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("set"))
+
+
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose set is in ``wanted`` (set), and perhaps a few others.
+
+    Looks sets up in a table of fixed size, so that most other rows go before they are shuffled for an exact join."""
+    spark = rows.sparkSession
+    place = F.shiftrightunsigned("set", 64 - FILTER_BITS)
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    words = wanted.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(2**FILTER_BITS // 64, np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    shared = spark.sparkContext.broadcast(table)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["set"].to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            yield batch.filter(pa.array(shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0))
+
+    return rows.mapInArrow(found, rows.schema)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets that are similar enough."""
 
@@ -208,9 +235,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(size.toDF(side, f"n{side}", f"common{side}"), side)
     pairs = pairs.where(F.least("commona", "commonb") / 8 * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)
-    pairs = pairs.drop("commona", "commonb")
+    pairs = pairs.drop("commona", "commonb").checkpoint()
+    tokens = _likely(sets.select("set", "shared"), _ends(pairs))
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shared").alias(f"x{side}")), side)
+        pairs = pairs.join(tokens.toDF(side, f"x{side}"), side)
     return pairs.mapInArrow(verified, "a long, b long")
 
 
@@ -246,8 +274,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
     lists = postings.groupBy("entry").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b < last")
     stars = postings.join(lists, "entry").where("set <> b").select(F.col("set").alias("a"), "b").distinct().checkpoint()
     # From here on only sets that share an index entry matter.
-    met = stars.select(F.col("a").alias("set")).unionByName(stars.select(F.col("b").alias("set"))).distinct()
-    first_seen = texts.where("shared is not null").select("set", "n", "entries", "losses", "shared").join(met, "set", "left_semi")
+    met = _ends(stars).distinct()
+    first_seen = _likely(texts.where("shared is not null").select("set", "n", "entries", "losses", "shared"), met).join(met, "set", "left_semi")
     first_seen.dropDuplicates(["set"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     links = _linked(stars, sets, percent).checkpoint()
