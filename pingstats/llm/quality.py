@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from pingstats.llm.words import MARKS, SPACES, hash_words, keep_rows, slices, utf8
 
-#: Labelled documents used at most; the Spark driver holds 66 KB of counts for each.
+#: Labelled documents used at most; the Spark driver compares all with each other.
 SAMPLE_DOCS = 2000
 DIMENSIONS = 32
 NEIGHBOURS = 15
@@ -97,17 +97,52 @@ def fit(sample: DataFrame) -> Neighbours:
         return Neighbours(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
     prior = float(labels.mean())
     full = sorted((r["label"], r["terms"], r["counts"]) for r in rows.to_pylist() if r["terms"])
-    counts = np.zeros((len(full), TERMS), np.float32)
-    for row, (_, terms, n) in zip(counts, full):
-        row[np.frombuffer(terms, np.int32)] = np.frombuffer(n, np.float32)
     labels = np.array([label for label, *_ in full], np.float32)
-    weight = np.log1p(len(counts) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32)
-    x = _weighed(counts, weight)
-    # The right singular vectors of x come from its smaller Gram matrix, that of the texts.
-    values, vectors = np.linalg.eigh((x @ x.T).astype(np.float64))
+    x = _Sample.of([np.frombuffer(t, np.int32) for _, t, _ in full], [np.frombuffer(n, np.float32) for *_, n in full])
+    # The right singular vectors of the weighted shares come from their smaller Gram matrix, that of the texts.
+    gram = np.zeros((len(full), len(full)))
+    for _, part in x.slices():
+        gram += part @ part.T
+    values, vectors = np.linalg.eigh(gram)
     best = [i for i in range(len(values) - 1, -1, -1) if values[i] > 1e-6][:DIMENSIONS]
-    axes = (x.T @ (vectors[:, best] / np.sqrt(values[best])).astype(np.float32)).astype(np.float32)
-    return Neighbours(weight, axes, _unit(x @ axes), labels, prior)
+    turned = (vectors[:, best] / np.sqrt(values[best])).astype(np.float32)
+    axes, points = np.zeros((TERMS, len(best)), np.float32), np.zeros((len(full), len(best)), np.float32)
+    for at, part in x.slices():
+        axes[at] = part.T @ turned
+        points += part @ axes[at]
+    return Neighbours(x.weight, axes, _unit(points), labels, prior)
+
+
+class _Sample(NamedTuple):
+    """The sample's weighted shares, only those above zero, by term. The whole table is never held at once."""
+
+    row: np.ndarray
+    term: np.ndarray
+    share: np.ndarray
+    weight: np.ndarray
+    rows: int
+
+    @classmethod
+    def of(cls, terms: list[np.ndarray], counts: list[np.ndarray]) -> _Sample:
+        row = np.repeat(np.arange(len(terms), dtype=np.int32), [len(t) for t in terms])
+        term = np.concatenate([np.zeros(0, np.int32), *terms])
+        count = np.concatenate([np.zeros(0, np.float32), *counts])
+        weight = np.log1p(len(terms) / (1 + np.bincount(term, minlength=TERMS))).astype(np.float32)
+        share = np.sqrt(count) * weight[term]
+        for part in (term < BUCKETS, term >= BUCKETS):
+            norm = np.sqrt(np.bincount(row[part], share[part] ** 2, len(terms)))
+            share[part] /= np.maximum(norm, 1e-9)[row[part]]
+        order = np.argsort(term, kind="stable")
+        return cls(row[order], term[order], share[order], weight, len(terms))
+
+    def slices(self, width: int = 1024) -> Iterator[tuple[slice, np.ndarray]]:
+        """The table, some terms at a time."""
+        for lo in range(0, TERMS, width):
+            hi = min(lo + width, TERMS)
+            a, b = np.searchsorted(self.term, [lo, hi])
+            part = np.zeros((self.rows, hi - lo), np.float32)
+            part[self.row[a:b], self.term[a:b] - lo] = self.share[a:b]
+            yield slice(lo, hi), part
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
