@@ -196,28 +196,29 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("set"))
 
 
-def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose set is in ``wanted`` (set), and perhaps a few others.
-
-    Looks sets up in a table of fixed size, so that most other rows go before they are shuffled for an exact join."""
-    spark = rows.sparkSession
+def _bits(wanted: DataFrame) -> Broadcast:
+    """A table of fixed size that tells which sets are surely not in ``wanted`` (set)."""
     place = F.shiftrightunsigned("set", 64 - FILTER_BITS)
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
     words = wanted.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(2**FILTER_BITS // 64, np.uint64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    shared = spark.sparkContext.broadcast(table)
+    return wanted.sparkSession.sparkContext.broadcast(table)
+
+
+def _likely(rows: DataFrame, bits: Broadcast) -> DataFrame:
+    """The rows whose set is in the table, so that most others go before they are shuffled for an exact join."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch["set"].to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            yield batch.filter(pa.array(shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0))
+            yield batch.filter(pa.array(bits.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0))
 
     return rows.mapInArrow(found, rows.schema)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets that are similar enough."""
+    """Those of the pairs (a, b) of sets that are similar enough, checkpointed."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -236,10 +237,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(size.toDF(side, f"n{side}", f"common{side}"), side)
     pairs = pairs.where(F.least("commona", "commonb") / 8 * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)
     pairs = pairs.drop("commona", "commonb").checkpoint()
-    tokens = _likely(sets.select("set", "shared"), _ends(pairs))
+    bits = _bits(_ends(pairs))
+    tokens = _likely(sets.select("set", "shared"), bits)
     for side in ("a", "b"):
         pairs = pairs.join(tokens.toDF(side, f"x{side}"), side)
-    return pairs.mapInArrow(verified, "a long, b long")
+    found = pairs.mapInArrow(verified, "a long, b long").checkpoint()
+    bits.destroy()
+    return found
 
 
 def _mixed(sets: DataFrame, part: DataFrame, seed: int) -> DataFrame:
@@ -275,17 +279,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
     stars = postings.join(lists, "entry").where("set <> b").select(F.col("set").alias("a"), "b").distinct().checkpoint()
     # From here on only sets that share an index entry matter.
     met = _ends(stars).distinct()
-    first_seen = _likely(texts.where("shared is not null").select("set", "n", "entries", "losses", "shared"), met).join(met, "set", "left_semi")
+    bits = _bits(met)
+    first_seen = _likely(texts.where("shared is not null").select("set", "n", "entries", "losses", "shared"), bits).join(met, "set", "left_semi")
     first_seen.dropDuplicates(["set"]).write.parquet(f"{path}/sets")
+    bits.destroy()
     sets = spark.read.parquet(f"{path}/sets")
-    links = _linked(stars, sets, percent).checkpoint()
+    links = _linked(stars, sets, percent)
     part = components(links)
 
     # Texts of one list that are still apart meet other stars, for as long as that joins many of them.
     for seed in range(STAR_ROUNDS):
         met = _mixed(sets, part, seed).where("set <> star").select(F.col("set").alias("a"), F.col("star").alias("b"), "part").distinct()
         met = met.join(part.select(F.col("node").alias("b"), "component"), "b", "left")
-        more = _linked(met.where(F.col("part") != F.coalesce("component", "b")).select("a", "b"), sets, percent).checkpoint()
+        more = _linked(met.where(F.col("part") != F.coalesce("component", "b")).select("a", "b"), sets, percent)
         if more.isEmpty():
             break
         part = _joined(part, more)
@@ -300,7 +306,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
         & (F.col("losses") <= F.col("n") - most) & (F.col("losses_b") <= F.col("n_b") - most)
     )
     more = _linked(rest.select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
-    more = more.checkpoint()
     if not more.isEmpty():
         part = _joined(part, more)
 
