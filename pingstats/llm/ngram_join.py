@@ -9,9 +9,12 @@ is at least ``percent`` of their union. The join is a prefix filter that adapts
 2. Sort each text's tokens from rare to frequent. A text of ``n`` tokens can lack at most
    ``e = n - ceil(percent * n / 100)`` of them in a linked text, so its first tokens are indexed
    until more than ``e`` losses are needed to lose every index entry. Tokens of one text only
-   are counted but need no entry, rare ones are indexed alone, frequent ones in pairs within
-   token groups, which takes a longer prefix and gives far smaller posting lists.
-3. Verify candidates exactly. First each text is compared with one text of each posting list,
+   are counted but need no entry, rare ones are indexed alone, frequent ones in pairs and very
+   frequent ones in threes within token groups, which takes a longer prefix and gives far
+   smaller posting lists.
+3. Verify candidates exactly. Each set has a sketch: which of ``SKETCH_BITS`` places hold an odd
+   number of its tokens. Two sketches differ in at most as many places as the sets do in tokens,
+   so most pairs that are not similar are told without their tokens, and none that is gets lost. First each text is compared with one text of each posting list,
    so a list of copies costs as many comparisons as it has texts. Texts that are then still in
    different components meet a few other texts of their lists, and only those that this leaves
    apart are compared pair by pair.
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingstats.llm.components import components
@@ -36,10 +39,11 @@ from pingstats.session import new_work_dir
 
 #: The class table has 2**TABLE_BITS places of four bits: 16 MB.
 TABLE_BITS = 25
-#: Tokens in at least so many texts are indexed in pairs.
-FREQUENT = 8
-_CLASS_FROM = np.array([2, 3, 4, 5, 6, FREQUENT, 12, 16, 32, 64, 128, 512, 2048, 16384, 2**20])
-_FREQUENT_CLASS = 1 + int(np.searchsorted(_CLASS_FROM, FREQUENT))
+#: Tokens in at least so many texts are indexed in pairs, and in threes.
+FREQUENT, VERY_FREQUENT = 8, 128
+_CLASS_FROM = np.array([2, 3, 4, 5, 6, FREQUENT, 12, 16, 32, 64, VERY_FREQUENT, 512, 2048, 16384, 2**20])
+_FREQUENT_CLASS, _VERY_FREQUENT_CLASS = 1 + np.searchsorted(_CLASS_FROM, [FREQUENT, VERY_FREQUENT])
+SKETCH_BITS = 256
 #: Texts without candidates are told by a table of 2**FILTER_BITS bits: 4 MB.
 FILTER_BITS = 25
 #: Texts with fewer tokens index single tokens only.
@@ -98,7 +102,7 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _in_groups(batches: Iterator[pa.RecordBatch], width: int, most: int = 2_000_000) -> Iterator[list[np.ndarray]]:
-    """Non-empty token sets, a few million tokens at a time; copies that follow each other in a task count once."""
+    """Non-empty token sets, a few million tokens at a time."""
     sets, size = [], 0
     for batch in batches:
         for part in slices(batch, "text"):
@@ -118,6 +122,33 @@ def _classes_of(tokens: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[place >> np.uint64(1)] >> ((place & np.uint64(1)) << np.uint64(2)).astype(np.uint8) & 15
 
 
+def _combined(tokens: np.ndarray, size: int, level: int, need: int) -> tuple[np.ndarray, tuple[np.ndarray, int]]:
+    """All combinations of ``size`` tokens of one group, from the first tokens on until ``need`` losses are needed to
+    lose them all. Each comes with the losses that all before it take; the last number is what all take."""
+    group = tokens % np.uint64(2**level // 4)
+    by_group = np.argsort(group, kind="stable")
+    begins = np.searchsorted(group[by_group], group[by_group])
+    nth = np.empty(len(tokens), np.int64)
+    nth[by_group] = np.arange(len(tokens)) - begins
+    gone = np.cumsum(nth >= size - 1)
+    stop = int(np.searchsorted(gone, need)) + 1
+    by_group = by_group[by_group < stop]
+    token, group = tokens[by_group], group[by_group]
+    # Combinations grow by a later token of the same group at a time.
+    last, entry = np.arange(len(token)), token
+    for _ in range(size - 1):
+        grown = [(last[:0], entry[:0])]
+        for gap in range(1, len(token)):
+            fits = np.flatnonzero(last + gap < len(token))
+            fits = fits[group[last[fits] + gap] == group[last[fits]]]
+            if not len(fits):
+                break
+            at = last[fits] + gap
+            grown.append((at, mix(entry[fits] * np.uint64(3) + mix(token[at]) + np.uint64(level))))
+        last, entry = (np.concatenate(x) for x in zip(*grown))
+    return entry, (gone[by_group[last]] - 1, int(gone[-1]) if len(gone) else 0)
+
+
 def index_entries(tokens: np.ndarray, kinds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """What a text is indexed under; ``tokens`` are its distinct tokens, ``kinds`` their classes.
 
@@ -140,31 +171,41 @@ def index_entries(tokens: np.ndarray, kinds: np.ndarray, percent: int) -> tuple[
                 entries.append(frequent[:need])
                 losses_before.append(rare + np.arange(need))
                 continue
-            group = frequent % np.uint64(2**level // 4)
-            again = np.ones(len(group), bool)
-            again[np.unique(group, return_index=True)[1]] = False
-            gone = np.cumsum(again)
-            size = int(np.searchsorted(gone, need)) + 1
-            by_group = np.argsort(group[:size], kind="stable")
-            token, group = frequent[:size][by_group], group[by_group]
-            for gap in range(1, size):
-                same = group[gap:] == group[:-gap]
-                if not same.any():
+            # Threes need more tokens; they are used where every text of this level has enough.
+            threes = len(frequent)
+            if 2**level * (percent - 75) >= 100:
+                threes = int(np.searchsorted(kinds[rare:], _VERY_FREQUENT_CLASS))
+            before = rare
+            for size, part in ((2, frequent[:threes]), (3, frequent[threes:])):
+                entry, gone = _combined(part, size, level, losses + 1 - before)
+                entries.append(entry)
+                losses_before.append(before + gone[0])
+                before += gone[1]
+                if before > losses:
                     break
-                entries.append(mix(token[:-gap][same] * np.uint64(3) + mix(token[gap:][same]) + np.uint64(level)))
-                losses_before.append(rare + gone[by_group[gap:][same]] - 1)
     return np.concatenate(entries), np.concatenate(losses_before)
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    odd = np.bincount((tokens >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets' sketches let them be similar; ``a`` and ``b`` end the names of columns n and sketch."""
+    differ = sum(F.bit_count(F.col(f"sketch{a}")[i].bitwiseXOR(F.col(f"sketch{b}")[i])) for i in range(SKETCH_BITS // 64))
+    return differ * (100 + percent) <= (F.col(f"n{a}") + F.col(f"n{b}")) * (100 - percent)
+
+
 def _indexed(docs: DataFrame, key: str, shared: Broadcast, width: int, percent: int) -> DataFrame:
-    """(key, n, set, entries, losses, shared): a text's token count, its set's hash, its index entries, and those
-    of its tokens that other texts may hold. A task gives the last three once for each set."""
+    """(key, n, set, entries, losses, shared, sketch): a text's token count, its set's hash, its index entries,
+    those of its tokens that other texts may hold, and its sketch. A task gives the last four once for each set."""
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, hashes, entries, losses, common = [], [], [], [], []
+                sizes, hashes, entries, losses, common, sketches = [], [], [], [], [], []
                 for tokens in _token_sets(part, width):
                     known = int(np.sum(mix(tokens), dtype=np.uint64).astype(np.int64))
                     sizes.append(len(tokens))
@@ -173,6 +214,7 @@ def _indexed(docs: DataFrame, key: str, shared: Broadcast, width: int, percent:
                         entries.append(None)
                         losses.append(None)
                         common.append(None)
+                        sketches.append(None)
                         continue
                     seen.add(known)
                     kinds = _classes_of(tokens, shared.value)
@@ -180,15 +222,18 @@ def _indexed(docs: DataFrame, key: str, shared: Broadcast, width: int, percent:
                     entries.append(entry.astype(np.int64))
                     losses.append(before.astype(np.int32))
                     common.append(tokens[kinds > 0].tobytes())
+                    sketches.append(_sketch(tokens))
                 yield pa.record_batch(
                     [part["key"], pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
-                     pa.array(entries, pa.list_(pa.int64())), pa.array(losses, pa.list_(pa.int32())), pa.array(common, pa.binary())],
-                    ["key", "n", "set", "entries", "losses", "shared"],
+                     pa.array(entries, pa.list_(pa.int64())), pa.array(losses, pa.list_(pa.int32())), pa.array(common, pa.binary()),
+                     pa.array(sketches, pa.list_(pa.int64()))],
+                    ["key", "n", "set", "entries", "losses", "shared", "sketch"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), "text")
-    return rows.mapInArrow(indexed, f"key {kind}, n long, set long, entries array<long>, losses array<int>, shared binary")
+    found = "n long, set long, entries array<long>, losses array<int>, shared binary, sketch array<long>"
+    return rows.mapInArrow(indexed, f"key {kind}, {found}")
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -230,13 +275,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             total = rows["na"].to_numpy() + rows["nb"].to_numpy() - both
             yield rows.select(["a", "b"]).filter(pa.array(100 * both >= percent * total))
 
-    # The tokens that occur elsewhere too bound what two sets can share. Numbers decide first; token sets are then
-    # sent only for the pairs that are left.
-    size = sets.select("set", "n", F.length("shared").alias("common"))
+    # The tokens that occur elsewhere too bound what two sets can share. Numbers and sketches decide first; token
+    # sets are then sent only for the pairs that are left.
+    size = sets.select("set", "n", F.length("shared").alias("common"), "sketch")
     for side in ("a", "b"):
-        pairs = pairs.join(size.toDF(side, f"n{side}", f"common{side}"), side)
+        pairs = pairs.join(size.toDF(side, f"n{side}", f"common{side}", f"sketch{side}"), side)
+    pairs = pairs.where(_may_link("a", "b", percent))
     pairs = pairs.where(F.least("commona", "commonb") / 8 * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)
-    pairs = pairs.drop("commona", "commonb").checkpoint()
+    pairs = pairs.select("a", "b", "na", "nb").checkpoint()
     bits = _bits(_ends(pairs))
     tokens = _likely(sets.select("set", "shared"), bits)
     for side in ("a", "b"):
@@ -280,7 +326,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
     # From here on only sets that share an index entry matter.
     met = _ends(stars).distinct()
     bits = _bits(met)
-    first_seen = _likely(texts.where("shared is not null").select("set", "n", "entries", "losses", "shared"), bits).join(met, "set", "left_semi")
+    first_seen = _likely(texts.where("shared is not null").select("set", "n", "entries", "losses", "shared", "sketch"), bits).join(met, "set", "left_semi")
     first_seen.dropDuplicates(["set"]).write.parquet(f"{path}/sets")
     bits.destroy()
     sets = spark.read.parquet(f"{path}/sets")
@@ -298,12 +344,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 5, percen
 
     # What is left is compared pair by pair.
     # Two texts share an entry that comes early enough in both for their sizes, or are not similar.
-    left = _mixed(sets, part, STAR_ROUNDS).drop("star")
-    other = left.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set", "n", "losses", "part")))
+    left = _mixed(sets, part, STAR_ROUNDS).drop("star").join(sets.select("set", "sketch"), "set")
+    other = left.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set", "n", "losses", "part", "sketch")))
     most = (F.col("n") + F.col("n_b")) * percent / (100 + percent) - 1e-6  # tokens that similar sets share at least
     rest = left.join(other, "entry").where(
         (F.col("set") < F.col("set_b")) & (F.col("part") != F.col("part_b"))
         & (F.col("losses") <= F.col("n") - most) & (F.col("losses_b") <= F.col("n_b") - most)
+        & _may_link("", "_b", percent)
     )
     more = _linked(rest.select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
     if not more.isEmpty():

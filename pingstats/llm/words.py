@@ -2,7 +2,7 @@
 
 A word is a run of bytes outside a set of separators. Every word gets a 64-bit hash of its
 bytes with A-Z read as a-z, so equal words have equal hashes wherever they stand. Texts are
-worked through in segments of a few megabytes cut between words, so memory does not grow
+worked through in segments of half a megabyte cut between words, so memory does not grow
 with the length of a text.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SEGMENT_BYTES = 2_000_000
+SEGMENT_BYTES = 500_000
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

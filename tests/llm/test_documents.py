@@ -249,3 +249,24 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for made in (ngram_join.near_duplicates(none), katz.score_texts(none, "true"), mixing.mix_shares(none), mixing.mixed_documents(none), sharding.shard_documents(none)):
         assert made.count() == 0
+
+
+def test_near_copies_with_words_of_many_texts_equal_brute_force(spark):
+    """Hundreds of changed copies of one text: most tokens are very frequent, and few copies are alike enough."""
+    base, rng = words(90, 7, 10_000), random.Random(8)
+    texts = []
+    for i in range(300):
+        copy = list(base[: rng.choice([90, 84, 70])])
+        for _ in range(rng.randrange(6)):
+            copy[rng.randrange(len(copy))] = f"n{i}"
+        texts.append(copy)
+    sets = [{tuple(t[i : i + 4]) for i in range(len(t) - 3)} for t in texts]
+    part = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if part[a] != part[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                lo, hi = sorted((part[a], part[b]))
+                part = [lo if p == hi else p for p in part]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(table, width=4, percent=85).collect()}
+    assert [got[i] for i in range(len(texts))] == part and 1 < len(set(part)) < 300
