@@ -1,8 +1,9 @@
 """Exact search for the vectors of the highest inner product.
 
 Components are scaled and floored to integers, so scores are exact. Vectors and queries are
-packed into blocks, and every query block meets every vector block once. Within a pair of
-blocks, cheap bounds rule out most products: over a segment of ``L`` components, the inner
+packed into blocks, and every query block meets every vector block once: queries, the fewer
+rows, travel to the vector blocks, so the work spreads over as many keys as there are vector
+blocks. Within a pair of blocks, cheap bounds rule out most products: over a segment of ``L`` components, the inner
 product is at most ``L * (mean * mean' + deviation * deviation')``. This is tried with few long
 segments first, then with more short ones, against the best scores found so far; the exact
 product is worked out for what survives.
@@ -83,6 +84,15 @@ def best_products(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarr
     return tuple(np.concatenate([np.zeros(0, np.int64), *(o[c] for o in out)]) for c in range(3))
 
 
+def block_pairs(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """(block, ids, width, data, q_ids, q_width, q_data): every block of ``rows`` with every block of ``asked``."""
+    n_rows, n_asked = max(1, rows.count()), max(1, asked.count())
+    every = F.explode(F.sequence(F.lit(0), F.lit(-(-n_rows // BLOCK_VECTORS) - 1))).alias("block")
+    queries = _blocks(asked, n_asked, BLOCK_QUERIES)
+    queries = queries.select(every, F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("data").alias("q_data"))
+    return _blocks(rows, n_rows, BLOCK_VECTORS).join(queries, "block")
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``queries`` its ``k`` best of ``vectors``."""
 
@@ -92,12 +102,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str =
         return rows.where(F.col(key).isNotNull() & fine).select(F.col(key).cast("long").alias("id"), scaled.alias("vector"))
 
     rows, asked = whole(vectors), whole(queries)
-    n_rows, n_asked = max(1, rows.count()), max(1, asked.count())
-    asked = _blocks(asked, n_asked, BLOCK_QUERIES).select(
-        F.col("block").alias("asked"), F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("data").alias("q_data")
-    )
-    every = F.explode(F.sequence(F.lit(0), F.lit(-(-n_asked // BLOCK_QUERIES) - 1)))
-    pairs = _blocks(rows, n_rows, BLOCK_VECTORS).withColumn("asked", every).join(asked, "asked")
+    pairs = block_pairs(rows, asked)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
