@@ -72,7 +72,10 @@ def numbered(rows: DataFrame, groups: list[str], order: list[str], runs: int, na
 
 
 def shard_documents(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS) -> DataFrame:
-    """The documents with all their columns, and ``shard`` and ``slot``: each one's shard, and its place there from 0."""
+    """The documents with all their columns, and ``shard`` and ``slot``: each one's shard, and its place there from 0.
+
+    Columns of these two names that the documents already have are replaced."""
+    docs = docs.drop("shard", "slot")
     text = F.col("text")
     group = F.coalesce(F.md5(text), F.lit(""))
     rows = docs.select(

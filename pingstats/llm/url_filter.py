@@ -16,6 +16,7 @@ widest bound. With no outcomes at all, nothing but rules blocks. Repeated pages
 from __future__ import annotations
 
 import string
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ from pyspark.sql import functions as F
 MOST_BAD = 0.5
 #: One-sided 95% bound.
 BOUND_DEVIATIONS = 1.645
+#: Common public suffixes of two labels, under which anyone can register a domain.
+TWO_LABEL_SUFFIXES = (
+    "ac.jp ac.uk co.id co.il co.in co.jp co.ke co.kr co.nz co.th co.uk co.za com.ar com.au com.br com.cn com.co com.eg com.hk "
+    "com.mx com.my com.ng com.pe com.ph com.pk com.sg com.tr com.tw com.ua com.vn edu.au edu.cn gov.au gov.br gov.cn gov.in "
+    "gov.uk ne.jp net.au net.br net.cn or.jp or.kr org.au org.br org.cn org.nz org.uk"
+).split()
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -46,10 +53,12 @@ def longest_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _levels(hosts: DataFrame) -> DataFrame:
-    """Add the registered domain (the last two labels) and the suffix (the last one)."""
-    return hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn(
-        "suffix", F.substring_index("host", ".", -1)
+def _levels(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
+    """Add the suffix, which is the host's last label or one of ``suffixes``, and the registered domain, one label more."""
+    two = F.substring_index("host", ".", -2)
+    long = two.isin(*suffixes) if suffixes else F.lit(False)
+    return hosts.withColumn("domain", F.when(long, F.substring_index("host", ".", -3)).otherwise(two)).withColumn(
+        "suffix", F.when(long, two).otherwise(F.substring_index("host", ".", -1))
     )
 
 
@@ -69,12 +78,12 @@ def _strength(members: DataFrame) -> float:
     return min(1000.0, max(2.0, within / between - 1)) if between > 0 else 1000.0
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, suffixes: Collection[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """(host, bad_share, bad_bound) of every distinct host, from ``outcomes`` (host, bad as 0 or 1)."""
-    counts = _levels(outcomes.groupBy("host").agg(F.sum("bad").alias("bad"), F.count("bad").alias("pages"))).checkpoint()
+    counts = _levels(outcomes.groupBy("host").agg(F.sum("bad").alias("bad"), F.count("bad").alias("pages")), suffixes).checkpoint()
     whole = counts.agg(F.sum("bad"), F.sum("pages")).first()
     pages = whole[1] or 0
-    found = _levels(hosts.select("host").distinct())
+    found = _levels(hosts.select("host").distinct(), suffixes)
     found = found.withColumn("share", F.lit((whole[0] or 0) / pages if pages else 0.0))
     for level in ("suffix", "domain", "host"):
         members = counts.groupBy(level).agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
@@ -87,10 +96,18 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return found.select("host", F.col("share").alias("bad_share"), (F.col("share") - BOUND_DEVIATIONS * deviation).alias("bad_bound"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], key: str = "page_id") -> DataFrame:
-    """(key, host, path, rule, verdict) of each page; ``outcomes`` has (url, bad as 0 or 1)."""
+def judge_urls(
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: dict[str, str],
+    key: str = "page_id",
+    suffixes: Collection[str] = TWO_LABEL_SUFFIXES,
+) -> DataFrame:
+    """(key, host, path, rule, verdict) of each page; ``outcomes`` has (url, bad as 0 or 1).
+
+    ``suffixes`` are the public suffixes of two labels. Adaptive execution splits the pages of a busy host."""
     rows = pages.select(key, host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
-    known = host_reputation(rows, outcomes.select(host(F.col("url")).alias("host"), "bad"))
+    known = host_reputation(rows, outcomes.select(host(F.col("url")).alias("host"), "bad"), suffixes)
     rows = rows.withColumn("rule", longest_rule(rules, F.col("host"), F.col("path"))).join(known, "host", "left")
     own = F.when(F.col("bad_bound") > MOST_BAD, "block").otherwise("allow")
     by_rule = F.coalesce(*(F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()), own)
