@@ -78,6 +78,18 @@ def _weighed(counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return counts
 
 
+def leading(gram: np.ndarray, most: int, steps: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of a Gram matrix, above zero, and their vectors, by subspace iteration: no full
+    decomposition, which would take several times the matrix's memory."""
+    start = np.random.default_rng(3).normal(size=(len(gram), min(len(gram), 2 * most)))
+    basis = np.linalg.qr(start)[0]
+    for _ in range(steps):
+        basis = np.linalg.qr(gram @ basis)[0]
+    values, turn = np.linalg.eigh(basis.T @ gram @ basis)
+    best = [i for i in range(len(values) - 1, -1, -1) if values[i] > 1e-6][:most]
+    return values[best], basis @ turn[:, best]
+
+
 def fit(sample: DataFrame) -> Neighbours:
     """Fit to rows (text, label) of a bounded sample; the term counts are made on the executors."""
 
@@ -103,10 +115,9 @@ def fit(sample: DataFrame) -> Neighbours:
     gram = np.zeros((len(full), len(full)))
     for _, part in x.slices():
         gram += part @ part.T
-    values, vectors = np.linalg.eigh(gram)
-    best = [i for i in range(len(values) - 1, -1, -1) if values[i] > 1e-6][:DIMENSIONS]
-    turned = (vectors[:, best] / np.sqrt(values[best])).astype(np.float32)
-    axes, points = np.zeros((TERMS, len(best)), np.float32), np.zeros((len(full), len(best)), np.float32)
+    values, vectors = leading(gram, DIMENSIONS)
+    turned = (vectors / np.sqrt(values)).astype(np.float32)
+    axes, points = np.zeros((TERMS, len(values)), np.float32), np.zeros((len(full), len(values)), np.float32)
     for at, part in x.slices():
         axes[at] = part.T @ turned
         points += part @ axes[at]

@@ -234,6 +234,14 @@ def test_classifiers_tell_held_out_texts(spark):
     assert max(r["score"] for r in toxicity.score(table, toxicity.fit(nothing, 0.0)).collect()) < 1e-6
 
 
+def test_leading_eigenvectors_equal_the_full_decomposition():
+    x = np.random.default_rng(1).normal(size=(200, 60)) * 0.9 ** np.arange(60)
+    values, vectors = quality.leading(x @ x.T, 10)
+    want, full = np.linalg.eigh(x @ x.T)
+    assert np.allclose(values, want[::-1][:10]) and np.allclose(abs(vectors.T @ full[:, ::-1][:, :10]), np.eye(10), atol=1e-6)
+    assert len(quality.leading(np.ones((3, 3)), 10)[0]) == 1 and len(quality.leading(np.zeros((0, 0)), 10)[0]) == 0
+
+
 def test_quality_is_told_by_wording_alone(spark):
     rows = []
     for i in range(300):
