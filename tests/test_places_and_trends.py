@@ -7,6 +7,7 @@ import hmac
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -97,6 +98,11 @@ def test_replayed_tracks(spark, pings_of, monkeypatch, piece):
     assert {r.device_id: (r.runs, r.shared_runs, r.first_id) for r in found} == want and {"a", "b", "c"} <= set(want)
 
 
+def test_runs_of_tracks_are_shuffled_by_run_only(pings_of):
+    plan = tracks.replayed_tracks(pings_of([]))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(run#" in plan and not re.search(r"hashpartitioning\(device_id#\d+, run#", plan)
+
+
 def test_reach_from_summaries(spark, pings_of, tmp_path):
     path = str(tmp_path / "summaries")
     rng = random.Random(5)
