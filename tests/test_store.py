@@ -129,3 +129,27 @@ def test_a_failed_overwrite_never_shows_part_of_its_rows(spark, tmp_path, two_da
     else:
         with pytest.raises(FileNotFoundError):
             daily_store.read_daily(spark, path)
+
+
+def test_upsert_shuffles_only_rows_that_share_their_identity(spark, tmp_path, pings_of, monkeypatch):
+    zeros = [dict(device_id="z", timestamp=1000, latitude=0.0), dict(device_id="z", timestamp=999, latitude=-0.0)]
+    nulls = [dict(ip_address=ip) for ip in "ba"]
+    rows = [dict(device_id=str(i), timestamp=1000 * i, latitude=float("nan")) for i in range(500)] + zeros + nulls
+    store = str(tmp_path / "store")
+    daily_store.write_daily(pings_of(rows), store)
+    batch = pings_of([dict(device_id="7", timestamp=7000, latitude=float("nan"), ip_address="new"), dict(device_id="n", timestamp=0), dict(country="x")])
+    want = redelivery.upsert_by_identity(pings_of(rows), batch).select(*PING_COLUMNS)
+    shuffled = []
+    whole = redelivery.upsert_by_identity
+    monkeypatch.setattr(redelivery, "upsert_by_identity", lambda stored, batch: shuffled.append(stored.count()) or whole(stored, batch))
+    jobs.upsert_store(spark, store, batch)
+    assert sorted(map(str, daily_store.read_daily(spark, store, columns=PING_COLUMNS).drop("date_partition").collect())) == sorted(map(str, want.collect()))
+    assert 5 <= shuffled[0] < 20
+
+
+def test_dedupe_for_few_repeats_gives_the_same_rows(spark, sf001):
+    from pingstats.operators.duplicates import dedupe_pings
+
+    pings = spark.read.parquet(os.path.join(sf001, "pings.parquet"))
+    want, got = dedupe_pings(pings), dedupe_pings(pings, few_repeats=True)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
