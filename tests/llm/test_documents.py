@@ -6,12 +6,14 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pingstats.llm import decontaminate, katz, mixing, ngram_join, quality, sharding, toxicity
+from pingstats.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -278,3 +280,15 @@ def test_near_copies_with_words_of_many_texts_equal_brute_force(spark):
     table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(table, width=4, percent=85).collect()}
     assert [got[i] for i in range(len(texts))] == part and 1 < len(set(part)) < 300
+
+
+def test_tokens_of_texts_that_meet_no_other_are_not_stored(spark):
+    # Made-up texts of 200 words of their own and a passage from each of their two neighbours.
+    passage = lambda i: " ".join(f"p{i}x{k}" for k in range(200))
+    rows = [(i, " ".join([passage(i), *(f"t{i}x{k}" for k in range(200)), passage(i + 1)])) for i in range(300)]
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "pingstats"
+    before = set(folder.glob("near-duplicates-*"))
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i for i in range(300)}
+    (made,) = set(folder.glob("near-duplicates-*")) - before
+    assert sum(f.stat().st_size for f in made.rglob("*.parquet")) < 0.1 * sum(len(text) for _, text in rows)
